@@ -97,7 +97,7 @@ def toggle_flags(store: DataFrame, clicks: DataFrame) -> DataFrame:
     first = (store.where(F.col("basename").isNotNull()).groupBy("basename")
              .agg(F.min_by(stored, F.col("id")).alias("first_flag")))
     per_name = first.join(counts, "basename")
-    toggled = F.col("first_flag") != ((F.col("clicks") % 2) == 0)
+    toggled = F.col("first_flag") != ((F.col("clicks") % 2) == 1)
     return (store.join(per_name, "basename", "left")
             .select("id", F.when(F.col("clicks").isNotNull(), toggled).otherwise(stored)
                     .alias("flagged")))
