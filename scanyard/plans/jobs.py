@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanyard.config import DEFAULT_PAGE_SIZE
+from scanyard.functions import paths
 from scanyard.operators import assemble, flags, polls, review, segments, store_reports, timings
+from scanyard.pages import cleanup, profiles
 from scanyard.sources import inbox
 from scanyard.sources.store import appended_store, max_store_id, normalize_store
 from scanyard.sources.tables import read_table
@@ -300,3 +302,75 @@ def rotation_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_basenames_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct names stored per month."""
     return store_reports.distinct_basenames_approx(_store(spark, folder))
+
+
+# --- page images ------------------------------------------------------------------------
+# Stored page renders are small (about 1/100 of the 400 dpi size in each direction), so
+# pixel distances of the cleanup profiles are scaled by RENDER_SCALE for these jobs.
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "page_images")
+
+
+def _stems(spark: SparkSession, folder: str) -> DataFrame:
+    """doc_key -> file stem of every arrival, for naming page snapshots."""
+    files = read_table(spark, folder, "inbox_files").select("path", "modification_time", "length")
+    keyed = inbox.with_doc_key(files)
+    return keyed.select("doc_key", paths.stem_of(paths.after_last_slash(F.col("path")))
+                        .alias("stem")).dropDuplicates(["doc_key"])
+
+
+def rotate_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each decoded page turned upright by its orientation report's angle."""
+    return cleanup.rotate_pages(_pages(spark, folder), read_table(spark, folder, "page_text"))
+
+
+def crop_header(spark: SparkSession, folder: str, header_rows: int = 6) -> DataFrame:
+    """Each page without its fax header band (6 rows at the stored render size)."""
+    return cleanup.crop_header(_pages(spark, folder), header_rows)
+
+
+def binarize_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Greyscale, adaptive threshold, median, sharpen and contrast of every page."""
+    return cleanup.binarize_pages(_pages(spark, folder), profiles.FALLBACK.basic)
+
+
+def denoise_pages(spark: SparkSession, folder: str, method: str = "nlm") -> DataFrame:
+    """Every page denoised by non-local means (default) or bilateral filtering."""
+    return cleanup.denoise_pages(_pages(spark, folder), profiles.Denoise(method))
+
+
+def morph_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipped profile's morphology steps (open 3x3, close 2x2) on every page."""
+    return cleanup.morph_pages(_pages(spark, folder), profiles.SHIPPED.morphology)
+
+
+def _render_lines() -> profiles.Lines:
+    return profiles.SHIPPED.for_resolution(profiles.RENDER_SCALE).lines
+
+
+def detect_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Straight segments found on every cleaned page, one row per segment."""
+    return cleanup.detect_segments(_pages(spark, folder), _render_lines())
+
+
+def erase_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with its detected horizontal and vertical rules painted white."""
+    return cleanup.erase_lines(_pages(spark, folder), read_table(spark, folder, "line_segments"),
+                               _render_lines(), scale=profiles.RENDER_SCALE)
+
+
+def preprocess_pages(spark: SparkSession, folder: str, profile: str = "shipped") -> DataFrame:
+    """A named cleanup profile applied to every page in one fused pass."""
+    chosen = profiles.PROFILES[profile].for_resolution(profiles.RENDER_SCALE)
+    return cleanup.preprocess_pages(_pages(spark, folder), read_table(spark, folder, "page_text"),
+                                    chosen)
+
+
+def write_snapshots(spark: SparkSession, folder: str, profile: str = "shipped") -> DataFrame:
+    """Each page as it stood after each enabled stage, named {stem}_{step}_page_{i}."""
+    chosen = profiles.PROFILES[profile].for_resolution(profiles.RENDER_SCALE)
+    cleaned = cleanup.preprocess_pages(_pages(spark, folder),
+                                       read_table(spark, folder, "page_text"), chosen,
+                                       snapshots=True)
+    return cleanup.snapshot_rows(cleaned, _stems(spark, folder))

@@ -35,6 +35,10 @@ def norm_value(v, digits: int = 6):
         return round(float(v), digits)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(norm_value(x, digits) for x in v.values())
+    if isinstance(v, (tuple, list)):
+        return tuple(norm_value(x, digits) for x in v)
     return v
 
 
