@@ -18,6 +18,8 @@ from scanyard.pages import cleanup, profiles
 from scanyard.sources import inbox
 from scanyard.sources.store import appended_store, max_store_id, normalize_store
 from scanyard.sources.tables import read_table
+from scanyard.streaming import flags as stream_flags
+from scanyard.streaming import ingest, readiness, timing_log
 
 
 def _store(spark: SparkSession, folder: str) -> DataFrame:
@@ -374,3 +376,33 @@ def write_snapshots(spark: SparkSession, folder: str, profile: str = "shipped")
                                        read_table(spark, folder, "page_text"), chosen,
                                        snapshots=True)
     return cleanup.snapshot_rows(cleaned, _stems(spark, folder))
+
+
+# --- streams ----------------------------------------------------------------------------
+# Each runs its stream over the input present now (a backfill) with a fresh checkpoint
+# under the session's checkpoint folder and returns what the sink holds.
+
+def stable_files_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Readiness decisions from a stream of size polls, one per path, never revised."""
+    return readiness.run_stable_files_stream(spark, folder)
+
+
+def timing_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Timing log lines written continuously, one folder per day."""
+    return timing_log.run_timing_log_stream(spark, folder)
+
+
+def apply_flags_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag requests applied as they arrive: every stored row's current flag."""
+    return stream_flags.run_apply_flags_stream(spark, folder)
+
+
+def live_status(spark: SparkSession, folder: str, day: str = "2026-06-01",
+                zone: str = "UTC") -> DataFrame:
+    """Dashboard totals kept current from streams of store rows and flag requests."""
+    return stream_flags.run_live_status(spark, folder, day, zone)
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Inbox files processed and stored as they arrive."""
+    return ingest.run_stream_ingest(spark, folder)
