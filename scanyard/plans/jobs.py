@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from scanyard.config import DEFAULT_PAGE_SIZE
 from scanyard.functions import paths
-from scanyard.operators import assemble, flags, polls, review, segments, store_reports, timings
+from scanyard.operators import (assemble, flags, learned_type, polls, review, segments,
+                                 store_reports, timings)
 from scanyard.pages import cleanup, profiles
 from scanyard.sources import inbox
 from scanyard.sources.store import appended_store, max_store_id, normalize_store
@@ -406,3 +407,10 @@ def live_status(spark: SparkSession, folder: str, day: str = "2026-06-01",
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Inbox files processed and stored as they arrive."""
     return ingest.run_stream_ingest(spark, folder)
+
+
+# --- learned classification -------------------------------------------------------------
+
+def learned_document_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Types of held-out stored documents from a model trained on the other labelled ones."""
+    return learned_type.learned_document_type(_store(spark, folder))
