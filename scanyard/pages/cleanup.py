@@ -83,17 +83,22 @@ def _page(row: dict) -> np.ndarray:
     return pixels.from_bytes(im["width"], im["height"], im["channels"], im["data"])
 
 
-def _map_pages(pages: DataFrame, per_page, out_fields: dict[str, str]) -> DataFrame:
+def _map_pages(pages: DataFrame, per_page, out_fields: dict[str, str],
+               per_task=None) -> DataFrame:
     """Run ``per_page(row) -> dict`` over every row in Arrow batches.
 
     ``out_fields`` maps output column to DDL type; ``doc_key`` and ``page_idx`` are kept.
-    A page that raises gets nulls and its message in ``error``.
+    A page that raises gets nulls and its message in ``error``.  With ``per_task``, the
+    page function is built by ``per_task()`` once in each task (to load a model once).
     """
     fields = {"doc_key": "string", "page_idx": "int", **out_fields, "error": "string"}
     ddl = ", ".join(f"{k} {v}" for k, v in fields.items())
     names = list(fields)
 
     def run(batches):
+        nonlocal per_page
+        if per_task is not None:
+            per_page = per_task()
         for batch in batches:
             out = {k: [] for k in names}
             for row in batch.to_pylist():

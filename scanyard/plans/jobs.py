@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scanyard.config import DEFAULT_PAGE_SIZE
 from scanyard.functions import paths
 from scanyard.operators import (assemble, flags, learned_type, polls, review, segments,
-                                 store_reports, timings)
+                                 rendition, store_reports, timings)
 from scanyard.pages import cleanup, profiles
 from scanyard.sources import inbox
 from scanyard.sources.store import appended_store, max_store_id, normalize_store
@@ -414,3 +414,10 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def learned_document_type(spark: SparkSession, folder: str) -> DataFrame:
     """Types of held-out stored documents from a model trained on the other labelled ones."""
     return learned_type.learned_document_type(_store(spark, folder))
+
+
+def choose_rendition(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected file for turned documents whose pages all came through, else the original."""
+    return rendition.choose_rendition(read_table(spark, folder, "inbox_files"),
+                                      read_table(spark, folder, "page_images"),
+                                      read_table(spark, folder, "page_text"))
