@@ -120,22 +120,46 @@ def _box_mean(a: np.ndarray, size: int) -> np.ndarray:
     return total / (size * size)
 
 
+def _box_mean_stack(a: np.ndarray, size: int) -> np.ndarray:
+    """``_box_mean`` of every plane of a (k, H, W) stack at once."""
+    r = size // 2
+    pad = np.pad(a, ((0, 0), (r, r), (r, r)), mode="reflect")
+    ii = np.zeros((pad.shape[0], pad.shape[1] + 1, pad.shape[2] + 1), dtype=np.float64)
+    ii[:, 1:, 1:] = pad.cumsum(axis=1, dtype=np.float64).cumsum(axis=2)
+    h, w = a.shape[1:]
+    total = (ii[:, size:size + h, size:size + w] - ii[:, :h, size:size + w]
+             - ii[:, size:size + h, :w] + ii[:, :h, :w])
+    return total / (size * size)
+
+
+# Pixels times search offsets handled in one vectorised step; bounds the working memory
+# (about 8 bytes times a few arrays of this many elements) whatever the page size.
+NLM_CHUNK_ELEMENTS = 1 << 22
+
+
 def nl_means(grey: np.ndarray, h: float = 10, patch: int = 7, search: int = 21) -> np.ndarray:
     """Non-local means (Buades, Coll and Morel, 2005): weighted mean over a search window,
-    weights exp(-d / h^2) with d the mean squared patch difference."""
-    g = grey.astype(np.float64)
+    weights exp(-d / h^2) with d the mean squared patch difference.
+
+    Search offsets are processed in chunks as one (offsets, H, W) stack, so small pages
+    cost a few array operations and large pages stay within a fixed memory budget.
+    """
+    g = grey.astype(np.float32)
     sr = search // 2
     pad = np.pad(g, sr, mode="reflect")
-    acc = np.zeros_like(g)
-    norm = np.zeros_like(g)
-    hh = float(h) * float(h)
-    for dy in range(-sr, sr + 1):
-        for dx in range(-sr, sr + 1):
-            shifted = pad[sr + dy:sr + dy + g.shape[0], sr + dx:sr + dx + g.shape[1]]
-            d = _box_mean((g - shifted) ** 2, patch)
-            w = np.exp(-d / hh)
-            acc += w * shifted
-            norm += w
+    H, W = g.shape
+    offsets = [(dy, dx) for dy in range(-sr, sr + 1) for dx in range(-sr, sr + 1)]
+    per_chunk = max(1, NLM_CHUNK_ELEMENTS // max(1, H * W))
+    acc = np.zeros(g.shape)
+    norm = np.zeros(g.shape)
+    hh = np.float32(float(h) * float(h))
+    for i in range(0, len(offsets), per_chunk):
+        chunk = offsets[i:i + per_chunk]
+        shifted = np.stack([pad[sr + dy:sr + dy + H, sr + dx:sr + dx + W] for dy, dx in chunk])
+        d = _box_mean_stack((g[None, :, :] - shifted) ** 2, patch)
+        w = np.exp(-d / hh)
+        acc += (w * shifted).sum(axis=0)
+        norm += w.sum(axis=0)
     return np.clip(np.rint(acc / norm), 0, 255).astype(np.uint8)
 
 
@@ -240,23 +264,17 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
         px, py = px[keep], py[keep]
         if len(px) == 0:
             continue
-        on = alive[py, px]
-        run_start, last_on, gap = None, None, 0
-        for i in range(len(px) + 1):
-            hit = i < len(px) and on[i]
-            if hit:
-                if run_start is None:
-                    run_start = i
-                last_on, gap = i, 0
-                continue
-            if run_start is not None:
-                gap += 1
-                if i == len(px) or gap > max_gap:
-                    a, b = run_start, last_on
-                    if math.hypot(px[b] - px[a], py[b] - py[a]) >= min_length:
-                        found.append((int(px[a]), int(py[a]), int(px[b]), int(py[b])))
-                        alive[py[a:b + 1], px[a:b + 1]] = False
-                    run_start, gap = None, 0
+        hits = np.flatnonzero(alive[py, px])
+        if len(hits) == 0:
+            continue
+        # Ink pixels closer than max_gap + 1 steps along the line belong to one run.
+        breaks = np.flatnonzero(np.diff(hits) > max_gap + 1)
+        starts = np.concatenate(([hits[0]], hits[breaks + 1]))
+        ends = np.concatenate((hits[breaks], [hits[-1]]))
+        for a, b in zip(starts.tolist(), ends.tolist()):
+            if math.hypot(px[b] - px[a], py[b] - py[a]) >= min_length:
+                found.append((int(px[a]), int(py[a]), int(px[b]), int(py[b])))
+                alive[py[a:b + 1], px[a:b + 1]] = False
     return found
 
 
