@@ -421,3 +421,20 @@ def choose_rendition(spark: SparkSession, folder: str) -> DataFrame:
     return rendition.choose_rendition(read_table(spark, folder, "inbox_files"),
                                       read_table(spark, folder, "page_images"),
                                       read_table(spark, folder, "page_text"))
+
+
+def measure_stage_timings(spark: SparkSession, folder: str, profile: str = "shipped") -> DataFrame:
+    """Seconds per page and cleanup step from one fused run, in the timing log's shape.
+
+    Every step gets a row, 0 for a disabled one; ``logged_at`` is the run time in UTC,
+    whole seconds.  Durations are measurements, so only keys and counts are comparable.
+    """
+    chosen = profiles.PROFILES[profile].for_resolution(profiles.RENDER_SCALE)
+    cleaned = cleanup.preprocess_pages(_pages(spark, folder),
+                                       read_table(spark, folder, "page_text"), chosen)
+    steps = cleanup.stage_timings(cleaned.where(F.col("error").isNull()))
+    now = F.expr("cast(date_trunc('second', convert_timezone('UTC', current_timestamp())) "
+                 "as timestamp_ntz)")
+    return (steps.join(_stems(spark, folder), "doc_key", "left")
+            .select(now.alias("logged_at"), F.coalesce("stem", "doc_key").alias("stem"),
+                    "page_idx", "step", F.round("seconds", 3).alias("seconds")))

@@ -298,3 +298,16 @@ def test_unknown_profile_names_are_rejected():
         Denoise("gaussian")
     with pytest.raises(ValueError):
         MorphStep("tophat")
+
+
+def test_measured_timings_have_every_step_of_every_page(spark):
+    import os
+    from scanyard.plans import jobs
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = jobs.measure_stage_timings(spark, folder, "fallback")
+    assert got.columns == ["logged_at", "stem", "page_idx", "step", "seconds"]
+    per_page = got.groupBy("stem", "page_idx").count().collect()
+    pages = jobs.preprocess_pages(spark, folder, "fallback").where("error is null").count()
+    assert sum(r["count"] for r in per_page) == 5 * pages
+    steps = {r.step for r in got.select("step").distinct().collect()}
+    assert steps == set(cleanup.STEP_NAMES)
