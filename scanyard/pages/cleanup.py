@@ -38,6 +38,12 @@ def valid_pages(pages: DataFrame) -> DataFrame:
     return pages.where(img.isNotNull() & (img["width"] > 0) & (img["height"] > 0))
 
 
+def _page_partitions(pages: DataFrame) -> int:
+    """Partitions for pixel work: the page scan's splits, and at least one per core."""
+    spark = pages.sparkSession
+    return max(spark.sparkContext.defaultParallelism, pages.rdd.getNumPartitions())
+
+
 def spread(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartition before costly pixel work when the input arrives in too few partitions.
 
@@ -51,6 +57,19 @@ def spread(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return pages
 
 
+def join_by_page(pages: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
+    """Join per-page ``facts`` onto ``pages`` by (doc_key, page_idx), ready for pixel work.
+
+    Both sides are hash-partitioned by the page key into an explicit number of partitions
+    (the page scan's splits, at least one per core).  The join then needs no further
+    shuffle, and adaptive execution, which merges small partitions by bytes, does not
+    fold many CPU-heavy small pages into one task.
+    """
+    n = _page_partitions(pages)
+    keys = ["doc_key", "page_idx"]
+    return pages.repartition(n, *keys).join(facts.repartition(n, *keys), keys, how)
+
+
 def crop_header(pages: DataFrame, header_rows: int = 60) -> DataFrame:
     """Drop the top ``header_rows`` pixel rows of each page, natively (no Python).
 
@@ -142,8 +161,7 @@ def rotate_pages(pages: DataFrame, page_text: DataFrame) -> DataFrame:
     """
     angles = (page_text.select("doc_key", "page_idx", osd.rotation(F.col("osd")).alias("rotation"))
               .dropDuplicates(["doc_key", "page_idx"]))
-    joined = (valid_pages(pages).select("doc_key", "page_idx", "image")
-              .join(angles, ["doc_key", "page_idx"], "left")
+    joined = (join_by_page(valid_pages(pages).select("doc_key", "page_idx", "image"), angles)
               .withColumn("rotation", F.coalesce(F.col("rotation"), F.lit(0))))
 
     def turn(row):
@@ -151,7 +169,7 @@ def rotate_pages(pages: DataFrame, page_text: DataFrame) -> DataFrame:
         return {"rotation": row["rotation"], "corrected": quarter != 0,
                 "image": _as_struct(pixels.rotate_clockwise(_page(row), quarter))}
 
-    out = _map_pages(spread(joined), turn,
+    out = _map_pages(joined, turn,
                      {"rotation": "int", "corrected": "boolean", "image": IMAGE_DDL})
     return out.drop("error")
 
@@ -243,8 +261,7 @@ def erase_lines(pages: DataFrame, segments: DataFrame, lines: Lines = Lines(),
     The segment lists (a few coordinates per page) are joined to the pages, not the reverse.
     """
     rules = rule_segments(segments, lines, scale)
-    joined = (valid_pages(pages).select("doc_key", "page_idx", "image")
-              .join(rules, ["doc_key", "page_idx"], "left"))
+    joined = join_by_page(valid_pages(pages).select("doc_key", "page_idx", "image"), rules)
 
     def paint(row):
         grey = pixels.to_grey(_page(row))
@@ -252,7 +269,7 @@ def erase_lines(pages: DataFrame, segments: DataFrame, lines: Lines = Lines(),
             grey = pixels.draw_line(grey, s["x1"], s["y1"], s["x2"], s["y2"], lines.thickness)
         return {"image": _as_struct(grey[:, :, None]), "erased": len(row["segments"] or [])}
 
-    return _map_pages(spread(joined), paint, {"image": IMAGE_DDL, "erased": "int"})
+    return _map_pages(joined, paint, {"image": IMAGE_DDL, "erased": "int"})
 
 
 # --- the fused cleanup -----------------------------------------------------------------------
@@ -327,9 +344,9 @@ def preprocess_pages(pages: DataFrame, page_text: DataFrame | None = None,
         angles = (page_text.select("doc_key", "page_idx",
                                    osd.rotation(F.col("osd")).alias("rotation"))
                   .dropDuplicates(["doc_key", "page_idx"]))
-        base = base.join(angles, ["doc_key", "page_idx"], "left")
+        base = join_by_page(base, angles)
     else:
-        base = base.withColumn("rotation", F.lit(None).cast("int"))
+        base = spread(base.withColumn("rotation", F.lit(None).cast("int")))
     base = base.withColumn("rotation", F.coalesce(F.col("rotation"), F.lit(0)))
     keep = snapshots and profile.snapshots
 
@@ -345,7 +362,7 @@ def preprocess_pages(pages: DataFrame, page_text: DataFrame | None = None,
     fields = {"rotation": "int", "corrected": "boolean", "image": IMAGE_DDL, "timings": TIMING_DDL}
     if keep:
         fields["snapshots"] = SNAPSHOT_DDL
-    return _map_pages(spread(base), clean, fields)
+    return _map_pages(base, clean, fields)
 
 
 def stage_timings(cleaned: DataFrame) -> DataFrame:

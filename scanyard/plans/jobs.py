@@ -16,8 +16,9 @@ from scanyard.functions import paths
 from scanyard.operators import (assemble, flags, learned_type, polls, review, segments,
                                  rendition, store_reports, timings)
 from scanyard.pages import cleanup, profiles
-from scanyard.sources import inbox
+from scanyard.sources import corrected, inbox
 from scanyard.sources.store import appended_store, max_store_id, normalize_store
+from scanyard.session import checkpoint_root
 from scanyard.sources.tables import read_table
 from scanyard.streaming import flags as stream_flags
 from scanyard.streaming import ingest, readiness, timing_log
@@ -438,3 +439,25 @@ def measure_stage_timings(spark: SparkSession, folder: str, profile: str = "ship
     return (steps.join(_stems(spark, folder), "doc_key", "left")
             .select(now.alias("logged_at"), F.coalesce("stem", "doc_key").alias("stem"),
                     "page_idx", "step", F.round("seconds", 3).alias("seconds")))
+
+
+def write_corrected(spark: SparkSession, folder: str, profile: str = "shipped") -> DataFrame:
+    """Replacement PDFs, as ordered parts, for documents with a turned page.
+
+    A document qualifies when a page was turned and every page decoded and was cleaned;
+    its file (``{stem}_corrected.pdf``) is its parts' bytes in (section, bucket, item) order.
+    """
+    chosen = profiles.PROFILES[profile].for_resolution(profiles.RENDER_SCALE)
+    pages = _pages(spark, folder)
+    checkpoint_root(spark)
+    cleaned = cleanup.preprocess_pages(pages, read_table(spark, folder, "page_text"),
+                                       chosen).checkpoint()
+    img = F.col("image")
+    bad = pages.where(img.isNull() | (img["width"] <= 0) | (img["height"] <= 0)
+                      | F.col("error").isNotNull()).select("doc_key")
+    parts = corrected.corrected_parts(corrected.qualifying_pages(cleaned, bad),
+                                      dpi=400 * profiles.RENDER_SCALE)
+    names = _stems(spark, folder).select(
+        "doc_key", F.concat(F.col("stem"), F.lit("_corrected.pdf")).alias("file_name"))
+    return parts.join(names, "doc_key", "left").select(
+        "doc_key", "file_name", "section", "bucket", "item", "data")
