@@ -16,6 +16,8 @@ from scanyard.functions.ordering import with_position
 
 # Suffixes intake accepts, in any letter case: .pdf, .tif, .tiff.
 INTAKE_GLOB = "*.{[pP][dD][fF],[tT][iI][fF],[tT][iI][fF][fF]}"
+# The columns Spark's binaryFile source gives.
+BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +32,24 @@ def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("modificationTime").alias("modification_time"), "length", "content"))
 
 
+def inbox_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of files arriving directly in ``folder`` with an intake suffix.
+
+    Files already present when the stream first starts form its first batch (the backlog
+    is processed).  The checkpoint remembers which files were read, so a restart neither
+    repeats nor skips one.  A file source sees each path once, so producers must rename
+    each finished file into the folder under a new name; the folder watcher's size polls
+    cover producers that cannot.
+    """
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL)
+              .option("pathGlobFilter", INTAKE_GLOB).option("recursiveFileLookup", "false"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return (reader.load(folder)
+            .select(F.regexp_replace("path", "^file:", "").alias("path"),
+                    F.col("modificationTime").alias("modification_time"), "length", "content"))
+
+
 def with_doc_key(files: DataFrame) -> DataFrame:
     return files.withColumn("doc_key", paths.doc_key(F.col("path"), F.col("modification_time"),
                                                      F.col("length")))
