@@ -102,6 +102,11 @@ def check_page(n: int, size: int, page: int) -> None:
         raise ValueError(f"page {page} is out of range 1..{last}")
 
 
+# Rows up to which a page is cut from a top-k (merged in one task); deeper pages number
+# the whole list in parallel.
+TOP_K_ROWS = 10_000
+
+
 def paginate_status(status: DataFrame, column: str, direction: str, size: int = DEFAULT_PAGE_SIZE,
                     page: int = 1) -> DataFrame:
     """Page ``page`` of the sorted status list.
@@ -115,9 +120,13 @@ def paginate_status(status: DataFrame, column: str, direction: str, size: int =
     check_page(status.count(), size, page)
     order = status_order(column, direction)
     first = (page - 1) * size
-    top = status.orderBy(*order).limit(first + size)
-    return (with_position(top, order)
-            .where(F.col("position") > first)
+    if first + size <= TOP_K_ROWS:
+        ranked = with_position(status.orderBy(*order).limit(first + size), order)
+    else:
+        # Deep pages: number the whole sorted list across the cluster instead of merging a
+        # large top-k in one task.
+        ranked = with_position(status, order)
+    return (ranked.where((F.col("position") > first) & (F.col("position") <= first + size))
             .select("position", *STATUS_OUTPUT))
 
 

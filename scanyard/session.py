@@ -15,6 +15,8 @@ BASE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # max/min/count over a whole Parquet table are answered from file footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
     # Page images can be megabytes each: bound Arrow batches by bytes, not only by rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",

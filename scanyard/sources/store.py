@@ -49,8 +49,12 @@ def new_store_rows(store: DataFrame, results: DataFrame) -> DataFrame:
     (modification time, then path, then length); the flag starts false and processed_at
     is the run time in UTC.  A resent name gets a row of its own.
     """
-    fresh = results.join(store.select("doc_key").where(F.col("doc_key").isNotNull()),
-                         "doc_key", "left_anti")
+    # Which of this run's keys are stored already: the store's key column is semi-joined
+    # to the run's (few) keys, so the store is scanned but never shuffled, and only the
+    # matches come back to be removed.
+    run_keys = results.select("doc_key").distinct()
+    seen = store.select("doc_key").join(run_keys, "doc_key", "left_semi").distinct()
+    fresh = results.join(seen, "doc_key", "left_anti")
     base = max_store_id(store)
     numbered = with_position(fresh, [F.col("modification_time"), F.col("path"), F.col("length")],
                              "_pos")

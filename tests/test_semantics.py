@@ -109,3 +109,14 @@ def test_opening_fills_small_gaps_in_black_ink():
     speck = np.full((5, 5), 255, dtype=np.uint8)
     speck[2, 2] = 0  # a lone black speck
     assert pixels.morphology(speck, "close", cross)[2, 2] == 255
+
+
+def test_deep_pages_equal_shallow_paging(spark, monkeypatch):
+    rows = [{"id": i, "basename": f"n{i % 7}.pdf", "processed_at": NTZ if i % 3 else None}
+            for i in range(1, 60)]
+    view = review.status_view(_store(spark, rows))
+    shallow = [tuple(r) for r in review.paginate_status(view, "document_name", "asc", 10, 3).collect()]
+    monkeypatch.setattr(review, "TOP_K_ROWS", 5)
+    deep = [tuple(r) for r in review.paginate_status(view, "document_name", "asc", 10, 3).collect()]
+    assert sorted(shallow) == sorted(deep) and len(deep) == 10
+    assert [r[0] for r in sorted(deep)] == list(range(21, 31))
