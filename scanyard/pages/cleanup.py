@@ -102,6 +102,22 @@ def _page(row: dict) -> np.ndarray:
     return pixels.from_bytes(im["width"], im["height"], im["channels"], im["data"])
 
 
+# Bytes of pixel data after which a page job hands its rows back to Spark.
+OUTPUT_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def _payload_bytes(result: dict) -> int:
+    """Pixel bytes a page's result carries (its image and any stage snapshots)."""
+    total = 0
+    for value in result.values():
+        if isinstance(value, dict) and "data" in value:
+            total += len(value["data"])
+        elif isinstance(value, list):
+            total += sum(len(v["image"]["data"]) for v in value
+                         if isinstance(v, dict) and isinstance(v.get("image"), dict))
+    return total
+
+
 def _map_pages(pages: DataFrame, per_page, out_fields: dict[str, str],
                per_task=None) -> DataFrame:
     """Run ``per_page(row) -> dict`` over every row in Arrow batches.
@@ -114,12 +130,21 @@ def _map_pages(pages: DataFrame, per_page, out_fields: dict[str, str],
     ddl = ", ".join(f"{k} {v}" for k, v in fields.items())
     names = list(fields)
 
+    def emit(out):
+        arrays = []
+        for k in names:
+            if fields[k] == IMAGE_DDL:
+                arrays.append(_image_array(out[k]))
+            else:
+                arrays.append(pa.array(out[k], type=_ARROW_TYPES.get(fields[k])))
+        return pa.RecordBatch.from_arrays(arrays, names=names)
+
     def run(batches):
         nonlocal per_page
         if per_task is not None:
             per_page = per_task()
+        out, held = {k: [] for k in names}, 0
         for batch in batches:
-            out = {k: [] for k in names}
             for row in batch.to_pylist():
                 try:
                     result = per_page(row)
@@ -131,13 +156,15 @@ def _map_pages(pages: DataFrame, per_page, out_fields: dict[str, str],
                 for k in names[2:-1]:
                     out[k].append(result.get(k))
                 out["error"].append(error)
-            arrays = []
-            for k in names:
-                if fields[k] == IMAGE_DDL:
-                    arrays.append(_image_array(out[k]))
-                else:
-                    arrays.append(pa.array(out[k], type=_ARROW_TYPES.get(fields[k])))
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+                held += _payload_bytes(result)
+                # A page can come back with several images (stage snapshots): hand rows
+                # back once they hold OUTPUT_BATCH_BYTES, not only at the end of a batch.
+                if held >= OUTPUT_BATCH_BYTES:
+                    yield emit(out)
+                    out, held = {k: [] for k in names}, 0
+            if out["doc_key"]:
+                yield emit(out)
+                out, held = {k: [] for k in names}, 0
 
     return pages.mapInArrow(run, ddl)
 

@@ -311,3 +311,13 @@ def test_measured_timings_have_every_step_of_every_page(spark):
     assert sum(r["count"] for r in per_page) == 5 * pages
     steps = {r.step for r in got.select("step").distinct().collect()}
     assert steps == set(cleanup.STEP_NAMES)
+
+
+def test_output_batches_split_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(cleanup, "OUTPUT_BATCH_BYTES", 1)
+    arr = RNG.integers(0, 256, size=(6, 5, 1), dtype=np.uint8)
+    img = Row(width=5, height=6, channels=1, data=arr.tobytes())
+    pages = spark.createDataFrame([("s", i, img, None) for i in range(7)], PAGE_IMAGES)
+    got = cleanup.preprocess_pages(pages.coalesce(1), None, FALLBACK, snapshots=True).collect()
+    assert sorted(r.page_idx for r in got) == list(range(7))
+    assert all(len(r.snapshots) == 4 for r in got)
