@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scanyard.config import DEFAULT_PAGE_SIZE
 from scanyard.functions import paths
-from scanyard.operators import (assemble, flags, learned_type, polls, review, segments,
+from scanyard.operators import (assemble, flags, learned_type, operations, polls, review, segments,
                                  rendition, store_reports, timings)
 from scanyard.pages import cleanup, profiles
 from scanyard.sources import corrected, inbox
@@ -461,3 +461,21 @@ def write_corrected(spark: SparkSession, folder: str, profile: str = "shipped")
         "doc_key", F.concat(F.col("stem"), F.lit("_corrected.pdf")).alias("file_name"))
     return parts.join(names, "doc_key", "left").select(
         "doc_key", "file_name", "section", "bucket", "item", "data")
+
+
+# --- operations reports -----------------------------------------------------------------
+
+def failure_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day and format: intake files that failed, and their share."""
+    return operations.failure_rate_by_day(read_table(spark, folder, "inbox_files"),
+                                          read_table(spark, folder, "page_text"))
+
+
+def cleanup_time_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log day and cleanup step: rows and total seconds."""
+    return operations.cleanup_time_by_day(read_table(spark, folder, "stage_timings"))
+
+
+def looping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it repeats one page text, and whether it is a fax loop."""
+    return operations.looping_documents(read_table(spark, folder, "page_text"))
