@@ -47,16 +47,24 @@ def cleanup_time_by_day(timings: DataFrame) -> DataFrame:
                  F.sum(F.col("seconds").cast(EXACT)).cast("double").alias("total_seconds")))
 
 
+def page_shape(text) -> F.Column:
+    """Text with case, digit values and spacing removed (null as empty)."""
+    low = F.lower(F.coalesce(text, F.lit("")))
+    digits = F.regexp_replace(low, "[0-9]+", "#")
+    return F.trim(F.regexp_replace(digits, "[ \\t\\n\\x0B\\f\\r]+", " "))
+
+
 def looping_documents(page_text: DataFrame, min_pages: int = 10, share: float = 0.5) -> DataFrame:
     """Documents whose pages mostly repeat one text, the mark of a looping fax line.
 
     Per document: distinct pages, distinct page texts, the largest number of pages sharing
     one text, that number's share of the pages, and ``looping`` when the document has at
-    least ``min_pages`` pages and the share is at least ``share``.  Page texts are compared
-    by their SHA-256 (null text counts as empty).
+    least ``min_pages`` pages and the share is at least ``share``.  Pages are compared by
+    their shape: text lower-cased, every run of digits as '#', whitespace collapsed, so a
+    sheet resent with a changing counter or line number counts as one text.
     """
-    pages = (page_text.select("doc_key", "page_idx",
-                              F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("h"))
+    pages = (page_text.select("doc_key", "page_idx", F.sha2(page_shape(F.col("text")), 256)
+                              .alias("h"))
              .dropDuplicates(["doc_key", "page_idx"]))
     per_text = pages.groupBy("doc_key", "h").agg(F.count(F.lit(1)).alias("n"))
     docs = per_text.groupBy("doc_key").agg(

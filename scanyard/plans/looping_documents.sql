@@ -1,5 +1,7 @@
 WITH pages AS (
-    SELECT DISTINCT doc_key, page_idx, sha256(coalesce(text, '')) AS h
+    SELECT DISTINCT doc_key, page_idx,
+           sha256(trim(regexp_replace(regexp_replace(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), '[0-9]+', '#', 'g'),
+                                      '[ \t\n\x0B\f\r]+', ' ', 'g'), ' ')) AS h
     FROM (SELECT DISTINCT doc_key, page_idx, text FROM page_text)),
   per_text AS (SELECT doc_key, h, count(*) AS n FROM pages GROUP BY doc_key, h),
   docs AS (SELECT doc_key, sum(n) AS pages, count(*) AS distinct_texts, max(n) AS top_repeat
