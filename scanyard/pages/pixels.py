@@ -230,6 +230,10 @@ def morphology(grey: np.ndarray, operation: str, mask: np.ndarray, iterations: i
     return out
 
 
+# Candidate lines whose pixel indexes are built in one vectorised step (bounds memory).
+LINE_CHUNK_ELEMENTS = 1 << 22
+
+
 def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
                    max_gap: int = 10, ink_below: int = 128) -> list[tuple[int, int, int, int]]:
     """Straight segments of ink, found by Hough voting (rho 1 px, theta 1 degree).
@@ -250,31 +254,36 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
     acc = np.bincount(flat, minlength=(2 * diag + 1) * 180).reshape(2 * diag + 1, 180)
     peaks = np.argwhere(acc >= votes)
     order = sorted(peaks.tolist(), key=lambda p: (-acc[p[0], p[1]], p[1], p[0]))
-    alive = ink.copy()
-    found = []
     h, w = grey.shape
-    for rho_i, t in order:
-        rho = rho_i - diag
-        c, s = cos[t], sin[t]
-        x0, y0 = c * rho, s * rho
-        steps = np.arange(-diag, diag + 1)
-        px = np.rint(x0 - s * steps).astype(int)
-        py = np.rint(y0 + c * steps).astype(int)
-        keep = (px >= 0) & (px < w) & (py >= 0) & (py < h)
-        px, py = px[keep], py[keep]
-        if len(px) == 0:
-            continue
-        hits = np.flatnonzero(alive[py, px])
-        if len(hits) == 0:
-            continue
-        # Ink pixels closer than max_gap + 1 steps along the line belong to one run.
-        breaks = np.flatnonzero(np.diff(hits) > max_gap + 1)
-        starts = np.concatenate(([hits[0]], hits[breaks + 1]))
-        ends = np.concatenate((hits[breaks], [hits[-1]]))
-        for a, b in zip(starts.tolist(), ends.tolist()):
-            if math.hypot(px[b] - px[a], py[b] - py[a]) >= min_length:
-                found.append((int(px[a]), int(py[a]), int(px[b]), int(py[b])))
-                alive[py[a:b + 1], px[a:b + 1]] = False
+    # Every candidate line's pixels as flat indexes into the page, in step order; steps
+    # that fall outside the page point at one extra cell that is never ink.
+    alive = np.append(ink.ravel(), False)
+    outside = h * w
+    steps = np.arange(-diag, diag + 1)
+    found = []
+    chunk = max(1, LINE_CHUNK_ELEMENTS // len(steps))
+    for i in range(0, len(order), chunk):
+        lines = np.array(order[i:i + chunk]).reshape(-1, 2)
+        rho = (lines[:, 0] - diag).astype(np.float64)[:, None]
+        c, s = cos[lines[:, 1]][:, None], sin[lines[:, 1]][:, None]
+        px = np.rint(c * rho - s * steps[None, :]).astype(np.int64)
+        py = np.rint(s * rho + c * steps[None, :]).astype(np.int64)
+        flat = np.where((px >= 0) & (px < w) & (py >= 0) & (py < h), py * w + px, outside)
+        for row in flat:
+            hits = np.flatnonzero(alive[row])
+            if len(hits) == 0:
+                continue
+            # Ink pixels closer than max_gap + 1 steps along the line belong to one run.
+            breaks = np.flatnonzero(np.diff(hits) > max_gap + 1)
+            starts = np.concatenate(([hits[0]], hits[breaks + 1]))
+            ends = np.concatenate((hits[breaks], [hits[-1]]))
+            for a, b in zip(starts.tolist(), ends.tolist()):
+                ya, xa = divmod(int(row[a]), w)
+                yb, xb = divmod(int(row[b]), w)
+                if math.hypot(xb - xa, yb - ya) >= min_length:
+                    found.append((xa, ya, xb, yb))
+                    alive[row[a:b + 1]] = False
+            alive[outside] = False
     return found
 
 
