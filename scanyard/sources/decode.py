@@ -94,3 +94,51 @@ def explode_pages(files: DataFrame, make_decoder: Callable[[], Decode], dpi: int
 def scan_tiff_pages(files: DataFrame, make_decoder: Callable[[], Decode], **kw) -> DataFrame:
     """One row per intake TIFF: its first frame at index 0, or an error row."""
     return decode_pages(files, make_decoder, "tiff", first_only=True, **kw)
+
+
+# TIFF suffixes in any letter case: .tif, .tiff.
+TIFF_GLOB = "*.{[tT][iI][fF],[tT][iI][fF][fF]}"
+
+
+def _same_path(col) -> F.Column:
+    """One spelling for local paths ('file:/x' and 'file:///x' both become '/x')."""
+    return F.regexp_replace(col, "^file:/+", "/")
+
+
+def _to_rgb(batches):
+    """Colour pages from Spark's image source are BGR (or BGRA); make them RGB."""
+    for batch in batches:
+        rows = batch.to_pylist()
+        for row in rows:
+            im = row["image"]
+            if im is not None and im["channels"] in (3, 4):
+                arr = np.frombuffer(im["data"], dtype=np.uint8).reshape(
+                    im["height"], im["width"], im["channels"])
+                im["data"] = np.ascontiguousarray(arr[:, :, 2::-1]).tobytes()
+                im["channels"] = 3
+        yield _batch(rows)
+
+
+def scan_tiff_folder(spark, folder: str) -> DataFrame:
+    """First frame of every TIFF directly in ``folder``, decoded by Spark's image source.
+
+    The listing (path, modification time, length; the bytes are not read) gives each
+    file's doc_key; the image source decodes frame 0 (grey, bilevel and compressed TIFF)
+    and marks a file it cannot decode with width -1, which becomes an error row.
+    """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", TIFF_GLOB)
+               .option("recursiveFileLookup", "false").load(folder)
+               .select(_same_path(F.col("path")).alias("path"),
+                       F.col("modificationTime").alias("modification_time"), "length"))
+    keyed = with_doc_key(listing).select("path", "doc_key")
+    decoded = (spark.read.format("image").option("pathGlobFilter", TIFF_GLOB)
+               .option("recursiveFileLookup", "false").load(folder)
+               .select(_same_path(F.col("image.origin")).alias("path"), "image"))
+    ok = F.col("image.width") > 0
+    image = F.struct(F.col("image.width").alias("width"), F.col("image.height").alias("height"),
+                     F.col("image.nChannels").alias("channels"), F.col("image.data").alias("data"))
+    pages = keyed.join(decoded, "path").select(
+        "doc_key", F.lit(0).alias("page_idx"),
+        F.when(ok, image).alias("image"),
+        F.when(~ok, F.lit("undecodable TIFF")).alias("error"))
+    return pages.mapInArrow(_to_rgb, PAGE_DDL)

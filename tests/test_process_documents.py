@@ -104,3 +104,36 @@ def test_process_documents_end_to_end(spark):
         assert (r.status, r.extracted_text, r.document_type, r.orientation_corrected) == \
             ("failed", "", "Unknown", False)
         assert r.error
+
+
+def _tiff_grey(arr):
+    """A minimal uncompressed 8-bit grey TIFF written by hand (little endian, one strip)."""
+    h, w = arr.shape
+    data = arr.astype(np.uint8).tobytes()
+    entries = [(256, 3, w), (257, 3, h), (258, 3, 8), (259, 3, 1), (262, 3, 1),
+               (273, 4, 8 + 2 + 9 * 12 + 4), (277, 3, 1), (278, 3, h), (279, 4, len(data))]
+    out = b"II*\x00" + struct.pack("<I", 8) + struct.pack("<H", len(entries))
+    for tag, typ, val in entries:
+        out += (struct.pack("<HHIHH", tag, typ, 1, val, 0) if typ == 3
+                else struct.pack("<HHII", tag, typ, 1, val))
+    return out + struct.pack("<I", 0) + data
+
+
+def test_tiff_folder_decoded_by_the_image_source(spark, tmp_path):
+    from scanyard.sources.inbox import list_inbox, scan_inbox
+    inbox = tmp_path / "inbox"
+    (inbox / "sub").mkdir(parents=True)
+    arr = (np.arange(35).reshape(5, 7) * 7 % 256).astype(np.uint8)
+    (inbox / "good.TIF").write_bytes(_tiff_grey(arr))
+    (inbox / "bad.tiff").write_bytes(b"II*\x00 a corrupt body, made up for the test")
+    (inbox / "other.pdf").write_bytes(b"%PDF-1.4 made up")
+    (inbox / "sub" / "deep.tif").write_bytes(_tiff_grey(arr))
+    pages = {r.doc_key: r for r in decode.scan_tiff_folder(spark, str(inbox)).collect()}
+    keys = {r.path.rsplit("/", 1)[1]: r.doc_key
+            for r in scan_inbox(list_inbox(spark, str(inbox)), root=str(inbox) + "/").collect()}
+    assert set(pages) == {keys["good.TIF"], keys["bad.tiff"]}
+    good = pages[keys["good.TIF"]]
+    assert (good.page_idx, good.image.width, good.image.height, good.image.channels) == (0, 7, 5, 1)
+    assert bytes(good.image.data) == arr.tobytes() and good.error is None
+    bad = pages[keys["bad.tiff"]]
+    assert bad.image is None and bad.error == "undecodable TIFF"
