@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from scanyard.operators.flags import set_flags, with_current_flag
 from scanyard.operators.review import local_time
@@ -50,19 +51,25 @@ def read_flag_events(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, ddl).dropDuplicates(["seq"])
 
 
-def run_apply_flags_stream(spark: SparkSession, folder: str, where: StreamPaths | None = None,
-                           trigger: dict | None = None) -> DataFrame:
-    """Stream ``flag_events`` into the flag-event table; return every stored row's flag."""
-    where = where or StreamPaths.fresh(spark, "apply-flags")
+def start_apply_flags_stream(events: DataFrame, where: StreamPaths,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Start appending a stream of flag requests to the flag-event table at ``where.output``."""
     table = where.output
 
     def append(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.select(*EVENT_COLUMNS), table, batch_id)
 
-    events = read_stream(spark, folder, "flag_events")
-    finish(start(events.writeStream.foreachBatch(append), where.checkpoint, trigger,
-                 "apply_flags_stream"))
-    return set_flags(read_table(spark, folder, "doc_store"), read_flag_events(spark, table))
+    return start(events.writeStream.foreachBatch(append), where.checkpoint, trigger,
+                 "apply_flags_stream")
+
+
+def run_apply_flags_stream(spark: SparkSession, folder: str, where: StreamPaths | None = None,
+                           trigger: dict | None = None) -> DataFrame:
+    """Stream ``flag_events`` into the flag-event table; return every stored row's flag."""
+    where = where or StreamPaths.fresh(spark, "apply-flags")
+    finish(start_apply_flags_stream(read_stream(spark, folder, "flag_events"), where, trigger))
+    return set_flags(read_table(spark, folder, "doc_store"),
+                     read_flag_events(spark, where.output))
 
 
 def dashboard_totals(store: DataFrame, events: DataFrame, day: str, zone: str = "UTC") -> DataFrame:
@@ -76,23 +83,23 @@ def dashboard_totals(store: DataFrame, events: DataFrame, day: str, zone: str =
         F.count_if(on_day).alias("processed_today"))
 
 
-def run_live_status(spark: SparkSession, folder: str, day: str, zone: str = "UTC",
-                    where: StreamPaths | None = None, trigger: dict | None = None) -> DataFrame:
-    """Keep dashboard totals current from streams of store rows and flag requests.
+DASHBOARD_TRIGGER = {"processingTime": "30 seconds"}
 
-    A service passes ``trigger={"processingTime": "30 seconds"}``; the totals table is
-    rewritten after every batch.  Returns the totals after the input seen so far.
+
+def start_live_status(store_rows: DataFrame, requests: DataFrame, day: str, where: StreamPaths,
+                      zone: str = "UTC", trigger: dict | None = DASHBOARD_TRIGGER) -> StreamingQuery:
+    """Start keeping dashboard totals current from streams of store rows and flag requests.
+
+    Both inputs go through one query (one checkpoint), so they cannot race each other;
+    after every batch the one-row totals table at ``{where.output}/totals`` is rewritten.
     """
-    where = where or StreamPaths.fresh(spark, "live-status")
+    spark = store_rows.sparkSession
     store_table, event_table = f"{where.output}/store", f"{where.output}/events"
     totals_table = f"{where.output}/totals"
     store_cols = [c.split()[0] for c in STATUS_STORE_DDL.split(",")]
-
-    rows = read_stream(spark, folder, "doc_store").select(
-        F.lit("store").alias("kind"), *store_cols)
-    requests = read_stream(spark, folder, "flag_events").select(
-        F.lit("event").alias("kind"), *EVENT_COLUMNS)
-    both = rows.unionByName(requests, allowMissingColumns=True)
+    rows = store_rows.select(F.lit("store").alias("kind"), *store_cols)
+    asks = requests.select(F.lit("event").alias("kind"), *EVENT_COLUMNS)
+    both = rows.unionByName(asks, allowMissingColumns=True)
 
     def refresh() -> None:
         store = read_batches(spark, store_table, STATUS_STORE_DDL)
@@ -108,5 +115,18 @@ def run_live_status(spark: SparkSession, folder: str, day: str, zone: str = "UTC
         batch.unpersist()
         refresh()
 
-    finish(start(both.writeStream.foreachBatch(apply), where.checkpoint, trigger, "live_status"))
-    return spark.read.schema(STATUS_DDL).parquet(totals_table)
+    return start(both.writeStream.foreachBatch(apply), where.checkpoint, trigger, "live_status")
+
+
+def read_live_status(spark: SparkSession, where: StreamPaths) -> DataFrame:
+    return spark.read.schema(STATUS_DDL).parquet(f"{where.output}/totals")
+
+
+def run_live_status(spark: SparkSession, folder: str, day: str, zone: str = "UTC",
+                    where: StreamPaths | None = None, trigger: dict | None = None) -> DataFrame:
+    """Dashboard totals after streaming the store rows and flag requests in ``folder``."""
+    where = where or StreamPaths.fresh(spark, "live-status")
+    finish(start_live_status(read_stream(spark, folder, "doc_store"),
+                             read_stream(spark, folder, "flag_events"), day, where, zone,
+                             trigger or {"availableNow": True}))
+    return read_live_status(spark, where)

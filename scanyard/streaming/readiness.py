@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from scanyard.config import SETTLE_TIMEOUT_S
@@ -119,6 +120,15 @@ def close_open_paths(decided: DataFrame, polls: DataFrame,
             .where(F.col("outcome") != "pending"))
 
 
+def start_stable_files_stream(polls: DataFrame, where: StreamPaths,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Start writing decisions from a stream of size polls to a Parquet table at
+    ``where.output``; a service passes a processing-time trigger and keeps it running."""
+    stream = readiness_stream(polls)
+    return start(stream.writeStream.format("parquet").option("path", where.output)
+                 .outputMode("append"), where.checkpoint, trigger, "stable_files_stream")
+
+
 def run_stable_files_stream(spark: SparkSession, folder: str, where: StreamPaths | None = None,
                             trigger: dict | None = None, close: bool = True) -> DataFrame:
     """Stream ``size_polls`` from ``folder`` into a Parquet table of decisions and read it.
@@ -127,10 +137,7 @@ def run_stable_files_stream(spark: SparkSession, folder: str, where: StreamPaths
     by ``close_open_paths``; a running service leaves them to later polls.
     """
     where = where or StreamPaths.fresh(spark, "stable-files")
-    stream = readiness_stream(read_stream(spark, folder, "size_polls"))
-    query = start(stream.writeStream.format("parquet").option("path", where.output)
-                  .outputMode("append"), where.checkpoint, trigger, "stable_files_stream")
-    finish(query)
+    finish(start_stable_files_stream(read_stream(spark, folder, "size_polls"), where, trigger))
     decided = spark.read.schema(OUTPUT_DDL).parquet(where.output)
     if not close:
         return decided

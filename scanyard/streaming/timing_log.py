@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from scanyard.operators.timings import timing_log_lines
 from scanyard.sources.tables import read_stream
@@ -26,13 +27,17 @@ def read_timing_log(spark: SparkSession, path: str) -> DataFrame:
             .select("day", F.col("value").alias("line")))
 
 
+def start_timing_log_stream(timings: DataFrame, where: StreamPaths,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Start writing log lines from a stream of timing rows, one folder per day."""
+    return start(timing_log_stream(timings).writeStream.format("text").partitionBy("day")
+                 .option("path", where.output).outputMode("append"),
+                 where.checkpoint, trigger, "timing_log_stream")
+
+
 def run_timing_log_stream(spark: SparkSession, folder: str, where: StreamPaths | None = None,
                           trigger: dict | None = None) -> DataFrame:
     """Stream ``stage_timings`` from ``folder`` into daily text logs and read them back."""
     where = where or StreamPaths.fresh(spark, "timing-log")
-    lines = timing_log_stream(read_stream(spark, folder, "stage_timings"))
-    query = start(lines.writeStream.format("text").partitionBy("day")
-                  .option("path", where.output).outputMode("append"),
-                  where.checkpoint, trigger, "timing_log_stream")
-    finish(query)
+    finish(start_timing_log_stream(read_stream(spark, folder, "stage_timings"), where, trigger))
     return read_timing_log(spark, where.output)
