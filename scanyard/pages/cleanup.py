@@ -97,7 +97,8 @@ def _as_struct(img: np.ndarray) -> dict:
     return {"width": w, "height": h, "channels": c, "data": img.tobytes()}
 
 
-def _page(row: dict) -> np.ndarray:
+def page_array(row: dict) -> np.ndarray:
+    """The page image of an Arrow row as a (height, width, channels) uint8 array."""
     im = row["image"]
     return pixels.from_bytes(im["width"], im["height"], im["channels"], im["data"])
 
@@ -118,7 +119,7 @@ def _payload_bytes(result: dict) -> int:
     return total
 
 
-def _map_pages(pages: DataFrame, per_page, out_fields: dict[str, str],
+def map_pages(pages: DataFrame, per_page, out_fields: dict[str, str],
                per_task=None) -> DataFrame:
     """Run ``per_page(row) -> dict`` over every row in Arrow batches.
 
@@ -194,9 +195,9 @@ def rotate_pages(pages: DataFrame, page_text: DataFrame) -> DataFrame:
     def turn(row):
         quarter = (row["rotation"] % 360) // 90
         return {"rotation": row["rotation"], "corrected": quarter != 0,
-                "image": _as_struct(pixels.rotate_clockwise(_page(row), quarter))}
+                "image": _as_struct(pixels.rotate_clockwise(page_array(row), quarter))}
 
-    out = _map_pages(joined, turn,
+    out = map_pages(joined, turn,
                      {"rotation": "int", "corrected": "boolean", "image": IMAGE_DDL})
     return out.drop("error")
 
@@ -205,8 +206,8 @@ def binarize_pages(pages: DataFrame, basic: Basic = Basic()) -> DataFrame:
     """Greyscale, adaptive threshold, median blur, sharpen and contrast each page."""
     def clean(row):
         return {"image": _as_struct(pixels.basic_cleanup(
-            _page(row), basic.block, basic.c, basic.median, basic.sharpen, basic.contrast))}
-    return _map_pages(spread(valid_pages(pages).select("doc_key", "page_idx", "image")), clean,
+            page_array(row), basic.block, basic.c, basic.median, basic.sharpen, basic.contrast))}
+    return map_pages(spread(valid_pages(pages).select("doc_key", "page_idx", "image")), clean,
                       {"image": IMAGE_DDL})
 
 
@@ -220,8 +221,8 @@ def _denoise(img: np.ndarray, d: Denoise) -> np.ndarray:
 def denoise_pages(pages: DataFrame, denoise: Denoise = Denoise()) -> DataFrame:
     """Non-local means or bilateral filtering of each page."""
     def clean(row):
-        return {"image": _as_struct(_denoise(_page(row), denoise))}
-    return _map_pages(spread(valid_pages(pages).select("doc_key", "page_idx", "image")), clean,
+        return {"image": _as_struct(_denoise(page_array(row), denoise))}
+    return map_pages(spread(valid_pages(pages).select("doc_key", "page_idx", "image")), clean,
                       {"image": IMAGE_DDL})
 
 
@@ -236,8 +237,8 @@ def _morph(img: np.ndarray, steps: tuple[MorphStep, ...]) -> np.ndarray:
 def morph_pages(pages: DataFrame, steps: tuple[MorphStep, ...] = (MorphStep(),)) -> DataFrame:
     """Apply an ordered list of erosion, dilation, opening and closing steps to each page."""
     def clean(row):
-        return {"image": _as_struct(_morph(_page(row), steps))}
-    return _map_pages(spread(valid_pages(pages).select("doc_key", "page_idx", "image")), clean,
+        return {"image": _as_struct(_morph(page_array(row), steps))}
+    return map_pages(spread(valid_pages(pages).select("doc_key", "page_idx", "image")), clean,
                       {"image": IMAGE_DDL})
 
 
@@ -258,12 +259,12 @@ def detect_segments(pages: DataFrame, lines: Lines = Lines(), basic: Basic | Non
     Segments are found on ink, after the basic cleanup when ``basic`` is given.
     """
     def find(row):
-        img = _page(row)
+        img = page_array(row)
         if basic is not None:
             img = pixels.basic_cleanup(img, basic.block, basic.c, basic.median, basic.sharpen,
                                        basic.contrast)
         return {"segments": _segments_of(img, lines)}
-    found = _map_pages(spread(valid_pages(pages).select("doc_key", "page_idx", "image")), find,
+    found = map_pages(spread(valid_pages(pages).select("doc_key", "page_idx", "image")), find,
                        {"segments": SEGMENT_DDL})
     return found.select("doc_key", "page_idx", F.inline("segments"))
 
@@ -291,12 +292,12 @@ def erase_lines(pages: DataFrame, segments: DataFrame, lines: Lines = Lines(),
     joined = join_by_page(valid_pages(pages).select("doc_key", "page_idx", "image"), rules)
 
     def paint(row):
-        grey = pixels.to_grey(_page(row))
+        grey = pixels.to_grey(page_array(row))
         for s in row["segments"] or []:
             grey = pixels.draw_line(grey, s["x1"], s["y1"], s["x2"], s["y2"], lines.thickness)
         return {"image": _as_struct(grey[:, :, None]), "erased": len(row["segments"] or [])}
 
-    return _map_pages(joined, paint, {"image": IMAGE_DDL, "erased": "int"})
+    return map_pages(joined, paint, {"image": IMAGE_DDL, "erased": "int"})
 
 
 # --- the fused cleanup -----------------------------------------------------------------------
@@ -379,7 +380,7 @@ def preprocess_pages(pages: DataFrame, page_text: DataFrame | None = None,
 
     def clean(row):
         quarter = (row["rotation"] % 360) // 90
-        img, timings, shots = _run_profile(_page(row), quarter, profile, keep)
+        img, timings, shots = _run_profile(page_array(row), quarter, profile, keep)
         out = {"rotation": row["rotation"], "corrected": profile.orientation and quarter != 0,
                "image": _as_struct(img), "timings": timings}
         if keep:
@@ -389,7 +390,7 @@ def preprocess_pages(pages: DataFrame, page_text: DataFrame | None = None,
     fields = {"rotation": "int", "corrected": "boolean", "image": IMAGE_DDL, "timings": TIMING_DDL}
     if keep:
         fields["snapshots"] = SNAPSHOT_DDL
-    return _map_pages(base, clean, fields)
+    return map_pages(base, clean, fields)
 
 
 def stage_timings(cleaned: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanyard.config import LAYOUT_MODE
-from scanyard.pages.cleanup import _map_pages, _page, spread, valid_pages
+from scanyard.pages.cleanup import map_pages, page_array, spread, valid_pages
 
 Detect = Callable[[np.ndarray], str]
 Recognise = Callable[[np.ndarray, int], str]
@@ -28,9 +28,9 @@ def detect_orientation(pages: DataFrame, make_detector: Callable[[], Detect]) ->
     """(doc_key, page_idx, osd, error) for every decoded page."""
     def per_task():
         detect = make_detector()
-        return lambda row: {"osd": detect(_page(row))}
+        return lambda row: {"osd": detect(page_array(row))}
     base = spread(valid_pages(pages).select("doc_key", "page_idx", "image"))
-    return _map_pages(base, None, {"osd": "string"}, per_task=per_task)
+    return map_pages(base, None, {"osd": "string"}, per_task=per_task)
 
 
 def recognize_pages(pages: DataFrame, make_recogniser: Callable[[], Recognise],
@@ -48,5 +48,5 @@ def recognize_pages(pages: DataFrame, make_recogniser: Callable[[], Recognise],
 
     def per_task():
         recognise = make_recogniser()
-        return lambda row: {"text": recognise(_page(row), int(row["layout_mode"] or mode))}
-    return _map_pages(spread(base), None, {"text": "string"}, per_task=per_task)
+        return lambda row: {"text": recognise(page_array(row), int(row["layout_mode"] or mode))}
+    return map_pages(spread(base), None, {"text": "string"}, per_task=per_task)

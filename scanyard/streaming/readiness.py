@@ -11,7 +11,8 @@ State per path is small and bounded: the polls not yet passed by the watermark (
 ``lateness`` worth), plus the walk so far (start, count, previous readable size).  Once a
 path is decided it is emitted exactly once, its polls are dropped and only a tombstone
 remains, so later polls of the same path (a resend polled again) are ignored, as in the
-batch job where a path's first decision stands.
+batch job where a path's first decision stands.  Tombstones can be given a horizon
+(``forget_after_s``) to bound state in a service that runs for years.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def _order_key(poll):
     return (t, size is not None, size if size is not None else 0, bool(readable))
 
 
-def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState, timeout_us: int):
+def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState, timeout_us: int,
+            forget_us: int | None = None):
     (path,) = key
     if state.exists:
         decided, start_us, walked, prev_size, sealed_us, pending = state.get
@@ -51,6 +53,8 @@ def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState, timeout_us:
     if decided:
         for _ in batches:
             pass
+        if state.hasTimedOut:
+            state.remove()  # the tombstone's horizon has passed
         return
     buffered = {tuple(p) for p in json.loads(pending)}
     for pdf in batches:
@@ -78,7 +82,13 @@ def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState, timeout_us:
         if is_readable:
             prev_size = size
     if outcome:
-        state.update((True, start_us, walked, prev_size, sealed_us, "[]"))
+        forget_ms = None if forget_us is None else (outcome[1] + forget_us) // 1000
+        if forget_ms is not None and forget_ms <= state.getCurrentWatermarkMs():
+            state.remove()  # already past the tombstone's horizon
+        else:
+            state.update((True, start_us, walked, prev_size, sealed_us, "[]"))
+            if forget_ms is not None:
+                state.setTimeoutTimestamp(forget_ms)
         kind, t, size = outcome
         yield pd.DataFrame({"path": [path], "outcome": [kind],
                             "decided_at": [pd.Timestamp(t, unit="us", tz="UTC")],
@@ -93,12 +103,19 @@ def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState, timeout_us:
 
 
 def readiness_stream(polls: DataFrame, timeout_s: int = SETTLE_TIMEOUT_S,
-                     lateness: str = "5 minutes") -> DataFrame:
-    """A streaming DataFrame of readiness decisions, one row per path, never revised."""
+                     lateness: str = "5 minutes", forget_after_s: int | None = None) -> DataFrame:
+    """A streaming DataFrame of readiness decisions, one row per path, never revised.
+
+    A decided path keeps a tombstone so later polls of the same path are ignored.  With
+    ``forget_after_s`` the tombstone is dropped once the watermark is that far past the
+    decision, bounding state by the paths seen in that horizon; a path polled again after
+    it would be decided afresh.  Without it (the default) tombstones are kept.
+    """
     timeout_us = int(timeout_s) * 1_000_000
+    forget_us = None if forget_after_s is None else int(forget_after_s) * 1_000_000
 
     def decide(key, batches, state):
-        yield from _decide(key, batches, state, timeout_us)
+        yield from _decide(key, batches, state, timeout_us, forget_us)
 
     return (polls.withWatermark("polled_at", lateness)
             .select("path", "polled_at", F.unix_micros("polled_at").alias("t_us"), "size",
