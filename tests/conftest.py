@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from scanyard.session import build_session  # noqa: E402
+from scanyard.session import build_session
 
 
 def data_dir() -> Path:
