@@ -74,3 +74,25 @@ def looping_documents(page_text: DataFrame, min_pages: int = 10, share: float =
     return docs.select("doc_key", "pages", "distinct_texts", "top_repeat",
                        ratio.alias("repeat_share"),
                        ((F.col("pages") >= min_pages) & (ratio >= share)).alias("looping"))
+
+
+def reviewer_activity_by_day(store: DataFrame, events: DataFrame) -> DataFrame:
+    """Per UTC day of request: requests, distinct names, set and clear requests, and requests
+    that matched no stored document (no row of that exact name existed when it was made).
+
+    A request matches when the lowest stored id of its name is at most the request's
+    ``store_max_id``; that per-name minimum is a small aggregate joined by name, so a name
+    shared by many rows never pairs every request with every row.
+    """
+    firsts = (store.where(F.col("basename").isNotNull()).groupBy("basename")
+              .agg(F.min("id").alias("first_id")))
+    matched = F.col("first_id").isNotNull() & (F.col("first_id") <= F.col("store_max_id"))
+    return (events.join(firsts, "basename", "left")
+            .select(_utc_day("requested_at").alias("day"), "basename",
+                    F.coalesce(F.col("flag"), F.lit(False)).alias("sets"), matched.alias("matched"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_distinct("basename").alias("names"),
+                 F.count_if("sets").alias("set_requests"),
+                 F.count_if(~F.col("sets")).alias("clear_requests"),
+                 F.count_if(~F.col("matched")).alias("unmatched_requests")))

@@ -479,3 +479,9 @@ def cleanup_time_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def looping_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much of it repeats one page text, and whether it is a fax loop."""
     return operations.looping_documents(read_table(spark, folder, "page_text"))
+
+
+def reviewer_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: reviewer flag requests, names, sets, clears and requests matching nothing."""
+    return operations.reviewer_activity_by_day(_store(spark, folder),
+                                               read_table(spark, folder, "flag_events"))

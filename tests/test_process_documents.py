@@ -137,3 +137,18 @@ def test_tiff_folder_decoded_by_the_image_source(spark, tmp_path):
     assert bytes(good.image.data) == arr.tobytes() and good.error is None
     bad = pages[keys["bad.tiff"]]
     assert bad.image is None and bad.error == "undecodable TIFF"
+
+
+def test_failed_orientation_leaves_the_page_and_the_document_ok(spark):
+    def make_flaky_detector():
+        def detect(page):
+            if page.shape[1] > page.shape[0]:
+                raise RuntimeError("detector gave up")
+            return "Rotate: 0"
+        return detect
+    files = spark.createDataFrame(_files()[:1], INBOX_FILES)
+    profile = Profile(basic=None, snapshots=False)
+    row = process_documents(files, make_decoder, make_recogniser, make_flaky_detector, profile,
+                            header_rows=2).collect()[0]
+    assert (row.status, row.orientation_corrected, row.document_type) == ("ok", False, "Invoice")
+    assert row.rendition_path == "/srv/fax/inbox/a.pdf"
