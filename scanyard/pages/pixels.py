@@ -124,8 +124,8 @@ def _box_mean_stack(a: np.ndarray, size: int) -> np.ndarray:
     """``_box_mean`` of every plane of a (k, H, W) stack at once."""
     r = size // 2
     pad = np.pad(a, ((0, 0), (r, r), (r, r)), mode="reflect")
-    ii = np.zeros((pad.shape[0], pad.shape[1] + 1, pad.shape[2] + 1), dtype=np.float64)
-    ii[:, 1:, 1:] = pad.cumsum(axis=1, dtype=np.float64).cumsum(axis=2)
+    ii = np.zeros((pad.shape[0], pad.shape[1] + 1, pad.shape[2] + 1), dtype=a.dtype)
+    ii[:, 1:, 1:] = pad.cumsum(axis=1).cumsum(axis=2)
     h, w = a.shape[1:]
     total = (ii[:, size:size + h, size:size + w] - ii[:, :h, size:size + w]
              - ii[:, size:size + h, :w] + ii[:, :h, :w])
