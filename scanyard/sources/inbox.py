@@ -101,6 +101,19 @@ def quarantine_files(files: DataFrame, page_text: DataFrame, root: str = INBOX_R
             .where(F.col("reason").isNotNull()))
 
 
+def quarantine_contents(files: DataFrame, page_text: DataFrame, root: str = INBOX_ROOT) -> DataFrame:
+    """Quarantined files with their bytes, for a store kept apart from the archive."""
+    listed = quarantine_files(files, page_text, root)
+    keyed = with_doc_key(files).select("doc_key", "length", "content")
+    return listed.join(keyed, "doc_key").select("doc_key", "path", "modification_time", "reason",
+                                                "length", "content")
+
+
+def write_quarantine(quarantined: DataFrame, path: str) -> None:
+    """Write quarantined files, one folder per reason, at ``path`` (never the archive)."""
+    quarantined.write.mode("overwrite").partitionBy("reason").parquet(path)
+
+
 def assign_ids(files: DataFrame, max_id: int, root: str = INBOX_ROOT) -> DataFrame:
     """Store ids for newly arrived intake files in arrival order, after ``max_id``."""
     keyed = with_doc_key(intake_files(files.select("path", "modification_time", "length"), root))

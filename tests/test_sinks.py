@@ -92,3 +92,17 @@ def test_snapshots_written_by_stage_folder(spark, tmp_path):
     assert folders == ["folder=after_orientation", "folder=basic", "folder=before_orientation",
                        "folder=original"]
     assert spark.read.parquet(path).count() == shots.count()
+
+
+def test_quarantine_is_written_apart_from_the_archive(spark, tmp_path):
+    folder = _folder()
+    files = read_table(spark, folder, "inbox_files")
+    pages = read_table(spark, folder, "page_text")
+    held = inbox.quarantine_contents(files, pages)
+    path = str(tmp_path / "quarantine")
+    inbox.write_quarantine(held, path)
+    back = spark.read.parquet(path)
+    assert back.count() == inbox.quarantine_files(files, pages).count() > 0
+    reasons = {n.split("=", 1)[1] for n in os.listdir(path) if n.startswith("reason=")}
+    assert reasons <= {"not_in_inbox", "unsupported", "empty", "failed"}
+    assert back.where("content is null").count() == 0
