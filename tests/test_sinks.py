@@ -106,3 +106,39 @@ def test_quarantine_is_written_apart_from_the_archive(spark, tmp_path):
     reasons = {n.split("=", 1)[1] for n in os.listdir(path) if n.startswith("reason=")}
     assert reasons <= {"not_in_inbox", "unsupported", "empty", "failed"}
     assert back.where("content is null").count() == 0
+
+
+def test_store_accepts_files_of_the_older_schema(spark, tmp_path):
+    import datetime as dt
+    path = str(tmp_path / "store")
+    # A file written before basename, orientation_corrected and the status columns existed.
+    old = spark.createDataFrame(
+        [(1, "C:\\PDF-Processing\\PDF_final\\old.pdf", "Invoice", "an invoice", None,
+          dt.datetime(2025, 1, 2, 3, 4, 5))],
+        "id bigint, file_name string, document_type string, extracted_text string, "
+        "flagged_for_reprocessing boolean, processed_at timestamp_ntz")
+    old.write.parquet(path)
+    stored = store.read_store(spark, path).collect()
+    assert len(stored) == 1 and stored[0].basename is None
+    assert (stored[0].orientation_corrected, stored[0].flagged_for_reprocessing) == (False, False)
+    assert review.review_list(store.read_store(spark, path)).collect()[0].filename == "old.pdf"
+    folder = _folder()
+    results = process_inbox(read_table(spark, folder, "inbox_files"),
+                            read_table(spark, folder, "page_text"), keep_arrival=True)
+    added = store.append_to_store(spark, results, path)
+    ids = sorted(r.id for r in store.read_store(spark, path).collect())
+    assert ids == list(range(1, added + 2))
+
+
+def test_intake_run_stores_archives_and_quarantines(spark, tmp_path):
+    from scanyard.operators.process import run_intake
+    folder = _folder()
+    files = read_table(spark, folder, "inbox_files")
+    pages = read_table(spark, folder, "page_text")
+    paths = {k: str(tmp_path / k) for k in ("store", "archive", "quarantine")}
+    added = run_intake(files, pages, paths["store"], paths["archive"], paths["quarantine"])
+    assert added == process_inbox(files, pages).count()
+    assert run_intake(files, pages, paths["store"], paths["archive"], paths["quarantine"]) == 0
+    assert store.read_store(spark, paths["store"]).count() == added
+    assert spark.read.parquet(paths["archive"]).count() == inbox.archive_files(files).count()
+    assert spark.read.parquet(paths["quarantine"]).count() == inbox.quarantine_files(files, pages).count()
