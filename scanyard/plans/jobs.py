@@ -15,7 +15,7 @@ from scanyard.config import DEFAULT_PAGE_SIZE
 from scanyard.functions import paths
 from scanyard.operators import (assemble, flags, learned_type, operations, polls, review, segments,
                                  rendition, store_reports, timings)
-from scanyard.pages import cleanup, profiles
+from scanyard.pages import cleanup, orientation, profiles, recognise
 from scanyard.sources import corrected, inbox
 from scanyard.sources.store import appended_store, max_store_id, normalize_store
 from scanyard.session import checkpoint_root
@@ -485,3 +485,10 @@ def reviewer_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: reviewer flag requests, names, sets, clears and requests matching nothing."""
     return operations.reviewer_activity_by_day(_store(spark, folder),
                                                read_table(spark, folder, "flag_events"))
+
+
+def detect_orientation(spark: SparkSession, folder: str, band: int = 6) -> DataFrame:
+    """An orientation report for every decoded page from the built-in header-band detector
+    (a 6-pixel band at the stored render size)."""
+    return recognise.detect_orientation(_pages(spark, folder),
+                                        orientation.make_header_band_detector(band))
