@@ -22,6 +22,7 @@ from scanyard.functions import paths
 from scanyard.operators.assemble import process_inbox
 from scanyard.operators.rendition import choose_rendition
 from scanyard.pages import cleanup, recognise
+from scanyard.pages.orientation import HEADER_BAND_ROWS, make_header_band_detector
 from scanyard.pages.profiles import FALLBACK, Profile
 from scanyard.session import checkpoint_root
 from scanyard.sources import decode
@@ -37,7 +38,10 @@ def process_documents(files: DataFrame, make_decoder: Callable, make_recogniser:
     checkpoint_root(spark)
     pages = (decode.explode_pages(files, make_decoder, dpi, root=root)
              .unionByName(decode.scan_tiff_pages(files, make_decoder, root=root)))
-    if profile.orientation and make_detector is not None:
+    if profile.orientation and make_detector is None:
+        # Without a supplied model, the built-in detector reads the fax header band.
+        make_detector = make_header_band_detector(max(1, round(HEADER_BAND_ROWS * dpi / 400)))
+    if profile.orientation:
         reports = recognise.detect_orientation(pages, make_detector).select(
             "doc_key", "page_idx", "osd")
     else:
