@@ -249,9 +249,13 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
     thetas = np.deg2rad(np.arange(180))
     cos, sin = np.cos(thetas), np.sin(thetas)
     diag = int(math.ceil(math.hypot(*grey.shape)))
-    rhos = np.rint(np.outer(xs, cos) + np.outer(ys, sin)).astype(np.int64) + diag
-    flat = (rhos * 180 + np.arange(180)).ravel()
-    acc = np.bincount(flat, minlength=(2 * diag + 1) * 180).reshape(2 * diag + 1, 180)
+    acc = np.zeros((2 * diag + 1) * 180, dtype=np.int64)
+    per_chunk = max(1, LINE_CHUNK_ELEMENTS // 180)
+    for i in range(0, len(xs), per_chunk):
+        x, y = xs[i:i + per_chunk], ys[i:i + per_chunk]
+        rhos = np.rint(np.outer(x, cos) + np.outer(y, sin)).astype(np.int64) + diag
+        acc += np.bincount((rhos * 180 + np.arange(180)).ravel(), minlength=len(acc))
+    acc = acc.reshape(2 * diag + 1, 180)
     peaks = np.argwhere(acc >= votes)
     order = sorted(peaks.tolist(), key=lambda p: (-acc[p[0], p[1]], p[1], p[0]))
     h, w = grey.shape
@@ -277,12 +281,12 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
             breaks = np.flatnonzero(np.diff(hits) > max_gap + 1)
             starts = np.concatenate(([hits[0]], hits[breaks + 1]))
             ends = np.concatenate((hits[breaks], [hits[-1]]))
-            for a, b in zip(starts.tolist(), ends.tolist()):
-                ya, xa = divmod(int(row[a]), w)
-                yb, xb = divmod(int(row[b]), w)
-                if math.hypot(xb - xa, yb - ya) >= min_length:
-                    found.append((xa, ya, xb, yb))
-                    alive[row[a:b + 1]] = False
+            ya, xa = np.divmod(row[starts], w)
+            yb, xb = np.divmod(row[ends], w)
+            long_enough = np.flatnonzero(np.hypot(xb - xa, yb - ya) >= min_length)
+            for j in long_enough.tolist():
+                found.append((int(xa[j]), int(ya[j]), int(xb[j]), int(yb[j])))
+                alive[row[starts[j]:ends[j] + 1]] = False
             alive[outside] = False
     return found
 
