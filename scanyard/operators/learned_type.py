@@ -1,8 +1,10 @@
 """A learned document-type classifier to replace the keyword rule.
 
 A Spark ML pipeline: words of the text (lower-cased, split on anything that is not a
-letter or digit of any script), a binary bag of words over a bounded vocabulary, and a
-multinomial logistic regression with an L1 penalty.  The penalty keeps the few words that
+letter or digit of any script) and the 6- and 7-letter pieces of each word, two binary
+bags over bounded vocabularies, and a multinomial logistic regression with an L1 penalty.
+Word pieces let the model see a type word inside a longer one ("misreported"), as a
+substring rule does.  The penalty keeps the few words that
 decide a type and drops the many that do not, which is what the keyword rule's behaviour
 needs: a type is signalled by a word's presence, and by another's absence (a receipt never
 mentions "invoice", since the rule would have called it an invoice).
@@ -17,7 +19,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (CountVectorizer, IndexToString, RegexTokenizer, SQLTransformer,
+                                StringIndexer, VectorAssembler)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,12 @@ def held_out(id_col: Column, every: int = 5) -> Column:
     return (id_col % every) == 0
 
 
+def _pieces(n: int) -> str:
+    """SQL for the distinct n-letter pieces of every word in ``words`` (short words whole)."""
+    return ("flatten(transform(words, w -> transform(sequence(1, greatest(length(w) - "
+            f"{n} + 1, 1)), i -> substring(w, i, {n}))))")
+
+
 def type_pipeline(reg: float = 0.02, min_docs: int = 2, vocab_size: int = 1 << 18,
                   max_iter: int = 200) -> Pipeline:
     """Unfitted pipeline from (document_type, extracted_text) to a type model."""
@@ -47,8 +56,13 @@ def type_pipeline(reg: float = 0.02, min_docs: int = 2, vocab_size: int = 1 << 1
         StringIndexer(inputCol="document_type", outputCol="label"),
         RegexTokenizer(inputCol="extracted_text", outputCol="words", pattern=WORD_SPLIT,
                        toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True,
+        SQLTransformer(statement=f"SELECT *, array_distinct(concat({_pieces(6)}, {_pieces(7)}))"
+                                 " AS pieces FROM __THIS__"),
+        CountVectorizer(inputCol="words", outputCol="word_bag", binary=True,
+                        minDF=float(min_docs), vocabSize=vocab_size),
+        CountVectorizer(inputCol="pieces", outputCol="piece_bag", binary=True,
                         minDF=float(min_docs), vocabSize=vocab_size),
+        VectorAssembler(inputCols=["word_bag", "piece_bag"], outputCol="features"),
         LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=1.0,
                            maxIter=max_iter),
     ])
