@@ -5,7 +5,8 @@ header crop -> recognised text -> documents (joined text, rotation, failure) ->
 rendition.  Decode, cleanup and recognition failures fail their document (empty text,
 Unknown, not rotated) and never the job; a failed orientation report leaves its page
 unturned.  The cleaned pages are checkpointed to the shared checkpoint folder before
-recognition, so a lost executor does not send pages through cleanup twice, and the
+recognition (written once as a table), so a lost executor does not send pages through
+cleanup twice, and the
 pixel columns are dropped before documents are assembled, so the only shuffle by
 document moves text, not images.
 """
@@ -24,7 +25,7 @@ from scanyard.operators.rendition import choose_rendition
 from scanyard.pages import cleanup, recognise
 from scanyard.pages.orientation import HEADER_BAND_ROWS, make_header_band_detector
 from scanyard.pages.profiles import FALLBACK, Profile
-from scanyard.session import checkpoint_root
+from scanyard.session import materialize
 from scanyard.sources import decode
 from scanyard.sources.inbox import intake_files, with_doc_key
 
@@ -34,8 +35,6 @@ def process_documents(files: DataFrame, make_decoder: Callable, make_recogniser:
                       header_rows: int = HEADER_ROWS, dpi: int = 400, root: str = INBOX_ROOT,
                       archive_root: str = ARCHIVE_ROOT) -> DataFrame:
     """Classified store rows for every intake file, with the file to keep for each."""
-    spark = files.sparkSession
-    checkpoint_root(spark)
     pages = (decode.explode_pages(files, make_decoder, dpi, root=root)
              .unionByName(decode.scan_tiff_pages(files, make_decoder, root=root)))
     if profile.orientation and make_detector is None:
@@ -46,7 +45,7 @@ def process_documents(files: DataFrame, make_decoder: Callable, make_recogniser:
             "doc_key", "page_idx", "osd")
     else:
         reports = pages.select("doc_key", "page_idx", F.lit(None).cast("string").alias("osd"))
-    cleaned = cleanup.preprocess_pages(pages, reports, profile).checkpoint()
+    cleaned = materialize(cleanup.preprocess_pages(pages, reports, profile), "cleaned-pages")
     keyed = with_doc_key(intake_files(files.select("path", "modification_time", "length"), root))
     modes = keyed.select("doc_key", paths.layout_mode(paths.file_format(F.col("path")))
                          .alias("layout_mode"))

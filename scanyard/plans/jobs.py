@@ -18,7 +18,7 @@ from scanyard.operators import (assemble, flags, learned_type, operations, polls
 from scanyard.pages import cleanup, orientation, profiles, recognise
 from scanyard.sources import corrected, inbox
 from scanyard.sources.store import appended_store, max_store_id, normalize_store
-from scanyard.session import checkpoint_root
+from scanyard.session import materialize
 from scanyard.sources.tables import read_table
 from scanyard.streaming import flags as stream_flags
 from scanyard.streaming import ingest, readiness, timing_log
@@ -449,9 +449,8 @@ def write_corrected(spark: SparkSession, folder: str, profile: str = "shipped")
     """
     chosen = profiles.PROFILES[profile].for_resolution(profiles.RENDER_SCALE)
     pages = _pages(spark, folder)
-    checkpoint_root(spark)
-    cleaned = cleanup.preprocess_pages(pages, read_table(spark, folder, "page_text"),
-                                       chosen).checkpoint()
+    cleaned = materialize(cleanup.preprocess_pages(pages, read_table(spark, folder, "page_text"),
+                                                   chosen), "cleaned-pages")
     img = F.col("image")
     bad = pages.where(img.isNull() | (img["width"] <= 0) | (img["height"] <= 0)
                       | F.col("error").isNotNull()).select("doc_key")

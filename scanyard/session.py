@@ -64,3 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-reused location under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes ``df`` only once: an RDD
+    checkpoint of data that is not cached computes it a second time to write it.  A lost
+    executor then re-reads the table instead of redoing costly work such as pixel cleanup.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanyard.session import checkpoint_root
+from scanyard.session import materialize
 
 HEAD = "%PDF-1.4\n"
 PART_DDL = "doc_key string, section int, bucket int, item int, data binary"
@@ -114,8 +114,8 @@ def corrected_parts(pages: DataFrame, dpi: float = 400.0, bucket_pages: int = 10
                       (F.lit(3) + F.col("bucket")).alias("parent")))
     # Encoded pages feed the offsets and the output; write them once to the shared
     # checkpoint folder so no page is encoded twice and a lost executor costs no re-encode.
-    checkpoint_root(pages.sparkSession)
-    chunks = _encode_pages(ranked, dpi).withColumn("len", F.length("chunk")).checkpoint()
+    chunks = materialize(_encode_pages(ranked, dpi).withColumn("len", F.length("chunk")),
+                         "corrected-pages")
 
     # Page tree: the root lists one node per bucket; each node lists its pages.
     node_text = F.concat(
