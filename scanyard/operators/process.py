@@ -4,11 +4,11 @@ files -> pages (PDF pages, first TIFF frame) -> orientation reports -> fused cle
 header crop -> recognised text -> documents (joined text, rotation, failure) -> type ->
 rendition.  Decode, cleanup and recognition failures fail their document (empty text,
 Unknown, not rotated) and never the job; a failed orientation report leaves its page
-unturned.  The cleaned pages are checkpointed to the shared checkpoint folder before
-recognition (written once as a table), so a lost executor does not send pages through
-cleanup twice, and the
-pixel columns are dropped before documents are assembled, so the only shuffle by
-document moves text, not images.
+unturned.  The cleaned pages are written once as a table in the shared checkpoint folder
+before recognition, so a lost executor does not send pages through cleanup twice, and the
+pixel columns are dropped before documents are assembled, so the only shuffle by document
+moves text, not images.  Without a supplied orientation model the built-in header-band
+detector is used.
 """
 
 from __future__ import annotations
