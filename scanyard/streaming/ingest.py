@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from scanyard.config import ARCHIVE_ROOT, INBOX_ROOT
 from scanyard.operators.assemble import process_inbox
 from scanyard.schemas import DOC_STORE, STORE_COLUMNS
+from scanyard.sources.inbox import intake_files, with_doc_key
 from scanyard.sources.store import new_store_rows, normalize_store, store_exists
 from scanyard.sources.tables import read_stream, read_table
 from scanyard.streaming.runner import StreamPaths, finish, start
@@ -39,8 +40,16 @@ def stored_before(spark: SparkSession, store_path: str, batch_id: int) -> DataFr
 
 def ingest_batch(spark: SparkSession, files: DataFrame, page_text: DataFrame, store_path: str,
                  batch_id: int, root: str = INBOX_ROOT, archive_root: str = ARCHIVE_ROOT) -> None:
-    """Process one batch of arrivals and write its new store rows for ``batch_id``."""
-    results = process_inbox(files, page_text, root, archive_root, keep_arrival=True)
+    """Process one batch of arrivals and write its new store rows for ``batch_id``.
+
+    Only the pages of this batch's files are assembled: the recognised-page table is
+    semi-joined to the batch's keys first, so a batch costs what its own pages cost, not
+    a pass over every page ever recognised.
+    """
+    listing = files.select("path", "modification_time", "length")
+    keys = with_doc_key(intake_files(listing, root)).select("doc_key")
+    pages = page_text.join(keys, "doc_key", "left_semi")
+    results = process_inbox(files, pages, root, archive_root, keep_arrival=True)
     rows = new_store_rows(stored_before(spark, store_path, batch_id), results)
     rows.write.mode("overwrite").parquet(f"{store_path.rstrip('/')}/batch_id={batch_id}")
 
