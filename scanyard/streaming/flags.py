@@ -9,7 +9,8 @@ wins), which does not depend on the order requests arrived in.
 
 The dashboard stream reads store rows and requests together (one query, one checkpoint,
 so the two inputs cannot race each other), appends both to their tables per batch and
-rewrites a one-row totals table after every batch.
+records how the batch changes the totals; the totals are the sum of those changes, so a
+batch costs what its own rows and requested names cost, not a pass over the whole store.
 """
 
 from __future__ import annotations
@@ -37,18 +38,25 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, ddl: str) -> DataFrame:
-    """All committed batches of a per-batch table, without the batch folder column."""
+def read_batches(spark: SparkSession, table: str, ddl: str,
+                 before: int | None = None) -> DataFrame:
+    """Committed batches of a per-batch table (those before batch ``before`` if given),
+    without the batch folder column; the bound prunes folders, not rows."""
     columns = [c.split()[0] for c in ddl.split(",")]
     if not store_exists(spark, table):
         return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl + ", batch_id bigint").parquet(table).select(*columns)
+    rows = spark.read.schema(ddl + ", batch_id bigint").parquet(table)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    return rows.select(*columns)
 
 
-def read_flag_events(spark: SparkSession, table: str) -> DataFrame:
+EVENT_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLAG_EVENTS.fields)
+
+
+def read_flag_events(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
     """The flag-event table, one row per request (a request repeated by a replay once)."""
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FLAG_EVENTS.fields)
-    return read_batches(spark, table, ddl).dropDuplicates(["seq"])
+    return read_batches(spark, table, EVENT_DDL, before).dropDuplicates(["seq"])
 
 
 def start_apply_flags_stream(events: DataFrame, where: StreamPaths,
@@ -86,26 +94,60 @@ def dashboard_totals(store: DataFrame, events: DataFrame, day: str, zone: str =
 DASHBOARD_TRIGGER = {"processingTime": "30 seconds"}
 
 
+def _flagged(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """One row: how many of ``rows`` are flagged once ``events`` are applied."""
+    return with_current_flag(rows, events).agg(F.count_if("flagged").alias("n"))
+
+
+def totals_delta(old_rows: DataFrame, new_rows: DataFrame, old_events: DataFrame,
+                 new_events: DataFrame, day: str, zone: str = "UTC") -> DataFrame:
+    """One row: how one batch of store rows and requests changes the dashboard totals.
+
+    Stored, rotated and processed-on-``day`` counts only grow by the new rows.  The flag
+    count changes for names with new requests (their rows are counted after and before
+    the batch) and by the new rows of other names.  Only those names' rows are read, so
+    a batch costs what its names cost; summing the deltas of all batches gives the
+    totals, whatever order rows and requests arrived in.
+    """
+    named = F.col("basename").isNotNull()
+    asked = new_events.where(named).select("basename").distinct()
+    all_events = old_events.unionByName(new_events).dropDuplicates(["seq"])
+    rows_after = old_rows.unionByName(new_rows).join(asked, "basename", "left_semi")
+    rows_before = old_rows.join(asked, "basename", "left_semi")
+    other_rows = new_rows.join(asked, "basename", "left_anti")
+    other_names = other_rows.where(named).select("basename").distinct()
+    after = _flagged(rows_after, all_events.join(asked, "basename", "left_semi"))
+    before = _flagged(rows_before, old_events.join(asked, "basename", "left_semi"))
+    other = _flagged(other_rows, all_events.join(other_names, "basename", "left_semi"))
+    on_day = F.to_date(local_time(F.col("processed_at"), zone)) == F.lit(day).cast("date")
+    grown = new_rows.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.coalesce(F.col("orientation_corrected"), F.lit(False))).alias("rotated"),
+        F.count_if(on_day).alias("processed_today"))
+    flagged = (after.select(F.col("n").alias("a")).crossJoin(before.select(F.col("n").alias("b")))
+               .crossJoin(other.select(F.col("n").alias("o")))
+               .select((F.col("a") - F.col("b") + F.col("o")).alias("flagged")))
+    return grown.crossJoin(flagged).select("total", "rotated", "flagged", "processed_today")
+
+
 def start_live_status(store_rows: DataFrame, requests: DataFrame, day: str, where: StreamPaths,
                       zone: str = "UTC", trigger: dict | None = DASHBOARD_TRIGGER) -> StreamingQuery:
     """Start keeping dashboard totals current from streams of store rows and flag requests.
 
-    Both inputs go through one query (one checkpoint), so they cannot race each other;
-    after every batch the one-row totals table at ``{where.output}/totals`` is rewritten.
+    Both inputs go through one query (one checkpoint), so they cannot race each other.
+    Each batch appends its rows and requests to their tables and writes its change to the
+    totals (``totals_delta``) in a folder of its own; a replayed batch recomputes the same
+    change from the batches before it and overwrites its folder.  The totals are the sum
+    of the changes (``read_live_status``), one small row per batch.
     """
     spark = store_rows.sparkSession
     store_table, event_table = f"{where.output}/store", f"{where.output}/events"
-    totals_table = f"{where.output}/totals"
+    delta_table = f"{where.output}/deltas"
     store_cols = [c.split()[0] for c in STATUS_STORE_DDL.split(",")]
     rows = store_rows.select(F.lit("store").alias("kind"), *store_cols)
     asks = requests.select(F.lit("event").alias("kind"), *EVENT_COLUMNS)
     both = rows.unionByName(asks, allowMissingColumns=True)
 
-    def refresh() -> None:
-        store = read_batches(spark, store_table, STATUS_STORE_DDL)
-        totals = dashboard_totals(store, read_flag_events(spark, event_table), day, zone)
-        totals.write.mode("overwrite").parquet(totals_table)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         _write_batch(batch.where(F.col("kind") == "store").select(*store_cols), store_table,
@@ -113,13 +155,21 @@ def start_live_status(store_rows: DataFrame, requests: DataFrame, day: str, wher
         _write_batch(batch.where(F.col("kind") == "event").select(*EVENT_COLUMNS), event_table,
                      batch_id)
         batch.unpersist()
-        refresh()
+        new_rows = spark.read.schema(STATUS_STORE_DDL).parquet(f"{store_table}/batch_id={batch_id}")
+        new_events = spark.read.schema(EVENT_DDL).parquet(f"{event_table}/batch_id={batch_id}")
+        delta = totals_delta(read_batches(spark, store_table, STATUS_STORE_DDL, batch_id),
+                             new_rows, read_flag_events(spark, event_table, batch_id),
+                             new_events, day, zone)
+        _write_batch(delta, delta_table, batch_id)
 
     return start(both.writeStream.foreachBatch(apply), where.checkpoint, trigger, "live_status")
 
 
 def read_live_status(spark: SparkSession, where: StreamPaths) -> DataFrame:
-    return spark.read.schema(STATUS_DDL).parquet(f"{where.output}/totals")
+    """The current totals: the sum of every committed batch's change."""
+    deltas = read_batches(spark, f"{where.output}/deltas", STATUS_DDL)
+    return deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("total", "rotated", "flagged", "processed_today")])
 
 
 def run_live_status(spark: SparkSession, folder: str, day: str, zone: str = "UTC",
