@@ -137,13 +137,36 @@ def _box_mean_stack(a: np.ndarray, size: int) -> np.ndarray:
 NLM_CHUNK_ELEMENTS = 1 << 22
 
 
+def nl_means_changes_nothing(grey: np.ndarray, h: float, patch: int, search: int) -> bool:
+    """True when non-local means provably returns ``grey`` unchanged.
+
+    On a 0/255 page a patch that differs from the centre patch differs in at least one
+    full-contrast pixel, so its weight is at most exp(-(255^2 / patch^2) / h^2); patches
+    that do not differ carry the centre's own value.  When all differing patches together
+    cannot move a value by half a grey level, rounding returns every pixel as it was.
+    """
+    if h <= 0 or not is_bilevel(grey):
+        return False
+    worst = math.exp(-(255.0 ** 2 / (patch * patch)) / (float(h) * float(h)))
+    return (search * search - 1) * 255.0 * worst < 0.5
+
+
 def nl_means(grey: np.ndarray, h: float = 10, patch: int = 7, search: int = 21) -> np.ndarray:
     """Non-local means (Buades, Coll and Morel, 2005): weighted mean over a search window,
     weights exp(-d / h^2) with d the mean squared patch difference.
 
-    Search offsets are processed in chunks as one (offsets, H, W) stack, so small pages
-    cost a few array operations and large pages stay within a fixed memory budget.
+    A bilevel page that the filter provably leaves unchanged is returned at once (the
+    shipped profile denoises after binarisation).  Otherwise search offsets are processed
+    in chunks as one (offsets, H, W) stack, so small pages cost a few array operations and
+    large pages stay within a fixed memory budget.
     """
+    if nl_means_changes_nothing(grey, h, patch, search):
+        return grey.copy()
+    return nl_means_full(grey, h, patch, search)
+
+
+def nl_means_full(grey: np.ndarray, h: float = 10, patch: int = 7, search: int = 21) -> np.ndarray:
+    """Non-local means computed over every search offset (no shortcut)."""
     g = grey.astype(np.float32)
     sr = search // 2
     pad = np.pad(g, sr, mode="reflect")

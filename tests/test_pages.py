@@ -321,3 +321,13 @@ def test_output_batches_split_by_bytes(spark, monkeypatch):
     got = cleanup.preprocess_pages(pages.coalesce(1), None, FALLBACK, snapshots=True).collect()
     assert sorted(r.page_idx for r in got) == list(range(7))
     assert all(len(r.snapshots) == 4 for r in got)
+
+
+@pytest.mark.parametrize("h,expect_shortcut", [(10, True), (15, False)])
+def test_nl_means_shortcut_is_exact_on_bilevel_pages(h, expect_shortcut):
+    page = np.where(RNG.random((14, 11)) > 0.7, 0, 255).astype(np.uint8)
+    assert pixels.nl_means_changes_nothing(page, h, 7, 21) == expect_shortcut
+    full = pixels.nl_means_full(page, h, 7, 21)
+    assert np.array_equal(pixels.nl_means(page, h, 7, 21), full)
+    if expect_shortcut:
+        assert np.array_equal(full, page)
