@@ -279,7 +279,11 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
         rhos = np.rint(np.outer(x, cos) + np.outer(y, sin)).astype(np.int64) + diag
         acc += np.bincount((rhos * 180 + np.arange(180)).ravel(), minlength=len(acc))
     acc = acc.reshape(2 * diag + 1, 180)
-    peaks = np.argwhere(acc >= votes)
+    # Candidate lines: cells with enough votes that are the largest of their 3 x 3
+    # neighbourhood in (distance, angle); a line's neighbours mostly re-count its pixels.
+    near = np.pad(acc, 1)
+    local_max = sliding_window_view(near, (3, 3)).max(axis=(2, 3))
+    peaks = np.argwhere((acc >= votes) & (acc == local_max))
     order = sorted(peaks.tolist(), key=lambda p: (-acc[p[0], p[1]], p[1], p[0]))
     h, w = grey.shape
     # Every candidate line's pixels as flat indexes into the page, in step order; steps

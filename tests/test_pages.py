@@ -331,3 +331,16 @@ def test_nl_means_shortcut_is_exact_on_bilevel_pages(h, expect_shortcut):
     assert np.array_equal(pixels.nl_means(page, h, 7, 21), full)
     if expect_shortcut:
         assert np.array_equal(full, page)
+
+
+def test_hough_finds_rules_through_speckle():
+    rng = np.random.default_rng(5)
+    page = np.full((300, 240), 255, dtype=np.uint8)
+    page[rng.random(page.shape) < 0.08] = 0   # scattered specks
+    page[150, 20:220] = 0                     # a horizontal rule
+    page[30:280, 120] = 0                     # a vertical rule
+    found = pixels.hough_segments(page, votes=60, min_length=120, max_gap=4)
+    assert any(abs(s[1] - 150) <= 1 and abs(s[3] - 150) <= 1 and abs(s[0] - s[2]) >= 190
+               for s in found)
+    assert any(abs(s[0] - 120) <= 1 and abs(s[2] - 120) <= 1 and abs(s[1] - s[3]) >= 240
+               for s in found)
