@@ -50,7 +50,7 @@ def _pieces(n: int) -> str:
 
 
 def type_pipeline(reg: float = 0.02, min_docs: int = 2, vocab_size: int = 1 << 18,
-                  max_iter: int = 100) -> Pipeline:
+                  max_iter: int = 40) -> Pipeline:
     """Unfitted pipeline from (document_type, extracted_text) to a type model."""
     return Pipeline(stages=[
         StringIndexer(inputCol="document_type", outputCol="label"),
