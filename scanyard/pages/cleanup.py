@@ -302,7 +302,8 @@ def erase_lines(pages: DataFrame, segments: DataFrame, lines: Lines = Lines(),
 
 # --- the fused cleanup -----------------------------------------------------------------------
 
-def _run_profile(img: np.ndarray, quarter: int, profile: Profile, keep_snapshots: bool):
+def _run_profile(img: np.ndarray, quarter: int, profile: Profile, keep_snapshots: bool,
+                 final_snapshot: bool = False):
     timings, shots = [], []
 
     def shot(step, a):
@@ -355,17 +356,21 @@ def _run_profile(img: np.ndarray, quarter: int, profile: Profile, keep_snapshots
         shot("lines", img)
     else:
         timings.append({"step": STEP_NAMES[4], "seconds": 0.0})
+    if final_snapshot:
+        shot("debug", img)
     return img, timings, shots
 
 
 def preprocess_pages(pages: DataFrame, page_text: DataFrame | None = None,
-                     profile: Profile = FALLBACK, snapshots: bool = False) -> DataFrame:
+                     profile: Profile = FALLBACK, snapshots: bool = False,
+                     final_snapshot: bool = False) -> DataFrame:
     """Apply a cleanup profile to every page in one pass.
 
     Stages run in order (orientation from the page's report, basic, denoise, morphology,
     lines); disabled stages change nothing but still get a timing entry of 0.  Output:
     ``doc_key, page_idx, rotation, corrected, image, timings`` (and ``snapshots`` of each
-    enabled stage when asked and the profile keeps them), plus ``error``.
+    enabled stage when asked and the profile keeps them, with the finished page as step
+    ``debug`` when ``final_snapshot``), plus ``error``.
     """
     base = valid_pages(pages).select("doc_key", "page_idx", "image")
     if page_text is not None and profile.orientation:
@@ -380,7 +385,8 @@ def preprocess_pages(pages: DataFrame, page_text: DataFrame | None = None,
 
     def clean(row):
         quarter = (row["rotation"] % 360) // 90
-        img, timings, shots = _run_profile(page_array(row), quarter, profile, keep)
+        img, timings, shots = _run_profile(page_array(row), quarter, profile, keep,
+                                           keep and final_snapshot)
         out = {"rotation": row["rotation"], "corrected": profile.orientation and quarter != 0,
                "image": _as_struct(img), "timings": timings}
         if keep:
@@ -398,13 +404,20 @@ def stage_timings(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("doc_key", "page_idx", F.inline("timings"))
 
 
-def snapshot_rows(cleaned: DataFrame, stems: DataFrame | None = None) -> DataFrame:
+def snapshot_rows(cleaned: DataFrame, stems: DataFrame | None = None,
+                  final_for: DataFrame | None = None) -> DataFrame:
     """Each kept stage image as a row named ``{stem}_{step}_page_{i}``.
 
     ``stems`` maps doc_key to the file stem; without it the doc_key stands in for the stem.
-    The folder is the stage name, so a writer can partition by it.
+    The finished-page (``debug``) images are kept only for the documents in ``final_for``
+    (doc_key), or for all when it is not given.  The folder is the stage name, so a writer
+    can partition by it.
     """
     rows = cleaned.select("doc_key", "page_idx", F.inline("snapshots"))
+    if final_for is not None:
+        finals = rows.where(F.col("step") == "debug").join(
+            final_for.select("doc_key").distinct(), "doc_key", "left_semi")
+        rows = rows.where(F.col("step") != "debug").unionByName(finals)
     if stems is not None:
         rows = rows.join(stems.select("doc_key", "stem"), "doc_key", "left")
     else:

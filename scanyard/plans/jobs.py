@@ -372,12 +372,16 @@ def preprocess_pages(spark: SparkSession, folder: str, profile: str = "shipped")
 
 
 def write_snapshots(spark: SparkSession, folder: str, profile: str = "shipped") -> DataFrame:
-    """Each page as it stood after each enabled stage, named {stem}_{step}_page_{i}."""
+    """Each page as it stood after each enabled stage, named {stem}_{step}_page_{i}; PDF
+    pages also keep their finished image as step ``debug``."""
     chosen = profiles.PROFILES[profile].for_resolution(profiles.RENDER_SCALE)
     cleaned = cleanup.preprocess_pages(_pages(spark, folder),
                                        read_table(spark, folder, "page_text"), chosen,
-                                       snapshots=True)
-    return cleanup.snapshot_rows(cleaned, _stems(spark, folder))
+                                       snapshots=True, final_snapshot=True)
+    files = inbox.with_doc_key(read_table(spark, folder, "inbox_files")
+                               .select("path", "modification_time", "length"))
+    pdfs = files.where(paths.file_format(F.col("path")) == "pdf").select("doc_key")
+    return cleanup.snapshot_rows(cleaned, _stems(spark, folder), final_for=pdfs)
 
 
 # --- streams ----------------------------------------------------------------------------

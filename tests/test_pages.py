@@ -344,3 +344,17 @@ def test_hough_finds_rules_through_speckle():
                for s in found)
     assert any(abs(s[0] - 120) <= 1 and abs(s[2] - 120) <= 1 and abs(s[1] - s[3]) >= 240
                for s in found)
+
+
+def test_finished_page_snapshot_only_for_chosen_documents(spark):
+    arr = RNG.integers(0, 256, size=(6, 5, 1), dtype=np.uint8)
+    img = Row(width=5, height=6, channels=1, data=arr.tobytes())
+    pages = spark.createDataFrame([("pdf", 0, img, None), ("tif", 0, img, None)], PAGE_IMAGES)
+    cleaned = cleanup.preprocess_pages(pages, None, FALLBACK, snapshots=True, final_snapshot=True)
+    chosen = spark.createDataFrame([("pdf",)], "doc_key string")
+    rows = cleanup.snapshot_rows(cleaned, None, final_for=chosen).collect()
+    debug = [r for r in rows if r.step == "debug"]
+    assert [r.doc_key for r in debug] == ["pdf"] and debug[0].name == "pdf_debug_page_0"
+    finished = [r for r in cleaned.collect() if r.doc_key == "pdf"][0].image
+    assert debug[0].image == finished
+    assert sum(1 for r in rows if r.doc_key == "tif") == 4
