@@ -28,9 +28,10 @@ from scanyard.session import materialize
 MIN_SHARE = 2.0 ** -22
 BITS_PER_ENTRY = 12
 PROBES = 6
-SEGMENTS = 64
-PRIOR = 20.0  # how many tokens' worth of belief the word's own frequency has against a pair's
+SEGMENTS = 64  # by the upper six bits of an id
+TRUST = 0.8  # share of a stored pair's frequency that is expected to hold in new text
 FREQUENT_WORDS = 1 << 17
+_UPPER = np.uint64(0xFFFFFFFF00000000)
 END = b"\n"  # closes every text; it can't be a word
 
 
@@ -51,11 +52,15 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each token (the end mark before a text's first) and the pair's hash."""
+    """The token before each token (the end mark before a text's first) and the pair's id.
+
+    A pair's id is the upper half of the first hash, then that of the second.  With zeros for its
+    lower half it stands for all pairs that begin with the first word.
+    """
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
     before[np.cumsum(size) - size] = hashes([END])[0]
-    return before, _mix(before) * np.uint64(3) + tokens
+    return before, before & _UPPER | tokens >> np.uint64(32)
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
@@ -83,6 +88,7 @@ class NgramModel:
     total: int  # tokens
     distinct: int
     least: float  # lowest stored count
+    rare: float  # mean count of the words that aren't stored
     segment_bits: int
     bits: np.ndarray
     frequent: np.ndarray  # hashes of the most frequent words, sorted
@@ -93,7 +99,7 @@ def _place(ngrams: np.ndarray, level: int, probe: int, segment_bits: int) -> np.
     """The bit that stands for each n-gram at a level, for one of the probes."""
     one = _mix(ngrams + np.uint64(level * 0xD1B54A32D192ED03 % 2 ** 64))
     spread = one + np.uint64(probe) * (_mix(one) | np.uint64(1))
-    segment = (ngrams % np.uint64(SEGMENTS)).astype(np.int64) * segment_bits
+    segment = (ngrams >> np.uint64(58)).astype(np.int64) * segment_bits
     return segment + (spread % np.uint64(segment_bits)).astype(np.int64)
 
 
@@ -102,7 +108,10 @@ def fit_model(counts: DataFrame) -> NgramModel:
     single = counts.where("not pair")
     total, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(2.0, total * MIN_SHARE)
-    kept = counts.where(F.col("n") >= least).select(
+    rare = single.where(F.col("n") < least).agg(F.coalesce(F.avg("n"), F.lit(0.0))).first()[0]
+    stored = counts.where(F.col("n") >= least)
+    contexts = stored.where("pair").groupBy(F.col("ngram").bitwiseAND(-1 << 32).alias("ngram")).agg(F.sum("n").alias("n"))
+    kept = stored.select("ngram", "n").unionByName(contexts).select(
         "ngram", (F.floor(F.log2(F.col("n") / least)) + 1).cast("int").alias("levels"))
     entries = kept.agg(F.sum("levels")).first()[0] or 0
     segment_bits = 8 * (entries * BITS_PER_ENTRY // SEGMENTS // 8 + 64)
@@ -116,8 +125,7 @@ def fit_model(counts: DataFrame) -> NgramModel:
                 bits[at - int(key[0]) * segment_bits] = True
         return rows.head(1).assign(segment=int(key[0]), bits=np.packbits(bits).tobytes())[["segment", "bits"]]
 
-    # The place of a segment follows from the hash as an unsigned number.
-    segment = F.pmod("ngram", F.lit(SEGMENTS)).alias("segment")
+    segment = F.shiftrightunsigned("ngram", 58).alias("segment")
     filled = kept.groupBy(segment).applyInPandas(fill, "segment int, bits binary").toArrow().to_pylist()
     bits = np.zeros(SEGMENTS * segment_bits // 8, np.uint8)
     for row in filled:
@@ -126,7 +134,7 @@ def fit_model(counts: DataFrame) -> NgramModel:
     top = single.orderBy(F.desc("n"), "ngram").limit(FREQUENT_WORDS).select("ngram", "n").toArrow()
     frequent = top["ngram"].to_numpy().view(np.uint64)
     order = np.argsort(frequent)
-    return NgramModel(total, distinct, least, segment_bits, bits, frequent[order], top["n"].to_numpy()[order])
+    return NgramModel(total, distinct, least, rare, segment_bits, bits, frequent[order], top["n"].to_numpy()[order])
 
 
 def estimated_counts(model: NgramModel, ngrams: np.ndarray) -> np.ndarray:
@@ -141,7 +149,7 @@ def estimated_counts(model: NgramModel, ngrams: np.ndarray) -> np.ndarray:
             at = _place(asked[left], level, probe, model.segment_bits)
             left = left[(model.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
         levels[left] = level
-    middle = 1.5 * model.least * 2.0 ** (levels - 1)  # of the level's range
+    middle = 1.4 * model.least * 2.0 ** (levels - 1)  # of the level's range
     return np.where(levels > 0, np.minimum(middle, max(model.total, 1)), 0.0)[back]
 
 
@@ -173,9 +181,12 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFr
                 exact[frequent] = np.log10((known.frequent_n[at[frequent]] + 1) / cells)
                 before, pairs = _pairs(tokens, size)
                 alone = estimated_counts(known, tokens)
-                context = estimated_counts(known, before)
-                together = np.minimum(estimated_counts(known, pairs), np.minimum(context, alone))
-                chance = (together + PRIOR * (alone + 1) / cells) / (context + PRIOR)
+                alone = (np.where(alone > 0, alone, known.rare) + 1) / (cells + known.rare)
+                # What the stored pairs of the word before leave over goes to all words by frequency.
+                begun = estimated_counts(known, pairs & _UPPER)
+                context = np.maximum(np.maximum(estimated_counts(known, before), begun), 1)
+                together = np.minimum(estimated_counts(known, pairs), begun)
+                chance = TRUST * together / context + (1 - TRUST * begun / context) * alone
                 frequent_n = np.add.reduceat(frequent.astype(np.int64), first)
                 rare = pa.ListArray.from_arrays(
                     np.append(0, np.cumsum(size - frequent_n)).astype(np.int32),
