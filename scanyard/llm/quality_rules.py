@@ -79,15 +79,13 @@ def host_verdicts(measured: DataFrame, host: Column) -> DataFrame:
     The prior has the mean and spread of the hosts' rates.  With one host, or none that differ,
     it weighs as much as a single document.
     """
-    hosts = measured.where(host.isNotNull()).groupBy(host.alias("host")).agg(
-        F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("int")).alias("failures"))
+    hosts = materialize(measured.where(host.isNotNull()).groupBy(host.alias("host")).agg(
+        F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("int")).alias("failures")), "hosts")
     rate = F.col("failures") / F.col("documents")
-    usual = hosts.agg(F.avg(rate).alias("m"), F.var_samp(rate).alias("v"))  # one row
-    weight = F.greatest(F.lit(1.0), F.coalesce(F.try_divide(F.expr("m * (1 - m)"), F.col("v")) - 1, F.lit(1.0)))
-    shrunk = (F.col("failures") + F.col("m") * F.col("w")) / (F.col("documents") + F.col("w"))
-    return hosts.crossJoin(usual.select("m", weight.alias("w"))).select(
-        "host", "documents", "failures", shrunk.alias("failure_rate"),
-        (shrunk > MOST_HOST_FAILURES).alias("host_rejected"))
+    mean, variance = hosts.agg(F.coalesce(F.avg(rate), F.lit(0.0)), F.var_samp(rate)).first()
+    weight = max(1.0, mean * (1 - mean) / variance - 1) if variance else 1.0
+    shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
+    return hosts.withColumn("failure_rate", shrunk).withColumn("host_rejected", shrunk > MOST_HOST_FAILURES)
 
 
 def judge(measured: DataFrame, verdicts: DataFrame, host: str = "source") -> DataFrame:
@@ -96,8 +94,8 @@ def judge(measured: DataFrame, verdicts: DataFrame, host: str = "source") -> Dat
     Documents without a host are judged alone.  The verdicts are broadcast only if they are
     few; else they are joined by host, where adaptive execution splits large hosts.
     """
-    rates = materialize(verdicts.select(F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"),
-                                        F.col("host_rejected").alias("_rejected")), "hosts")
+    rates = verdicts.select(F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"),
+                            F.col("host_rejected").alias("_rejected"))
     if rates.count() <= BROADCAST_HOSTS:
         rates = F.broadcast(rates)
     # One expression over both sides: a filter on it stays above the join and is worked out once.
