@@ -279,12 +279,8 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
         rhos = np.rint(np.outer(x, cos) + np.outer(y, sin)).astype(np.int64) + diag
         acc += np.bincount((rhos * 180 + np.arange(180)).ravel(), minlength=len(acc))
     acc = acc.reshape(2 * diag + 1, 180)
-    # Candidate lines: cells with enough votes that are the largest of their 3 x 3
-    # neighbourhood in (distance, angle); a line's neighbours mostly re-count its pixels.
-    near = np.pad(acc, 1)
-    local_max = sliding_window_view(near, (3, 3)).max(axis=(2, 3))
-    peaks = np.argwhere((acc >= votes) & (acc == local_max))
-    order = sorted(peaks.tolist(), key=lambda p: (-acc[p[0], p[1]], p[1], p[0]))
+    peaks = np.argwhere(acc >= votes)
+    order = peaks[np.lexsort((peaks[:, 0], peaks[:, 1], -acc[peaks[:, 0], peaks[:, 1]]))]
     h, w = grey.shape
     # Every candidate line's pixels as flat indexes into the page, in step order; steps
     # that fall outside the page point at one extra cell that is never ink.
@@ -292,15 +288,19 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
     outside = h * w
     steps = np.arange(-diag, diag + 1)
     found = []
-    chunk = max(1, LINE_CHUNK_ELEMENTS // len(steps))
+    chunk = max(1, min(256, LINE_CHUNK_ELEMENTS // len(steps)))
     for i in range(0, len(order), chunk):
-        lines = np.array(order[i:i + chunk]).reshape(-1, 2)
+        lines = order[i:i + chunk]
+        lines = lines[acc[lines[:, 0], lines[:, 1]] >= votes]
         rho = (lines[:, 0] - diag).astype(np.float64)[:, None]
         c, s = cos[lines[:, 1]][:, None], sin[lines[:, 1]][:, None]
         px = np.rint(c * rho - s * steps[None, :]).astype(np.int64)
         py = np.rint(s * rho + c * steps[None, :]).astype(np.int64)
         flat = np.where((px >= 0) & (px < w) & (py >= 0) & (py < h), py * w + px, outside)
-        for row in flat:
+        for (distance, angle), row in zip(lines, flat):
+            # Pixels of lines taken since have stopped voting.
+            if acc[distance, angle] < votes:
+                continue
             hits = np.flatnonzero(alive[row])
             if len(hits) == 0:
                 continue
@@ -313,7 +313,12 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
             long_enough = np.flatnonzero(np.hypot(xb - xa, yb - ya) >= min_length)
             for j in long_enough.tolist():
                 found.append((int(xa[j]), int(ya[j]), int(xb[j]), int(yb[j])))
-                alive[row[starts[j]:ends[j] + 1]] = False
+                taken = np.unique(row[starts[j]:ends[j] + 1])
+                taken = taken[alive[taken]]
+                alive[taken] = False
+                y, x = np.divmod(taken, w)
+                gone = np.rint(np.outer(x, cos) + np.outer(y, sin)).astype(np.int64) + diag
+                np.subtract.at(acc, (gone, np.arange(180)), 1)
             alive[outside] = False
     return found
 
