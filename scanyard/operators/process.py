@@ -73,15 +73,15 @@ def run_intake(files: DataFrame, page_text: DataFrame, store_path: str, archive_
 
     New documents are appended to the store at ``store_path`` (created on first write;
     a doc_key already stored adds nothing), every intake file's bytes are kept in the
-    archive table at ``archive_path`` (a later arrival of a name replaces the earlier
-    file), and files that will not yield a good document go to ``quarantine_path``.
+    archive table at ``archive_path`` (``inbox.read_archive`` gives the latest arrival of
+    each name), and files that will not yield a good document go to ``quarantine_path``.
     Inbox files are never changed.  Returns the number of store rows added.
     """
     from scanyard.sources import inbox, store
     spark = files.sparkSession
     results = process_inbox(files, page_text, root, archive_root, keep_arrival=True)
     added = store.append_to_store(spark, results, store_path)
-    inbox.write_archive(inbox.archive_files(files, root, archive_root), archive_path)
+    inbox.write_archive(inbox.archive_contents(files, root, archive_root), archive_path)
     if quarantine_path is not None:
         inbox.write_quarantine(inbox.quarantine_contents(files, page_text, root), quarantine_path)
     return added

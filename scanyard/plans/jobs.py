@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from scanyard.config import DEFAULT_PAGE_SIZE
 from scanyard.functions import paths
-from scanyard.operators import (assemble, flags, learned_type, operations, polls, review, segments,
-                                 rendition, store_reports, timings)
+from scanyard.operators import (assemble, flags, learned_type, operations, polls, process, review,
+                                 segments, rendition, store_reports, timings)
 from scanyard.pages import cleanup, orientation, profiles, recognise
 from scanyard.sources import corrected, inbox
-from scanyard.sources.store import appended_store, max_store_id, normalize_store
-from scanyard.session import materialize
+from scanyard.sources.store import appended_store, max_store_id, normalize_store, read_store
+from scanyard.session import materialize, scratch_path
 from scanyard.sources.tables import read_table
 from scanyard.streaming import flags as stream_flags
 from scanyard.streaming import ingest, readiness, timing_log
@@ -59,7 +59,7 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The archive after moving every intake file in; the bytes column is left out here."""
-    return inbox.archive_files(read_table(spark, folder, "inbox_files")).drop("content")
+    return inbox.archive_files(read_table(spark, folder, "inbox_files"))
 
 
 def process_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +75,21 @@ def append_documents(spark: SparkSession, folder: str) -> DataFrame:
     return appended_store(_store(spark, folder), results)
 
 
+def intake_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents added by a whole intake run that also archives and quarantines the inbox's files.
+
+    The run works on a copy of the stored documents, so the folder's tables stay unchanged.
+    """
+    where = scratch_path(spark, "intake-run")
+    stored = _store(spark, folder)
+    stored.write.parquet(f"{where}/store")
+    process.run_intake(read_table(spark, folder, "inbox_files"), read_table(spark, folder, "page_text"),
+                       f"{where}/store", f"{where}/archive", f"{where}/quarantine")
+    added = read_store(spark, f"{where}/store").where(F.col("id") > max_store_id(stored))
+    return added.select("id", "doc_key", "file_name", "basename", "document_type", "extracted_text",
+                        "flagged_for_reprocessing", "orientation_corrected", "status")
+
+
 # --- pages and documents ----------------------------------------------------------------
 
 def with_rotation(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scanyard.config import ARCHIVE_ROOT, INBOX_ROOT
 from scanyard.functions import paths
 from scanyard.functions.ordering import with_position
+from scanyard.sources.tables import path_exists
 
 # Suffixes intake accepts, in any letter case: .pdf, .tif, .tiff.
 INTAKE_GLOB = "*.{[pP][dD][fF],[tT][iI][fF],[tT][iI][fF][fF]}"
@@ -105,13 +106,25 @@ def quarantine_contents(files: DataFrame, page_text: DataFrame, root: str = INBO
     """Quarantined files with their bytes, for a store kept apart from the archive."""
     listed = quarantine_files(files, page_text, root)
     keyed = with_doc_key(files).select("doc_key", "length", "content")
-    return listed.join(keyed, "doc_key").select("doc_key", "path", "modification_time", "reason",
-                                                "length", "content")
+    return listed.join(keyed, "doc_key").dropDuplicates(["doc_key"]).select(
+        "doc_key", "path", "modification_time", "reason", "length", "content")
+
+
+def _add_missing(rows: DataFrame, path: str, keys: list[str], partitions: list[str]) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` doesn't hold yet.
+
+    What earlier runs wrote stays, and repeating a run adds nothing.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        held = spark.read.schema(rows.schema).parquet(path).select(*keys)
+        rows = rows.join(held, keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def write_quarantine(quarantined: DataFrame, path: str) -> None:
-    """Write quarantined files, one folder per reason, at ``path`` (never the archive)."""
-    quarantined.write.mode("overwrite").partitionBy("reason").parquet(path)
+    """Add quarantined files, one folder per reason, to ``path`` (never the archive)."""
+    _add_missing(quarantined, path, ["doc_key", "reason"], ["reason"])
 
 
 def assign_ids(files: DataFrame, max_id: int, root: str = INBOX_ROOT) -> DataFrame:
@@ -127,20 +140,36 @@ def archive_files(files: DataFrame, root: str = INBOX_ROOT,
     """The archive after every intake file is moved in: one file per basename.
 
     A later arrival (modification time, then path, then length) of the same basename
-    replaces the earlier file; ``versions`` counts arrivals of the name.  The archive keeps
-    the bytes of the current file.  Inbox files are never changed.
+    replaces the earlier file; ``versions`` counts arrivals of the name.  This is a listing;
+    ``archive_contents`` adds the files' bytes.  Inbox files are never changed.
     """
-    intake = intake_files(files, root).withColumn("basename", paths.after_last_slash(F.col("path")))
+    intake = intake_files(files.select("path", "modification_time", "length"), root) \
+        .withColumn("basename", paths.after_last_slash(F.col("path")))
     order = F.struct("modification_time", "path", "length")
-    current = F.struct(F.col("path").alias("source_path"), "modification_time", "length",
-                       "content")
-    return (intake.groupBy("basename")
-            .agg(F.max_by(current, order).alias("cur"), F.count(F.lit(1)).alias("versions"))
+    return (intake.groupBy("basename").agg(F.max(order).alias("cur"), F.count(F.lit(1)).alias("versions"))
             .select("basename", paths.archive_path(F.col("basename"), archive_root)
-                    .alias("archive_path"), "cur.source_path", "cur.modification_time",
-                    "cur.length", "versions", "cur.content"))
+                    .alias("archive_path"), F.col("cur.path").alias("source_path"),
+                    "cur.modification_time", "cur.length", "versions"))
+
+
+def archive_contents(files: DataFrame, root: str = INBOX_ROOT,
+                     archive_root: str = ARCHIVE_ROOT) -> DataFrame:
+    """``archive_files`` with the bytes of each current file."""
+    arrival = ["source_path", "modification_time", "length"]
+    held = files.select(F.col("path").alias("source_path"), "modification_time", "length", "content")
+    return archive_files(files, root, archive_root) \
+        .join(held.dropDuplicates(arrival), arrival).select(
+            "basename", "archive_path", *arrival, "versions", "content")
 
 
 def write_archive(archived: DataFrame, path: str) -> None:
-    """Write the archive table (bytes under their archive path) as Parquet at ``path``."""
-    archived.write.mode("overwrite").parquet(path)
+    """Add files with their bytes to the archive table at ``path``; earlier files stay."""
+    _add_missing(archived, path, ["source_path", "modification_time", "length"], [])
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's current files: the latest arrival of each basename over all runs."""
+    stored = spark.read.parquet(path)
+    order = ["modification_time", "source_path", "length"]
+    current = stored.groupBy("basename").agg(F.max(F.struct(*order)).alias("cur")).select("basename", "cur.*")
+    return stored.join(current, ["basename", *order], "left_semi")

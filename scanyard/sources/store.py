@@ -1,6 +1,7 @@
 """The document store: reading it in the current schema and appending new documents.
 
-The store is a Parquet table, one row per processed file.  Files written before later
+The store is a folder of Parquet files, one row per processed file.  Batch runs add files to
+it, and each batch of a stream adds a subfolder; readers take all of them.  Files written before later
 columns existed are read with the declared schema, so absent columns come back null;
 ``normalize_store`` then applies the defaults those columns were added with.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scanyard.functions.ordering import with_position
 from scanyard.schemas import DOC_STORE, STORE_COLUMNS
+from scanyard.sources.tables import path_exists
 
 
 def normalize_store(store: DataFrame) -> DataFrame:
@@ -26,14 +28,11 @@ def normalize_store(store: DataFrame) -> DataFrame:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read store files at ``path`` (any schema version) as the current schema."""
-    return normalize_store(spark.read.schema(DOC_STORE).parquet(path))
+    return normalize_store(store_files(spark, path))
 
 
-def store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def store_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DOC_STORE).option("recursiveFileLookup", "true").parquet(path)
 
 
 def max_store_id(store: DataFrame) -> int:
@@ -47,7 +46,7 @@ def new_store_rows(store: DataFrame, results: DataFrame) -> DataFrame:
     ``results`` carries the process-inbox columns plus ``modification_time``, ``path`` and
     ``length`` for arrival order.  Ids continue after the stored maximum in arrival order
     (modification time, then path, then length); the flag starts false and processed_at
-    is the run time in UTC.  A resent name gets a row of its own.
+    is the run time in UTC.  A resent name gets a row of its own; a repeated doc_key doesn't.
     """
     # Which of this run's keys are stored already: the store's key column is semi-joined
     # to the run's (few) keys, so the store is scanned but never shuffled, and only the
@@ -56,10 +55,12 @@ def new_store_rows(store: DataFrame, results: DataFrame) -> DataFrame:
     seen = store.select("doc_key").join(run_keys, "doc_key", "left_semi").distinct()
     fresh = results.join(seen, "doc_key", "left_anti")
     base = max_store_id(store)
-    numbered = with_position(fresh, [F.col("modification_time"), F.col("path"), F.col("length")],
-                             "_pos")
+    # Only the keys are sorted; the texts meet their ids afterwards.
+    numbered = with_position(
+        fresh.select("doc_key", "modification_time", "path", "length").distinct(),
+        [F.col("modification_time"), F.col("path"), F.col("length")], "_pos").select("doc_key", "_pos")
     run_time = F.expr("cast(convert_timezone('UTC', current_timestamp()) as timestamp_ntz)")
-    return (numbered
+    return (fresh.dropDuplicates(["doc_key"]).join(numbered, "doc_key")
             .select((F.lit(base) + F.col("_pos")).cast("long").alias("id"),
                     "file_name", "basename", "document_type", "extracted_text",
                     F.lit(False).alias("flagged_for_reprocessing"), "orientation_corrected",
@@ -78,7 +79,7 @@ def append_to_store(spark: SparkSession, results: DataFrame, path: str) -> int:
     go into a batch folder of their own; readers see them once the folder is complete.
     Returns the number of rows appended.
     """
-    if store_exists(spark, path):
+    if path_exists(spark, path):
         store = read_store(spark, path)
     else:
         store = spark.createDataFrame([], DOC_STORE)

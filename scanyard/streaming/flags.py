@@ -22,8 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scanyard.operators.flags import set_flags, with_current_flag
 from scanyard.operators.review import local_time
 from scanyard.schemas import FLAG_EVENTS
-from scanyard.sources.store import store_exists
-from scanyard.sources.tables import read_stream, read_table
+from scanyard.sources.tables import path_exists, read_stream, read_table
 from scanyard.streaming.runner import StreamPaths, finish, start
 
 EVENT_COLUMNS = [f.name for f in FLAG_EVENTS.fields]
@@ -43,7 +42,7 @@ def read_batches(spark: SparkSession, table: str, ddl: str,
     """Committed batches of a per-batch table (those before batch ``before`` if given),
     without the batch folder column; the bound prunes folders, not rows."""
     columns = [c.split()[0] for c in ddl.split(",")]
-    if not store_exists(spark, table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], ddl)
     rows = spark.read.schema(ddl + ", batch_id bigint").parquet(table)
     if before is not None:

@@ -52,7 +52,7 @@ def test_append_creates_a_missing_store(spark, tmp_path):
 
 def test_archive_round_trip_keeps_the_latest_bytes(spark, tmp_path):
     folder = _folder()
-    archived = inbox.archive_files(read_table(spark, folder, "inbox_files"))
+    archived = inbox.archive_contents(read_table(spark, folder, "inbox_files"))
     path = str(tmp_path / "archive")
     inbox.write_archive(archived, path)
     back = spark.read.parquet(path)
@@ -142,3 +142,42 @@ def test_intake_run_stores_archives_and_quarantines(spark, tmp_path):
     assert store.read_store(spark, paths["store"]).count() == added
     assert spark.read.parquet(paths["archive"]).count() == inbox.archive_files(files).count()
     assert spark.read.parquet(paths["quarantine"]).count() == inbox.quarantine_files(files, pages).count()
+
+
+def test_later_runs_keep_what_earlier_runs_wrote(spark, tmp_path):
+    folder = _folder()
+    files = read_table(spark, folder, "inbox_files")
+    pages = read_table(spark, folder, "page_text")
+    halves = [files.where("pmod(xxhash64(path), 2) = 0"), files.where("pmod(xxhash64(path), 2) = 1")]
+    kept, held = str(tmp_path / "archive"), str(tmp_path / "quarantine")
+    for half in [*halves, halves[0]]:
+        inbox.write_archive(inbox.archive_contents(half), kept)
+        inbox.write_quarantine(inbox.quarantine_contents(half, pages), held)
+    current = inbox.read_archive(spark, kept).select("basename", "source_path", "modification_time", "length")
+    want = inbox.archive_files(files).select(*current.columns)
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, want.collect()))
+    assert spark.read.parquet(held).count() == inbox.quarantine_files(files, pages).count()
+
+    log = str(tmp_path / "log")
+    rows = read_table(spark, folder, "stage_timings")
+    days = sorted(r.day for r in timings.timing_log_lines(rows).select("day").distinct().collect())
+    for day in days[:2]:
+        timings.write_timing_log(rows.where(f"date_format(logged_at, 'yyyyMMdd') = '{day}'"), log)
+    assert sorted(n for n in os.listdir(log) if n.startswith("day=")) == [f"day={d}" for d in days[:2]]
+
+
+def test_batch_and_stream_share_one_store(spark, tmp_path):
+    from scanyard.streaming.ingest import run_stream_ingest
+    from scanyard.streaming.runner import StreamPaths
+    folder = _folder()
+    files = read_table(spark, folder, "inbox_files")
+    pages = read_table(spark, folder, "page_text")
+    path = str(tmp_path / "store")
+    results = process_inbox(files, pages, keep_arrival=True)
+    first = store.append_to_store(spark, results.where("pmod(xxhash64(doc_key), 3) = 0"), path)
+    run_stream_ingest(spark, folder, StreamPaths(str(tmp_path / "checkpoint"), path))
+    assert store.append_to_store(spark, results, path) == 0
+    rows = store.read_store(spark, path).select("id", "doc_key").collect()
+    assert 0 < first < len(rows) == results.count()
+    assert len({r.doc_key for r in rows}) == len(rows)
+    assert sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
