@@ -16,35 +16,42 @@ from scanyard.llm.texts import read
 from scanyard.session import materialize
 
 
-def _as_in(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.select(*[f"`{name}`" for name in docs.columns])
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """``text`` and the needed columns, with all others packed away, so that no name can clash."""
+    others = [f"`{name}`" for name in docs.columns if name != "text"]
+    return docs.select(F.struct(*others).alias("_document"), *needed, "text")
+
+
+def _unpacked(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(name) if name == "text" else F.col("_document").getField(name).alias(name)
+                         for name in docs.columns])
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, or whose host nearly always does."""
-    measured = quality_rules.measure(docs)
+    measured = quality_rules.measure(_packed(docs, "source"))
     verdicts = quality_rules.host_verdicts(measured, F.col("source"))
-    return _as_in(docs, quality_rules.judge(measured, verdicts).where("kept"))
+    return _unpacked(docs, quality_rules.judge(measured, verdicts).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group with near-equal fingerprints."""
-    rows = materialize(simhash.add_fingerprints(docs, keep=True)
+    rows = materialize(simhash.add_fingerprints(_packed(docs), keep=True)
                        .withColumn("_row", F.monotonically_increasing_id()), "fingerprinted")
     groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "fingerprint"))
     later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
-    return _as_in(docs, rows.join(later, "_row", "left_anti"))
+    return _unpacked(docs, rows.join(later, "_row", "left_anti"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = decontamination.find_benchmark_copies(docs, read(spark, folder, "benchmark"), keep=True)
-    return _as_in(docs, found.where(F.size("benchmark_copies") == 0))
+    found = decontamination.find_benchmark_copies(_packed(docs), read(spark, folder, "benchmark"), keep=True)
+    return _unpacked(docs, found.where(F.size("benchmark_copies") == 0))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts by a mark; no document goes."""
-    clean = secrets.redact_secrets(docs)
+    """Replace secrets in the texts by a mark; no document goes.  ``n_chars`` follows the new text."""
+    clean = _unpacked(docs, secrets.redact_secrets(_packed(docs)))
     return clean.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else clean
 
 

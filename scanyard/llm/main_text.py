@@ -145,8 +145,10 @@ def main_text(page: str | None, cost: dict[str, float]) -> str:
     begin, span = 0, (0, 0)
     for i, (text, tag, article, apart) in enumerate(parts):
         if tag:
-            # Parts that are left out anyway don't tear an article in two.
-            score -= 0 if apart else cost.get(tag, NEW_TAG_COST)
+            # Parts that are left out anyway don't tear an article in two, nor do the tags inside
+            # an article that the page names.
+            if not apart and tag.lstrip("/") not in UNREAD:
+                score -= LEAST_COST if article else cost.get(tag, NEW_TAG_COST)
         elif not apart:
             # Where the page names its article, words elsewhere speak against their place.
             score += len(text.split()) * (1 if article or not named else -1)

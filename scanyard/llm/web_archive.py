@@ -46,15 +46,19 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + path
 
 
+def _address(url: str | None) -> str:
+    """The URL as a record's header can hold it: line breaks and the like are escaped."""
+    return "".join(c if c.isprintable() else f"%{ord(c):02X}" for c in url or "")
+
+
 def _record(page_id, url: str | None, payload: bytes, refers_to, same: bool, date: str) -> bytes:
     digest = b32encode(sha1(payload).digest()).decode()
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     body = http if same else http + payload
-    address = "".join(c if c.isprintable() else f"%{ord(c):02X}" for c in url or "")
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if same else 'response'}",
             f"WARC-Record-ID: {_RECORD_ID.format('' if page_id is None else page_id)}",
-            f"WARC-Target-URI: {address}", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
+            f"WARC-Target-URI: {_address(url)}", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}"]
     if same:
         head += [f"WARC-Profile: {_SAME_PAYLOAD}", f"WARC-Refers-To: {_RECORD_ID.format(refers_to)}"]
     head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(body)}"]
@@ -160,7 +164,7 @@ def read_captures(spark: SparkSession, folder: str, index: str, urls: DataFrame)
         first, number = shared()
         for batch in batches:
             keys, places = [], []
-            for key in {url_key(u) for u in batch["url"].to_pylist()}:
+            for key in {url_key(_address(u)) for u in batch["url"].to_pylist()}:
                 # A key can run on over several blocks, and begin at the end of one.
                 for i in range(max(0, bisect_left(first, key) - 1), bisect_right(first, key)):
                     keys.append(key)
