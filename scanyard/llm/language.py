@@ -126,7 +126,8 @@ def learn_languages(labelled: DataFrame, row_id: str = "doc_id", label: str = "l
     drawn = rows.groupBy(label, F.pmod("_draw", F.lit(SAMPLE_ROWS))).agg(F.min("_draw").alias("_draw")) \
         .select(label, "_draw")
     # Any stretch of a text will do for learning; the beginning is at hand in every text.
-    taken = rows.join(drawn, [label, "_draw"]).select(
+    # The draw has SAMPLE_ROWS rows a language at most, so it can go to every task.
+    taken = rows.join(F.broadcast(drawn), [label, "_draw"]).select(
         label, "_draw", F.substring("text", 1, SAMPLE_BYTES).alias("text")).distinct().toArrow()
     samples: dict[str, list[bytes]] = {}
     for row in sorted(taken.to_pylist(), key=lambda r: (r[label], r["_draw"], r["text"])):
