@@ -52,15 +52,16 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each token (the end mark before a text's first) and the pair's id.
+    """Where the token before each token is, and the pair's id.
 
-    A pair's id is the upper half of the first hash, then that of the second.  With zeros for its
-    lower half it stands for all pairs that begin with the first word.
+    Before a text's first token stands an end mark, for which its own last token serves.  A pair's
+    id is the upper half of the first hash, then that of the second.  With zeros for its lower
+    half it stands for all pairs that begin with the first word.
     """
-    before = np.empty_like(tokens)
-    before[1:] = tokens[:-1]
-    before[np.cumsum(size) - size] = hashes([END])[0]
-    return before, before & _UPPER | tokens >> np.uint64(32)
+    last = np.arange(-1, len(tokens) - 1)
+    end = np.cumsum(size)
+    last[end - size] = end - 1
+    return last, tokens[last] & _UPPER | tokens >> np.uint64(32)
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
@@ -111,8 +112,8 @@ def fit_model(counts: DataFrame) -> NgramModel:
     rare = single.where(F.col("n") < least).agg(F.coalesce(F.avg("n"), F.lit(0.0))).first()[0]
     stored = counts.where(F.col("n") >= least)
     contexts = stored.where("pair").groupBy(F.col("ngram").bitwiseAND(-1 << 32).alias("ngram")).agg(F.sum("n").alias("n"))
-    kept = stored.select("ngram", "n").unionByName(contexts).select(
-        "ngram", (F.floor(F.log2(F.col("n") / least)) + 1).cast("int").alias("levels"))
+    kept = materialize(stored.select("ngram", "n").unionByName(contexts).select(
+        "ngram", (F.floor(F.log2(F.col("n") / least)) + 1).cast("int").alias("levels")), "stored-ngrams")
     entries = kept.agg(F.sum("levels")).first()[0] or 0
     segment_bits = 8 * (entries * BITS_PER_ENTRY // SEGMENTS // 8 + 64)
 
@@ -179,12 +180,14 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFr
                 frequent = known.frequent[at] == tokens if len(known.frequent) else np.zeros(len(tokens), bool)
                 exact = np.zeros(len(tokens))
                 exact[frequent] = np.log10((known.frequent_n[at[frequent]] + 1) / cells)
-                before, pairs = _pairs(tokens, size)
-                alone = estimated_counts(known, tokens)
-                alone = (np.where(alone > 0, alone, known.rare) + 1) / (cells + known.rare)
+                last, pairs = _pairs(tokens, size)
+                distinct, back = np.unique(tokens, return_inverse=True)
+                alone = estimated_counts(known, distinct)
                 # What the stored pairs of the word before leave over goes to all words by frequency.
-                begun = estimated_counts(known, pairs & _UPPER)
-                context = np.maximum(np.maximum(estimated_counts(known, before), begun), 1)
+                begun = estimated_counts(known, distinct & _UPPER)
+                context = np.maximum(np.maximum(alone, begun), 1)[back][last]
+                begun = begun[back][last]
+                alone = ((np.where(alone > 0, alone, known.rare) + 1) / (cells + known.rare))[back]
                 together = np.minimum(estimated_counts(known, pairs), begun)
                 chance = TRUST * together / context + (1 - TRUST * begun / context) * alone
                 frequent_n = np.add.reduceat(frequent.astype(np.int64), first)
