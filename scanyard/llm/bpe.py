@@ -24,7 +24,7 @@ from scanyard.llm.texts import map_texts, share
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Remembered pieces and token pairs of a task; both are dropped beyond this many entries.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 _NEVER = 1 << 60
 
 

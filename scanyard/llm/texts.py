@@ -8,10 +8,11 @@ only ASCII letters.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence, Sized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def id_remainder(ids: Column, parts: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(ids.cast("string"), F.lit(""))), F.lit(parts))
 
 
-def blocks(texts: list[str | None]) -> Iterator[slice]:
+def blocks(texts: Sequence[Sized | None]) -> Iterator[slice]:
     start = size = 0
     for i, text in enumerate(texts):
         if size and size + len(text or "") > BLOCK_CHARS:
@@ -82,9 +83,10 @@ def map_texts(rows: DataFrame, fields: str, start: Callable[[], Callable], colum
     def run(batches):
         work = start()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
-            for part in blocks(texts):
-                made = work(texts[part])
+            column = batch.column(batch.num_columns - 1)
+            # Only one block of a batch at a time exists as Python objects.
+            for part in blocks([range(n or 0) for n in pc.binary_length(column).to_pylist()]):
+                made = work(column.slice(part.start, part.stop - part.start).to_pylist())
                 old = [batch.column(i).slice(part.start, part.stop - part.start)
                        for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(
