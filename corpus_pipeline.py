@@ -57,8 +57,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives back its text."""
-    known = bpe.load_vocabulary(tokenizer_file())
-    rows = bpe.decode_ids(bpe.encode_texts(docs, known, keep=True), known)
+    rows = bpe.encode_and_decode(docs, bpe.load_vocabulary(tokenizer_file()), keep=True)
     return rows.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint")) \
         .withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("text", "decoded", "n_chars")
 

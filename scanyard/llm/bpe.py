@@ -140,6 +140,15 @@ class Encoder(dict):
         return b"".join(parts)
 
 
+def _decoder(tokens: list[bytes]):
+    token = tokens.__getitem__
+
+    def decode(ids: bytes | None) -> str:
+        return b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
+
+    return decode
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: bool = False) -> DataFrame:
     """Replace ``text`` by ``token_ids`` (binary): the ids as little-endian 32-bit integers.
 
@@ -159,12 +168,27 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = share(rows.sparkSession, vocabulary.tokens)
 
     def start():
-        token = shared().__getitem__
-
-        def decode(ids: bytes | None) -> str:
-            found = map(token, np.frombuffer(ids or b"", "<u4").tolist())
-            return b"".join(found).decode("utf-8", "replace")
-
+        decode = _decoder(shared())
         return lambda packed: [[decode(ids) for ids in packed]]
 
     return map_texts(rows, "decoded string", start, column="token_ids", keep=True)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, keep: bool = False) -> DataFrame:
+    """``token_ids`` as ``encode_texts`` gives them and what ``decode_ids`` makes of them.
+
+    Both run in the same task's worker, so only one vocabulary per core is in memory.
+    """
+    shared = share(docs.sparkSession, vocabulary)
+
+    def start():
+        known = shared()
+        encoder, decode = Encoder(known), _decoder(known.tokens)
+
+        def work(texts):
+            packed = [encoder.encode(t) for t in texts]
+            return packed, [decode(ids) for ids in packed]
+
+        return work
+
+    return map_texts(docs, "token_ids binary, decoded string", start, keep=keep)

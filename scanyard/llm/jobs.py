@@ -25,7 +25,7 @@ def tokenizer_file() -> str:
 def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Token count of every document, with checksums of its ids and of the text decoded from them."""
     known = bpe.load_vocabulary(vocabulary or tokenizer_file())
-    rows = bpe.decode_ids(bpe.encode_texts(read(spark, folder, "documents").select("doc_id", "text"), known), known)
+    rows = bpe.encode_and_decode(read(spark, folder, "documents").select("doc_id", "text"), known)
     return rows.select("doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
