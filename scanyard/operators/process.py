@@ -4,9 +4,9 @@ files -> pages (PDF pages, first TIFF frame) -> orientation reports -> fused cle
 header crop -> recognised text -> documents (joined text, rotation, failure) -> type ->
 rendition.  Decode, cleanup and recognition failures fail their document (empty text,
 Unknown, not rotated) and never the job; a failed orientation report leaves its page
-unturned.  The cleaned pages are written once as a table in the shared checkpoint folder
-before recognition, so a lost executor does not send pages through cleanup twice, and the
-pixel columns are dropped before documents are assembled, so the only shuffle by document
+unturned.  Decoded pages, orientation reports, cleaned pages and recognised text are each
+written once as a table in the shared checkpoint folder, so no file is decoded and no page
+turned, cleaned or read twice, and a lost executor costs only its own tasks.  The pixel columns are dropped before documents are assembled, so the only shuffle by document
 moves text, not images.  Without a supplied orientation model the built-in header-band
 detector is used.
 """
@@ -35,14 +35,15 @@ def process_documents(files: DataFrame, make_decoder: Callable, make_recogniser:
                       header_rows: int = HEADER_ROWS, dpi: int = 400, root: str = INBOX_ROOT,
                       archive_root: str = ARCHIVE_ROOT) -> DataFrame:
     """Classified store rows for every intake file, with the file to keep for each."""
-    pages = (decode.explode_pages(files, make_decoder, dpi, root=root)
-             .unionByName(decode.scan_tiff_pages(files, make_decoder, root=root)))
+    pages = materialize(decode.explode_pages(files, make_decoder, dpi, root=root)
+                        .unionByName(decode.scan_tiff_pages(files, make_decoder, root=root)),
+                        "decoded-pages")
     if profile.orientation and make_detector is None:
         # Without a supplied model, the built-in detector reads the fax header band.
         make_detector = make_header_band_detector(max(1, round(HEADER_BAND_ROWS * dpi / 400)))
     if profile.orientation:
-        reports = recognise.detect_orientation(pages, make_detector).select(
-            "doc_key", "page_idx", "osd")
+        reports = materialize(recognise.detect_orientation(pages, make_detector).select(
+            "doc_key", "page_idx", "osd"), "orientation-reports")
     else:
         reports = pages.select("doc_key", "page_idx", F.lit(None).cast("string").alias("osd"))
     cleaned = materialize(cleanup.preprocess_pages(pages, reports, profile), "cleaned-pages")
@@ -61,6 +62,7 @@ def process_documents(files: DataFrame, make_decoder: Callable, make_recogniser:
                  .join(reports, ["doc_key", "page_idx"], "left")
                  .select("doc_key", "page_idx", "osd", "text",
                          F.coalesce("decode_error", "clean_error", "text_error").alias("error")))
+    page_text = materialize(page_text, "page-text")
     docs = process_inbox(files, page_text, root, archive_root)
     kept = choose_rendition(files, pages, page_text, root).select("doc_key", "rendition_path")
     return docs.join(kept, "doc_key", "left")

@@ -413,15 +413,16 @@ def snapshot_rows(cleaned: DataFrame, stems: DataFrame | None = None,
     (doc_key), or for all when it is not given.  The folder is the stage name, so a writer
     can partition by it.
     """
-    rows = cleaned.select("doc_key", "page_idx", F.inline("snapshots"))
+    # Stem and final-image mark come in one join, before a page's images become rows of their own.
+    facts = None if stems is None else stems.select("doc_key", "stem")
     if final_for is not None:
-        finals = rows.where(F.col("step") == "debug").join(
-            final_for.select("doc_key").distinct(), "doc_key", "left_semi")
-        rows = rows.where(F.col("step") != "debug").unionByName(finals)
-    if stems is not None:
-        rows = rows.join(stems.select("doc_key", "stem"), "doc_key", "left")
-    else:
-        rows = rows.withColumn("stem", F.col("doc_key"))
+        finals = final_for.select("doc_key").distinct().withColumn("_final", F.lit(True))
+        facts = finals if facts is None else facts.join(finals, "doc_key", "full")
+    pages = cleaned if facts is None else cleaned.join(facts, "doc_key", "left")
+    stem = F.col("doc_key" if stems is None else "stem").alias("stem")
+    final = F.lit(True) if final_for is None else F.col("_final").isNotNull()
+    rows = pages.select("doc_key", "page_idx", stem, final.alias("_final"), F.inline("snapshots")) \
+        .where((F.col("step") != "debug") | F.col("_final"))
     name = F.concat_ws("_", F.col("stem"), F.col("step"),
                        F.concat(F.lit("page_"), F.col("page_idx").cast("string")))
     return rows.select("doc_key", "page_idx", "stem", "step", name.alias("name"),

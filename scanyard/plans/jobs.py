@@ -424,6 +424,11 @@ def live_status(spark: SparkSession, folder: str, day: str = "2026-06-01",
     return stream_flags.run_live_status(spark, folder, day, zone)
 
 
+def live_daily_status(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Stored, rotated and flagged documents of every day, kept current from the same streams."""
+    return stream_flags.run_live_daily_status(spark, folder, zone)
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Inbox files processed and stored as they arrive."""
     return ingest.run_stream_ingest(spark, folder)

@@ -9,12 +9,15 @@ wins), which does not depend on the order requests arrived in.
 
 The dashboard stream reads store rows and requests together (one query, one checkpoint,
 so the two inputs cannot race each other), appends both to their tables per batch and
-records how the batch changes the totals; the totals are the sum of those changes, so a
-batch costs what its own rows and requested names cost, not a pass over the whole store.
+records how the batch changes the counts of each day; the counts are the sum of those
+changes, and the day to show is chosen when they are read.  So a batch costs what its own rows and requested names cost, not a pass over the whole store.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +32,7 @@ EVENT_COLUMNS = [f.name for f in FLAG_EVENTS.fields]
 # Store columns the dashboard totals need.
 STATUS_STORE_DDL = ("id bigint, basename string, flagged_for_reprocessing boolean, "
                     "orientation_corrected boolean, processed_at timestamp_ntz")
-STATUS_DDL = "total bigint, rotated bigint, flagged bigint, processed_today bigint"
+DAILY_DDL = "day date, documents bigint, rotated bigint, flagged bigint"
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -93,55 +96,57 @@ def dashboard_totals(store: DataFrame, events: DataFrame, day: str, zone: str =
 DASHBOARD_TRIGGER = {"processingTime": "30 seconds"}
 
 
-def _flagged(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """One row: how many of ``rows`` are flagged once ``events`` are applied."""
-    return with_current_flag(rows, events).agg(F.count_if("flagged").alias("n"))
+def daily_counts(store: DataFrame, events: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Stored, rotated and currently flagged documents per day of processing in ``zone``.
+
+    Documents without a processing time share the row with a null day.
+    """
+    day = F.to_date(local_time(F.col("processed_at"), zone))
+    return with_current_flag(store, events).groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count_if(F.coalesce(F.col("orientation_corrected"), F.lit(False))).alias("rotated"),
+        F.count_if("flagged").alias("flagged"))
+
+
+def _sum_by_day(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("documents", "rotated", "flagged")])
 
 
-def totals_delta(old_rows: DataFrame, new_rows: DataFrame, old_events: DataFrame,
-                 new_events: DataFrame, day: str, zone: str = "UTC") -> DataFrame:
-    """One row: how one batch of store rows and requests changes the dashboard totals.
+def daily_change(old_rows: DataFrame, new_rows: DataFrame, old_events: DataFrame,
+                 new_events: DataFrame, zone: str = "UTC") -> DataFrame:
+    """How one batch of store rows and requests changes ``daily_counts``.
 
-    Stored, rotated and processed-on-``day`` counts only grow by the new rows.  The flag
-    count changes for names with new requests (their rows are counted after and before
-    the batch) and by the new rows of other names.  Only those names' rows are read, so
-    a batch costs what its names cost; summing the deltas of all batches gives the
-    totals, whatever order rows and requests arrived in.
+    Rows of names with new requests are counted after and before the batch, and new rows of
+    other names are added.  Only those names' rows are read, so a batch costs what its
+    names cost; the changes of all batches sum to the counts, whatever order rows and
+    requests arrived in.
     """
-    named = F.col("basename").isNotNull()
-    asked = new_events.where(named).select("basename").distinct()
+    asked = new_events.where(F.col("basename").isNotNull()).select("basename").distinct()
     all_events = old_events.unionByName(new_events).dropDuplicates(["seq"])
     rows_after = old_rows.unionByName(new_rows).join(asked, "basename", "left_semi")
     rows_before = old_rows.join(asked, "basename", "left_semi")
     other_rows = new_rows.join(asked, "basename", "left_anti")
-    other_names = other_rows.where(named).select("basename").distinct()
-    after = _flagged(rows_after, all_events.join(asked, "basename", "left_semi"))
-    before = _flagged(rows_before, old_events.join(asked, "basename", "left_semi"))
-    other = _flagged(other_rows, all_events.join(other_names, "basename", "left_semi"))
-    on_day = F.to_date(local_time(F.col("processed_at"), zone)) == F.lit(day).cast("date")
-    grown = new_rows.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.coalesce(F.col("orientation_corrected"), F.lit(False))).alias("rotated"),
-        F.count_if(on_day).alias("processed_today"))
-    flagged = (after.select(F.col("n").alias("a")).crossJoin(before.select(F.col("n").alias("b")))
-               .crossJoin(other.select(F.col("n").alias("o")))
-               .select((F.col("a") - F.col("b") + F.col("o")).alias("flagged")))
-    return grown.crossJoin(flagged).select("total", "rotated", "flagged", "processed_today")
+    other_names = other_rows.where(F.col("basename").isNotNull()).select("basename").distinct()
+    after = daily_counts(rows_after, all_events.join(asked, "basename", "left_semi"), zone)
+    before = daily_counts(rows_before, old_events.join(asked, "basename", "left_semi"), zone)
+    other = daily_counts(other_rows, all_events.join(other_names, "basename", "left_semi"), zone)
+    less = before.select("day", *[(-F.col(c)).alias(c) for c in before.columns[1:]])
+    return _sum_by_day(after.unionByName(other).unionByName(less))
 
 
-def start_live_status(store_rows: DataFrame, requests: DataFrame, day: str, where: StreamPaths,
+def start_live_status(store_rows: DataFrame, requests: DataFrame, where: StreamPaths,
                       zone: str = "UTC", trigger: dict | None = DASHBOARD_TRIGGER) -> StreamingQuery:
-    """Start keeping dashboard totals current from streams of store rows and flag requests.
+    """Start keeping the dashboard's daily counts current from streams of store rows and flag requests.
 
     Both inputs go through one query (one checkpoint), so they cannot race each other.
     Each batch appends its rows and requests to their tables and writes its change to the
-    totals (``totals_delta``) in a folder of its own; a replayed batch recomputes the same
-    change from the batches before it and overwrites its folder.  The totals are the sum
-    of the changes (``read_live_status``), one small row per batch.
+    counts (``daily_change``) in a folder of its own; a replayed batch recomputes the same
+    change from the batches before it and overwrites its folder.  ``read_daily_status`` and
+    ``read_live_status`` sum the changes.
     """
     spark = store_rows.sparkSession
     store_table, event_table = f"{where.output}/store", f"{where.output}/events"
-    delta_table = f"{where.output}/deltas"
+    change_table = f"{where.output}/daily-changes"
     store_cols = [c.split()[0] for c in STATUS_STORE_DDL.split(",")]
     rows = store_rows.select(F.lit("store").alias("kind"), *store_cols)
     asks = requests.select(F.lit("event").alias("kind"), *EVENT_COLUMNS)
@@ -156,26 +161,46 @@ def start_live_status(store_rows: DataFrame, requests: DataFrame, day: str, wher
         batch.unpersist()
         new_rows = spark.read.schema(STATUS_STORE_DDL).parquet(f"{store_table}/batch_id={batch_id}")
         new_events = spark.read.schema(EVENT_DDL).parquet(f"{event_table}/batch_id={batch_id}")
-        delta = totals_delta(read_batches(spark, store_table, STATUS_STORE_DDL, batch_id),
-                             new_rows, read_flag_events(spark, event_table, batch_id),
-                             new_events, day, zone)
-        _write_batch(delta, delta_table, batch_id)
+        change = daily_change(read_batches(spark, store_table, STATUS_STORE_DDL, batch_id),
+                              new_rows, read_flag_events(spark, event_table, batch_id),
+                              new_events, zone)
+        _write_batch(change, change_table, batch_id)
 
     return start(both.writeStream.foreachBatch(apply), where.checkpoint, trigger, "live_status")
 
 
-def read_live_status(spark: SparkSession, where: StreamPaths) -> DataFrame:
-    """The current totals: the sum of every committed batch's change."""
-    deltas = read_batches(spark, f"{where.output}/deltas", STATUS_DDL)
-    return deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-                        for c in ("total", "rotated", "flagged", "processed_today")])
+def read_daily_status(spark: SparkSession, where: StreamPaths) -> DataFrame:
+    """The current counts of every day: the sum of all committed batches' changes."""
+    return _sum_by_day(read_batches(spark, f"{where.output}/daily-changes", DAILY_DDL))
 
 
-def run_live_status(spark: SparkSession, folder: str, day: str, zone: str = "UTC",
-                    where: StreamPaths | None = None, trigger: dict | None = None) -> DataFrame:
-    """Dashboard totals after streaming the store rows and flag requests in ``folder``."""
+def read_live_status(spark: SparkSession, where: StreamPaths, day: str | None = None,
+                     zone: str = "UTC") -> DataFrame:
+    """The current totals, with the documents processed on ``day`` (by default today in ``zone``)."""
+    shown = day or datetime.now(ZoneInfo(zone)).date().isoformat()
+    today = F.when(F.col("day") == F.lit(shown).cast("date"), F.col("documents"))
+    counts = {"total": F.col("documents"), "rotated": F.col("rotated"), "flagged": F.col("flagged"),
+              "processed_today": today}
+    return read_daily_status(spark, where).agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(name) for name, value in counts.items()])
+
+
+def _stream_dashboard(spark: SparkSession, folder: str, zone: str, where: StreamPaths | None,
+                      trigger: dict | None) -> StreamPaths:
     where = where or StreamPaths.fresh(spark, "live-status")
     finish(start_live_status(read_stream(spark, folder, "doc_store"),
-                             read_stream(spark, folder, "flag_events"), day, where, zone,
+                             read_stream(spark, folder, "flag_events"), where, zone,
                              trigger or {"availableNow": True}))
-    return read_live_status(spark, where)
+    return where
+
+
+def run_live_status(spark: SparkSession, folder: str, day: str, zone: str = "UTC",
+                    where: StreamPaths | None = None, trigger: dict | None = None) -> DataFrame:
+    """Dashboard totals after streaming the store rows and flag requests in ``folder``."""
+    return read_live_status(spark, _stream_dashboard(spark, folder, zone, where, trigger), day, zone)
+
+
+def run_live_daily_status(spark: SparkSession, folder: str, zone: str = "UTC",
+                          where: StreamPaths | None = None, trigger: dict | None = None) -> DataFrame:
+    """Counts of every day after streaming the store rows and flag requests in ``folder``."""
+    return read_daily_status(spark, _stream_dashboard(spark, folder, zone, where, trigger))

@@ -352,7 +352,10 @@ def test_finished_page_snapshot_only_for_chosen_documents(spark):
     pages = spark.createDataFrame([("pdf", 0, img, None), ("tif", 0, img, None)], PAGE_IMAGES)
     cleaned = cleanup.preprocess_pages(pages, None, FALLBACK, snapshots=True, final_snapshot=True)
     chosen = spark.createDataFrame([("pdf",)], "doc_key string")
-    rows = cleanup.snapshot_rows(cleaned, None, final_for=chosen).collect()
+    shots = cleanup.snapshot_rows(cleaned, None, final_for=chosen)
+    plan = shots._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") + plan.count("MapInPandas") == 1  # one cleanup pass
+    rows = shots.collect()
     debug = [r for r in rows if r.step == "debug"]
     assert [r.doc_key for r in debug] == ["pdf"] and debug[0].name == "pdf_debug_page_0"
     finished = [r for r in cleaned.collect() if r.doc_key == "pdf"][0].image

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import struct
 import sys
+import uuid
 
 import numpy as np
 from pyspark import cloudpickle
@@ -85,6 +86,29 @@ def test_decode_yields_pages_and_error_rows(spark):
     assert [(p.page_idx, p.image.width) for p in tiffs] == [(0, 10)]
 
 
+def _counted(make, folder):
+    """``make``, with every call of what it makes noted as a file in ``folder``."""
+    folder.mkdir()
+
+    def start():
+        work = make()
+
+        def call(*args):
+            (folder / uuid.uuid4().hex).touch()
+            return work(*args)
+        return call
+    return start
+
+
+def test_files_are_decoded_and_pages_read_once(spark, tmp_path):
+    files = spark.createDataFrame(_files(), INBOX_FILES)
+    makers = [_counted(make, tmp_path / make.__name__) for make in (make_decoder, make_recogniser, make_detector)]
+    process_documents(files, *makers, Profile(basic=None, snapshots=False), header_rows=2).collect()
+    calls = {folder.name: len(list(folder.iterdir())) for folder in tmp_path.iterdir()}
+    # Four intake files, one of them corrupt, hold four pages.
+    assert calls == {"make_decoder": 4, "make_recogniser": 4, "make_detector": 4}
+
+
 def test_process_documents_end_to_end(spark):
     files = spark.createDataFrame(_files(), INBOX_FILES)
     # Cleanup here only turns pages; a basic stage would binarise the flat test pages.
