@@ -3,6 +3,9 @@
 # Folder the scanners and fax gateway drop files into; only files directly in it are processed.
 INBOX_ROOT = "/srv/fax/inbox/"
 
+# Folder of scans kept with their full contents.
+SCANS_ROOT = "/srv/fax/scans/"
+
 # Folder processed files are archived under; a stored file_name is this root plus the basename.
 ARCHIVE_ROOT = "C:\\PDF-Processing\\PDF_final\\"
 

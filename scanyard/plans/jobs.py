@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanyard.config import DEFAULT_PAGE_SIZE
+from scanyard.config import DEFAULT_PAGE_SIZE, INBOX_ROOT, SCANS_ROOT
 from scanyard.functions import paths
 from scanyard.operators import (assemble, flags, learned_type, operations, polls, process, review,
                                  segments, rendition, store_reports, timings)
 from scanyard.pages import cleanup, orientation, profiles, recognise
-from scanyard.sources import corrected, inbox
+from scanyard.sources import corrected, decode, inbox
+from scanyard.sources.scan_decoder import make_scan_decoder
 from scanyard.sources.store import appended_store, max_store_id, normalize_store, read_store
 from scanyard.session import materialize, scratch_path
 from scanyard.sources.tables import read_table
@@ -35,6 +36,20 @@ def scan_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return inbox.scan_inbox(read_table(spark, folder, "inbox_files"))
 
 
+def explode_pages(spark: SparkSession, folder: str, dpi: int = 400) -> DataFrame:
+    """Every page of the PDFs in the inbox and the scans folder; undecodable files as error rows."""
+    arrived, scans = (read_table(spark, folder, name) for name in ("inbox_files", "scan_files"))
+    return decode.explode_pages(arrived, make_scan_decoder, dpi, root=INBOX_ROOT).unionByName(
+        decode.explode_pages(scans, make_scan_decoder, dpi, root=SCANS_ROOT))
+
+
+def scan_tiff_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The first frame of the TIFFs in the inbox and the scans folder; undecodable files as error rows."""
+    arrived, scans = (read_table(spark, folder, name) for name in ("inbox_files", "scan_files"))
+    return decode.scan_tiff_pages(arrived, make_scan_decoder, root=INBOX_ROOT).unionByName(
+        decode.scan_tiff_pages(scans, make_scan_decoder, root=SCANS_ROOT))
+
+
 def route_format(spark: SparkSession, folder: str) -> DataFrame:
     """PDF, TIFF or unsupported for every arriving file, with the recogniser layout mode."""
     return inbox.route_format(read_table(spark, folder, "inbox_files"))

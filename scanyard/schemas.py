@@ -45,6 +45,7 @@ ARCHIVE_MOVES = _s(("move_id", LongType()), ("basename", StringType()),
 
 TABLES = {
     "inbox_files": INBOX_FILES,
+    "scan_files": INBOX_FILES,
     "size_polls": SIZE_POLLS,
     "page_images": PAGE_IMAGES,
     "page_text": PAGE_TEXT,
