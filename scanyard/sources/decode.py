@@ -1,7 +1,7 @@
 """Decoding inbox files into page rows with a supplied decoder.
 
-No PDF rasteriser or TIFF codec ships with this package; a deployment supplies one as a
-factory, ``make_decoder() -> decode``, called once in each task so a native library is
+``scan_decoder`` reads the one-picture-per-page files of scanners.  For others a deployment
+supplies a decoder as a factory, ``make_decoder() -> decode``, called once in each task so a native library is
 loaded on the executors, not the driver.  ``decode(content, fmt, dpi)`` yields the pages
 of one file in order, each a uint8 array of shape (height, width, channels), and raises
 when the file will not decode.
