@@ -115,7 +115,8 @@ def lookup_text(store: DataFrame, requests: DataFrame) -> DataFrame:
     No row or a null text gives the placeholder and false; stored flags are used as they are.
     """
     names = requests.select("basename").where(F.col("basename").isNotNull()).distinct()
-    first = first_rows(store, "extracted_text", "flagged_for_reprocessing")
+    # Only texts of requested names are read into the aggregation.
+    first = first_rows(store.join(names, "basename", "left_semi"), "extracted_text", "flagged_for_reprocessing")
     body = F.col("first.extracted_text")
     return names.join(first, "basename", "left").select(
         "basename",
@@ -129,7 +130,7 @@ def resolve_files(store: DataFrame, archive: DataFrame, requests: DataFrame,
                   root: str = ARCHIVE_ROOT) -> DataFrame:
     """Which archived file the viewer opens for each requested name, or why none."""
     names = requests.select("basename").where(F.col("basename").isNotNull()).distinct()
-    first = first_rows(store, "file_name")
+    first = first_rows(store.join(names, "basename", "left_semi"), "file_name")
     existing = archive.select(F.col("archive_path").alias("_path")).distinct()
     stored_hit = existing.select(F.col("_path").alias("_stored"))
     root_hit = existing.select(F.col("_path").alias("_rooted"))

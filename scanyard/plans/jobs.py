@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from scanyard.config import DEFAULT_PAGE_SIZE, INBOX_ROOT, SCANS_ROOT
 from scanyard.functions import paths
-from scanyard.operators import (assemble, flags, learned_type, operations, polls, process, review,
-                                 segments, rendition, store_reports, timings)
+from scanyard.operators import (assemble, flags, learned_type, operations, polls, process, reprocess,
+                                rendition, review, segments, store_reports, text_index, timings)
 from scanyard.pages import cleanup, orientation, profiles, recognise
 from scanyard.sources import corrected, decode, inbox
 from scanyard.sources.scan_decoder import make_scan_decoder
@@ -294,6 +294,25 @@ def reprocessing_queue(spark: SparkSession, folder: str) -> DataFrame:
     return flags.reprocessing_queue(_store(spark, folder), read_table(spark, folder, "flag_events"))
 
 
+def reprocess_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged documents processed again from their archived files, with the outcome of each attempt.
+
+    Revisions and clearing requests go to scratch tables, so the folder's tables stay unchanged.
+    """
+    where = scratch_path(spark, "reprocessing")
+    return reprocess.run_reprocessing(
+        *(read_table(spark, folder, name) for name in ("doc_store", "flag_events", "inbox_files", "page_text")),
+        f"{where}/revisions", f"{where}/flag_events")
+
+
+def build_text_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of every stored document with its positions, written in word order and read back."""
+    path = scratch_path(spark, "text-index")
+    index = text_index.build_text_index(_store(spark, folder))
+    text_index.write_text_index(index, path)
+    return spark.read.schema(index.schema).parquet(path)
+
+
 def toggle_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Flags after applying each request as one click of the flag button."""
     return flags.toggle_flags(_store(spark, folder), read_table(spark, folder, "flag_events"))
