@@ -253,74 +253,82 @@ def morphology(grey: np.ndarray, operation: str, mask: np.ndarray, iterations: i
     return out
 
 
-# Candidate lines whose pixel indexes are built in one vectorised step (bounds memory).
-LINE_CHUNK_ELEMENTS = 1 << 22
+# Ink pixels times directions whose votes are counted in one step (bounds memory).
+VOTES_AT_ONCE = 1 << 22
+
+
+def _strongest_lines(x: np.ndarray, y: np.ndarray, cos: np.ndarray, sin: np.ndarray, diag: int) -> np.ndarray:
+    """For each direction, the most ink pixels that one line holds."""
+    strongest = []
+    some = max(1, VOTES_AT_ONCE // len(x))
+    width = 2 * diag + 1
+    for i in range(0, len(cos), some):
+        c, s = cos[i:i + some, None], sin[i:i + some, None]
+        cells = np.rint(c * x + s * y).astype(np.int32) + (diag + width * np.arange(len(c), dtype=np.int32))[:, None]
+        strongest.append(np.bincount(cells.ravel(), minlength=width * len(c)).reshape(-1, width).max(axis=1))
+    return np.concatenate(strongest)
 
 
 def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
                    max_gap: int = 10, ink_below: int = 128) -> list[tuple[int, int, int, int]]:
-    """Straight segments of ink, found by Hough voting (rho 1 px, theta 1 degree).
+    """Straight segments of ink, found by Hough voting (distance 1 px, direction 1 degree).
 
-    Deterministic: lines are taken in order of votes (ties by angle, then distance); along
-    each line, ink pixels are joined into runs bridging gaps up to ``max_gap``; runs of at
-    least ``min_length`` become segments and their pixels stop voting for later lines.
+    An ink pixel votes for one line of each direction.  On each line with enough votes, pixels are
+    joined into runs bridging gaps up to ``max_gap``; runs of at least ``min_length`` become
+    segments and their pixels stop voting.  Strong lines come first: the least number of
+    votes starts at the strongest line's and halves until it reaches ``votes``.  All lines of a direction are
+    searched together, since they share no pixel.  In the end no line is left that meets the limits.
     """
-    ink = grey < ink_below
-    ys, xs = np.nonzero(ink)
-    if len(xs) == 0:
+    y, x = (v.astype(np.float32) for v in np.nonzero(grey < ink_below))
+    if len(x) == 0:
         return []
-    thetas = np.deg2rad(np.arange(180))
-    cos, sin = np.cos(thetas), np.sin(thetas)
+    angles = np.deg2rad(np.arange(180))
+    cos, sin = np.cos(angles).astype(np.float32), np.sin(angles).astype(np.float32)
     diag = int(math.ceil(math.hypot(*grey.shape)))
-    acc = np.zeros((2 * diag + 1) * 180, dtype=np.int64)
-    per_chunk = max(1, LINE_CHUNK_ELEMENTS // 180)
-    for i in range(0, len(xs), per_chunk):
-        x, y = xs[i:i + per_chunk], ys[i:i + per_chunk]
-        rhos = np.rint(np.outer(x, cos) + np.outer(y, sin)).astype(np.int64) + diag
-        acc += np.bincount((rhos * 180 + np.arange(180)).ravel(), minlength=len(acc))
-    acc = acc.reshape(2 * diag + 1, 180)
-    peaks = np.argwhere(acc >= votes)
-    order = peaks[np.lexsort((peaks[:, 0], peaks[:, 1], -acc[peaks[:, 0], peaks[:, 1]]))]
-    h, w = grey.shape
-    # Every candidate line's pixels as flat indexes into the page, in step order; steps
-    # that fall outside the page point at one extra cell that is never ink.
-    alive = np.append(ink.ravel(), False)
-    outside = h * w
-    steps = np.arange(-diag, diag + 1)
+    strongest = _strongest_lines(x, y, cos, sin, diag)
+    # Pixels only ever go, so a line that was searched once has nothing more to give.
+    searched = np.zeros((180, 2 * diag + 1), dtype=bool)
     found = []
-    chunk = max(1, min(256, LINE_CHUNK_ELEMENTS // len(steps)))
-    for i in range(0, len(order), chunk):
-        lines = order[i:i + chunk]
-        lines = lines[acc[lines[:, 0], lines[:, 1]] >= votes]
-        rho = (lines[:, 0] - diag).astype(np.float64)[:, None]
-        c, s = cos[lines[:, 1]][:, None], sin[lines[:, 1]][:, None]
-        px = np.rint(c * rho - s * steps[None, :]).astype(np.int64)
-        py = np.rint(s * rho + c * steps[None, :]).astype(np.int64)
-        flat = np.where((px >= 0) & (px < w) & (py >= 0) & (py < h), py * w + px, outside)
-        for (distance, angle), row in zip(lines, flat):
-            # Pixels of lines taken since have stopped voting.
-            if acc[distance, angle] < votes:
+    level = max(int(strongest.max()), votes)
+    while len(x):
+        for angle in np.argsort(-strongest, kind="stable"):
+            if strongest[angle] < level or len(x) == 0:
+                continue
+            line = np.rint(cos[angle] * x + sin[angle] * y).astype(np.int32) + diag
+            count = np.bincount(line, minlength=2 * diag + 1)
+            count[searched[angle]] = 0
+            strongest[angle] = count.max()  # pixels may have gone since it was last counted
+            strong = count >= level
+            on = np.flatnonzero(strong[line])
+            if len(on) == 0:
                 continue
-            hits = np.flatnonzero(alive[row])
-            if len(hits) == 0:
+            searched[angle] |= strong
+            step = np.rint(cos[angle] * y[on] - sin[angle] * x[on]).astype(np.int64) + diag
+            # One sort of whole numbers that hold line, step and pixel puts pixels in order along their lines.
+            place = line[on] * np.int64(4 * diag) + step
+            bits = len(on).bit_length()
+            place = np.sort((place << bits) + np.arange(len(on)))
+            place, order = place >> bits, place & ((1 << bits) - 1)
+            # Lines lie further apart in these numbers than any two steps of one line.
+            breaks = np.flatnonzero(np.diff(place) > max_gap + 1) + 1
+            starts, ends = np.append(0, breaks), np.append(breaks, len(on))
+            # A run's steps differ from its length by less than two pixels.
+            likely = place[ends - 1] - place[starts] > min_length - 2
+            starts, ends = starts[likely], ends[likely]
+            a, b = on[order[starts]], on[order[ends - 1]]
+            long_enough = np.hypot(x[b] - x[a], y[b] - y[a]) >= min_length
+            if not long_enough.any():
                 continue
-            # Ink pixels closer than max_gap + 1 steps along the line belong to one run.
-            breaks = np.flatnonzero(np.diff(hits) > max_gap + 1)
-            starts = np.concatenate(([hits[0]], hits[breaks + 1]))
-            ends = np.concatenate((hits[breaks], [hits[-1]]))
-            ya, xa = np.divmod(row[starts], w)
-            yb, xb = np.divmod(row[ends], w)
-            long_enough = np.flatnonzero(np.hypot(xb - xa, yb - ya) >= min_length)
-            for j in long_enough.tolist():
-                found.append((int(xa[j]), int(ya[j]), int(xb[j]), int(yb[j])))
-                taken = np.unique(row[starts[j]:ends[j] + 1])
-                taken = taken[alive[taken]]
-                alive[taken] = False
-                y, x = np.divmod(taken, w)
-                gone = np.rint(np.outer(x, cos) + np.outer(y, sin)).astype(np.int64) + diag
-                np.subtract.at(acc, (gone, np.arange(180)), 1)
-            alive[outside] = False
-    return found
+            a, b = a[long_enough], b[long_enough]
+            found += np.stack([x[a], y[a], x[b], y[b]], axis=1).astype(int).tolist()
+            left = np.ones(len(x), dtype=bool)
+            for start, end in zip(starts[long_enough], ends[long_enough]):
+                left[on[order[start:end]]] = False
+            x, y = x[left], y[left]
+        if level == votes:
+            break
+        level = max(level // 2, votes)
+    return [tuple(segment) for segment in found]
 
 
 def draw_line(grey: np.ndarray, x1: int, y1: int, x2: int, y2: int, thickness: int = 3,

@@ -346,6 +346,48 @@ def test_hough_finds_rules_through_speckle():
                for s in found)
 
 
+def _runs(ink, votes, min_length, max_gap):
+    """Every run of ink that meets the limits, by looking at each line of each direction on its own."""
+    lines = {}
+    for y, x in np.argwhere(ink).tolist():
+        for angle in range(180):
+            c, s = np.float32(np.cos(np.deg2rad(angle))), np.float32(np.sin(np.deg2rad(angle)))
+            x32, y32 = np.float32(x), np.float32(y)
+            lines.setdefault((angle, int(np.rint(c * x32 + s * y32))), []).append(
+                (int(np.rint(c * y32 - s * x32)), y, x))
+    for pixels_on_line in lines.values():
+        if len(pixels_on_line) < votes:
+            continue
+        run = []
+        for pixel in [*sorted(pixels_on_line), (10 ** 9, 0, 0)]:
+            if run and pixel[0] - run[-1][0] > max_gap + 1:
+                if np.hypot(run[-1][1] - run[0][1], run[-1][2] - run[0][2]) >= min_length:
+                    yield {(y, x) for _, y, x in run}
+                run = []
+            run.append(pixel)
+
+
+def test_line_search_leaves_no_line_that_meets_the_limits():
+    rng = np.random.default_rng(8)
+    for limits in ((12, 10, 2), (8, 14, 1), (15, 6, 4)):
+        page = np.full((40, 34), 255, dtype=np.uint8)
+        page[rng.random(page.shape) < 0.25] = 0
+        page[20, 3:30] = page[5:36, 12] = 0
+        for k in range(25):
+            page[8 + k, 4 + k] = 0
+        ink = page < 128
+        found = pixels.hough_segments(page, *limits)
+        assert found and any(_runs(ink, *limits))
+        ends = [{(y1, x1), (y2, x2)} for x1, y1, x2, y2 in found]
+        assert all(ink[y, x] for pair in ends for y, x in pair)
+        assert all(np.hypot(x1 - x2, y1 - y2) >= limits[1] for x1, y1, x2, y2 in found)
+        for x1, y1, x2, y2 in found:  # wipe the segments out, with the pixels right beside them
+            for t in np.linspace(0, 1, 200):
+                y, x = round(y1 + t * (y2 - y1)), round(x1 + t * (x2 - x1))
+                ink[max(y - 1, 0):y + 2, max(x - 1, 0):x + 2] = False
+        assert not any(_runs(ink, *limits))
+
+
 def test_finished_page_snapshot_only_for_chosen_documents(spark):
     arr = RNG.integers(0, 256, size=(6, 5, 1), dtype=np.uint8)
     img = Row(width=5, height=6, channels=1, data=arr.tobytes())
