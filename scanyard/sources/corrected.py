@@ -94,8 +94,8 @@ def _xref_entry(offset) -> F.Column:
 def corrected_parts(pages: DataFrame, dpi: float = 400.0, bucket_pages: int = 1024) -> DataFrame:
     """The parts of one replacement PDF per document in ``pages`` (doc_key, page_idx, image)."""
     B = F.lit(bucket_pages)
-    pages = pages.withColumn("bucket_idx", F.floor(F.col("page_idx") / B).cast("long"))
-    per_bucket = pages.groupBy("doc_key", "bucket_idx").agg(F.count(F.lit(1)).alias("n_in"))
+    keys = pages.select("doc_key", "page_idx", F.floor(F.col("page_idx") / B).cast("long").alias("bucket_idx"))
+    per_bucket = keys.groupBy("doc_key", "bucket_idx").agg(F.count(F.lit(1)).alias("n_in"))
     by_doc = Window.partitionBy("doc_key")
     in_order = by_doc.orderBy("bucket_idx")
     buckets = per_bucket.select(
@@ -107,11 +107,14 @@ def corrected_parts(pages: DataFrame, dpi: float = 400.0, bucket_pages: int = 10
         F.sum("n_in").over(by_doc).alias("N"))
     buckets = buckets.withColumn("base", F.lit(3) + F.col("K"))
 
-    ranked = (pages.join(buckets, ["doc_key", "bucket_idx"])
-              .withColumn("ordinal", F.col("first") - 1 + F.row_number().over(
-                  Window.partitionBy("doc_key", "bucket_idx").orderBy("page_idx")))
-              .select("doc_key", "bucket", "ordinal", "image", "base",
-                      (F.lit(3) + F.col("bucket")).alias("parent")))
+    numbers = (keys.join(buckets, ["doc_key", "bucket_idx"])
+               .withColumn("ordinal", F.col("first") - 1 + F.row_number().over(
+                   Window.partitionBy("doc_key", "bucket_idx").orderBy("page_idx")))
+               .select("doc_key", "page_idx", "bucket", "ordinal", "base",
+                       (F.lit(3) + F.col("bucket")).alias("parent")))
+    # Only keys are numbered; images meet their numbers in a hash join and are never sorted.
+    ranked = pages.select("doc_key", "page_idx", "image") \
+        .join(numbers.hint("shuffle_hash"), ["doc_key", "page_idx"]).drop("page_idx")
     # Encoded pages feed the offsets and the output; write them once to the shared
     # checkpoint folder so no page is encoded twice and a lost executor costs no re-encode.
     chunks = materialize(_encode_pages(ranked, dpi).withColumn("len", F.length("chunk")),

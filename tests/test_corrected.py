@@ -9,7 +9,9 @@ import zlib
 import numpy as np
 from pyspark.sql import Row
 
+from conftest import data_dir
 from scanyard.sources import corrected
+from scanyard.sources.tables import read_table
 
 RNG = np.random.default_rng(3)
 CLEANED_DDL = ("doc_key string, page_idx int, corrected boolean, "
@@ -101,3 +103,18 @@ def test_decode_failures_exclude_a_document(spark):
     cleaned = spark.createDataFrame([("d", 0, True, img, None)], CLEANED_DDL)
     bad = spark.createDataFrame([("d",)], "doc_key string")
     assert corrected.qualifying_pages(cleaned, bad).count() == 0
+
+
+def test_images_are_never_sorted(spark, monkeypatch):
+    pages = read_table(spark, str(data_dir() / "sf0.001"), "page_images")
+    plans = []
+
+    def noted(df, purpose):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return df
+
+    monkeypatch.setattr(corrected, "materialize", noted)
+    corrected.corrected_parts(pages.select("doc_key", "page_idx", "image"))
+    # Below the join that adds the numbers, the numbering side never carries images.
+    assert "ShuffledHashJoin" in plans[0]
+    assert "image#" in plans[0] and "image#" not in plans[0][plans[0].index("Window ["):]
