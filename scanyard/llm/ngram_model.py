@@ -2,33 +2,32 @@
 
 The filter stores a word or word pair once for each level of its count, where levels grow by
 powers of two.  Looking one up means asking for level 1, 2, 3 and so on until the filter says
-no; the last yes gives the count within a factor of two.  Only n-grams that make up a set
-share of all tokens are stored, which bounds the filter's size whatever the size of the
-corpus, so it can be broadcast.  Rarer ones are left to smoothing.
+no; the last yes gives the count within a factor of two.  Every n-gram seen twice or more is
+stored, so the filter grows with the corpus.  It is therefore a table of segments of bounded
+size: n-grams to look up are sent to their segment, and a task holds one segment at a time.
 
-The exact word counts behind the baseline score have no such bound: a fixed number of the
-most frequent words is broadcast, and all other words are joined with their counts.
+For the exact word counts behind the baseline score, a fixed number of the most frequent words
+is broadcast, and all other words are joined with their counts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from scanyard.llm.texts import blocks, hashes, share, words
 from scanyard.session import materialize
 
-# An n-gram is stored if it makes up this share of all tokens.  At most 2**22 words and as
-# many pairs can, and each further level halves that bound: under 2**24 entries in all.
-MIN_SHARE = 2.0 ** -22
+LEAST = 2  # lowest stored count
 BITS_PER_ENTRY = 12
 PROBES = 6
-SEGMENTS = 64  # by the upper six bits of an id
+FEWEST_SEGMENTS = 64
+TOKENS_A_SEGMENT = 1 << 21  # of the learned corpus, at most
 TRUST = 0.8  # share of a stored pair's frequency that is expected to hold in new text
 FREQUENT_WORDS = 1 << 17
 _UPPER = np.uint64(0xFFFFFFFF00000000)
@@ -88,70 +87,123 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 class NgramModel:
     total: int  # tokens
     distinct: int
-    least: float  # lowest stored count
     rare: float  # mean count of the words that aren't stored
-    segment_bits: int
-    bits: np.ndarray
+    segments: int  # a power of two
+    filter: DataFrame | None  # segment, bits
     frequent: np.ndarray  # hashes of the most frequent words, sorted
     frequent_n: np.ndarray  # their exact counts
 
 
-def _place(ngrams: np.ndarray, level: int, probe: int, segment_bits: int) -> np.ndarray:
-    """The bit that stands for each n-gram at a level, for one of the probes."""
-    one = _mix(ngrams + np.uint64(level * 0xD1B54A32D192ED03 % 2 ** 64))
+def _segment(ngrams: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each n-gram.  Both words of a pair count, so no common word fills one."""
+    return ((ngrams ^ ngrams >> np.uint64(37)) & np.uint64(segments - 1)).astype(np.int64)
+
+
+def _segment_column(segments: int) -> Column:
+    mixed = F.col("ngram").bitwiseXOR(F.shiftrightunsigned("ngram", 37))
+    return mixed.bitwiseAND(F.lit(segments - 1)).cast("int").alias("segment")
+
+
+def _keys(ngrams: np.ndarray) -> np.ndarray:
+    """What a segment knows n-grams by.
+
+    Half an id saves half the traffic.  At most one new n-gram in 2,000 shares the key of a
+    stored one, which is well below the one in 270 that the filter itself mistakes.
+    """
+    return (_mix(ngrams) >> np.uint64(32)).astype(np.uint32)
+
+
+def _place(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    """Which of a segment's ``size`` bits stands for each n-gram at a level, for one of the probes."""
+    one = _mix(keys.astype(np.uint64) + np.uint64(level * 0xD1B54A32D192ED03 % 2 ** 64))
     spread = one + np.uint64(probe) * (_mix(one) | np.uint64(1))
-    segment = (ngrams >> np.uint64(58)).astype(np.int64) * segment_bits
-    return segment + (spread % np.uint64(segment_bits)).astype(np.int64)
+    return (spread % np.uint64(size)).astype(np.int64)
 
 
 def fit_model(counts: DataFrame) -> NgramModel:
     """Build the filter from a stored table of ``count_ngrams``.  Each task fills one segment at a time."""
     single = counts.where("not pair")
-    total, distinct = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2.0, total * MIN_SHARE)
-    rare = single.where(F.col("n") < least).agg(F.coalesce(F.avg("n"), F.lit(0.0))).first()[0]
-    stored = counts.where(F.col("n") >= least)
+    total, distinct, rare = single.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
+        F.coalesce(F.avg(F.when(F.col("n") < LEAST, F.col("n"))), F.lit(0.0))).first()
+    segments = FEWEST_SEGMENTS
+    while total > segments * TOKENS_A_SEGMENT:
+        segments *= 2
+    stored = counts.where(F.col("n") >= LEAST)
     contexts = stored.where("pair").groupBy(F.col("ngram").bitwiseAND(-1 << 32).alias("ngram")).agg(F.sum("n").alias("n"))
-    kept = materialize(stored.select("ngram", "n").unionByName(contexts).select(
-        "ngram", (F.floor(F.log2(F.col("n") / least)) + 1).cast("int").alias("levels")), "stored-ngrams")
-    entries = kept.agg(F.sum("levels")).first()[0] or 0
-    segment_bits = 8 * (entries * BITS_PER_ENTRY // SEGMENTS // 8 + 64)
+    kept = stored.select("ngram", "n").unionByName(contexts).select(
+        "ngram", (F.floor(F.log2(F.col("n") / LEAST)) + 1).cast("int").alias("levels"))
 
     def fill(key, rows):
-        ngrams, levels = rows["ngram"].to_numpy().view(np.uint64), rows["levels"].to_numpy()
-        bits = np.zeros(segment_bits, bool)
+        keys, levels = _keys(rows["ngram"].to_numpy().view(np.uint64)), rows["levels"].to_numpy()
+        bits = np.zeros(8 * (int(levels.sum()) * BITS_PER_ENTRY // 8 + 64), bool)
         for level in range(1, levels.max() + 1):
             for probe in range(PROBES):
-                at = _place(ngrams[levels >= level], level, probe, segment_bits)
-                bits[at - int(key[0]) * segment_bits] = True
+                bits[_place(keys[levels >= level], level, probe, len(bits))] = True
         return rows.head(1).assign(segment=int(key[0]), bits=np.packbits(bits).tobytes())[["segment", "bits"]]
 
-    segment = F.shiftrightunsigned("ngram", 58).alias("segment")
-    filled = kept.groupBy(segment).applyInPandas(fill, "segment int, bits binary").toArrow().to_pylist()
-    bits = np.zeros(SEGMENTS * segment_bits // 8, np.uint8)
-    for row in filled:
-        at = row["segment"] * segment_bits // 8
-        bits[at:at + segment_bits // 8] = np.frombuffer(row["bits"], np.uint8)
+    filled = materialize(kept.groupBy(_segment_column(segments)).applyInPandas(fill, "segment int, bits binary"),
+                         "ngram-filter")
     top = single.orderBy(F.desc("n"), "ngram").limit(FREQUENT_WORDS).select("ngram", "n").toArrow()
     frequent = top["ngram"].to_numpy().view(np.uint64)
     order = np.argsort(frequent)
-    return NgramModel(total, distinct, least, rare, segment_bits, bits, frequent[order], top["n"].to_numpy()[order])
+    return NgramModel(total, distinct, rare, segments, filled, frequent[order], top["n"].to_numpy()[order])
 
 
-def estimated_counts(model: NgramModel, ngrams: np.ndarray) -> np.ndarray:
-    """Counts by probing level after level; 0 for n-grams that aren't stored."""
-    asked, back = np.unique(ngrams, return_inverse=True)
-    levels = np.zeros(len(asked), np.int64)
-    left, level = np.arange(len(asked)), 0
+def stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How many levels of each n-gram a segment holds, by probing level after level."""
+    levels = np.zeros(len(keys), np.uint8)
+    left, level = np.arange(len(keys) if len(bits) else 0), 0
     while len(left):
         level += 1
         # Leave at the first bit that isn't set; few n-grams get past it.
         for probe in range(PROBES):
-            at = _place(asked[left], level, probe, model.segment_bits)
-            left = left[(model.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
+            at = _place(keys[left], level, probe, 8 * len(bits))
+            left = left[(bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
         levels[left] = level
-    middle = 1.4 * model.least * 2.0 ** (levels - 1)  # of the level's range
-    return np.where(levels > 0, np.minimum(middle, max(model.total, 1)), 0.0)[back]
+    return levels
+
+
+def _look_up(asked: DataFrame, model: NgramModel) -> DataFrame:
+    """Turn the keys in ``data``, all of one ``segment``, into the n-grams' levels.
+
+    Each segment's bits come before the n-grams asked of it, so these can stream past.
+    """
+    def run(batches):
+        held, bits = None, np.zeros(0, np.uint8)
+        for batch in batches:
+            numbers, segments, levels = [], [], []
+            for block, segment, data in zip(*batch.columns):
+                found = np.frombuffer(data.as_buffer(), np.uint8)
+                if segment.as_py() != held:
+                    held, bits = segment.as_py(), np.zeros(0, np.uint8)
+                if not block.is_valid:
+                    bits = found.copy()
+                    continue
+                numbers.append(block.as_py())
+                segments.append(held)
+                levels.append(stored_levels(bits, found.view(np.uint32)).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers, pa.int64()), pa.array(segments, pa.int32()), pa.array(levels, pa.binary())],
+                ["_block", "segment", "levels"])
+
+    bits = model.filter.select(F.lit(None).cast("bigint").alias("_block"), "segment", F.col("bits").alias("data"))
+    return bits.unionByName(asked).repartition("segment").sortWithinPartitions("segment", F.asc_nulls_first("_block")) \
+        .mapInArrow(run, "_block bigint, segment int, levels binary")
+
+
+def _index_type(items: np.ndarray) -> type:
+    return np.uint16 if len(items) <= 1 << 16 else np.uint32
+
+
+def _ngrams(words_: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All n-grams of a block of texts: its words, what begins with each, and its pairs.
+
+    Also gives where the token before each token is, and which of the pairs each token ends.
+    """
+    last, pairs = _pairs(words_[at], size)
+    pairs, which = np.unique(pairs, return_inverse=True)
+    return np.concatenate([words_, words_ & _UPPER, pairs]), last, which
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFrame:
@@ -161,46 +213,90 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFr
     words with exact counts and one added to each, ``n_known`` the tokens that occur in the
     learned corpus.  A null text is scored as an empty one.
     """
-    shared = share(docs.sparkSession, model)
-    cells = np.float64(model.total + model.distinct + 1)
-    schema = StructType([f for f in docs.schema if f.name != "text"])
-    names = list(schema.names)
-    for name, kind in (("n_tokens", LongType()), ("_known", LongType()), ("_rare", ArrayType(LongType()))):
+    shared = share(docs.sparkSession, replace(model, filter=None))
+    cells, segments = np.float64(model.total + model.distinct + 1), model.segments
+    kept = StructType([f for f in docs.schema if f.name != "text"])
+    names = list(kept.names)
+    kept.add("n_tokens", LongType())
+    # A block of texts is one row: its distinct words, and for each token which of them it is.
+    block = StructType().add("_docs", ArrayType(kept)).add("_words", BinaryType()).add("_tokens", BinaryType())
+
+    def split(batches):
+        for batch in batches:
+            texts = batch.column(len(names)).to_pylist()
+            for part in blocks(texts):
+                tokens, size = _tokens(texts[part])
+                distinct, at = np.unique(tokens, return_inverse=True)
+                rows = pa.StructArray.from_arrays(
+                    [batch.column(i).slice(part.start, part.stop - part.start) for i in range(len(names))]
+                    + [pa.array(size)], kept.names)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+                     pa.array([distinct.tobytes()]), pa.array([at.astype(_index_type(distinct)).tobytes()])], block.names)
+
+    def read(words_, tokens, size):
+        distinct = np.frombuffer(words_.as_buffer(), np.uint64)
+        return distinct, np.frombuffer(tokens.as_buffer(), _index_type(distinct)), size.to_numpy()
+
+    def ask(batches):
+        for batch in batches:
+            for number, size, words_, tokens in zip(*batch.columns):
+                ngrams = _ngrams(*read(words_, tokens, size.values))[0]
+                segment = _segment(ngrams, segments)
+                keys = _keys(ngrams)[np.argsort(segment, kind="stable")]
+                n = np.bincount(segment, minlength=segments)
+                used, end = np.flatnonzero(n), np.cumsum(n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(used), number.as_py())), pa.array(used.astype(np.int32)),
+                     pa.array([keys[end[i] - n[i]:end[i]].tobytes() for i in used], pa.binary())],
+                    ["_block", "segment", "data"])
+
+    schema = StructType(list(kept))
+    for name, kind in (("_known", LongType()), ("_rare", ArrayType(LongType()))):
         schema.add(name, kind)
     schema.add("_base", "double").add("score", "double")
 
-    def run(batches):
+    def score(batches):
         known = shared()
         for batch in batches:
-            texts = batch.column(len(names)).to_pylist()
-            for part in blocks(texts):
-                tokens, size = _tokens(texts[part])
+            for rows, words_, tokens, levels in zip(*batch.columns):
+                rows = rows.values.flatten()
+                distinct, back, size = read(words_, tokens, rows[-1])
+                ngrams, last, which = _ngrams(distinct, back, size)
+                level = np.zeros(len(ngrams), np.int64)
+                level[np.argsort(_segment(ngrams, segments), kind="stable")] = np.frombuffer(
+                    b"".join(levels.as_py()), np.uint8)
+                middle = 1.4 * LEAST * 2.0 ** (level - 1)  # of the level's range
+                n = np.where(level > 0, np.minimum(middle, max(known.total, 1)), 0.0)
+                alone, begun, together = np.split(n, [len(distinct), 2 * len(distinct)])
                 first = np.cumsum(size) - size
-                at = np.minimum(np.searchsorted(known.frequent, tokens), max(len(known.frequent) - 1, 0))
-                frequent = known.frequent[at] == tokens if len(known.frequent) else np.zeros(len(tokens), bool)
-                exact = np.zeros(len(tokens))
+                at = np.minimum(np.searchsorted(known.frequent, distinct), max(len(known.frequent) - 1, 0))
+                frequent = known.frequent[at] == distinct if len(known.frequent) else np.zeros(len(distinct), bool)
+                exact = np.zeros(len(distinct))
                 exact[frequent] = np.log10((known.frequent_n[at[frequent]] + 1) / cells)
-                last, pairs = _pairs(tokens, size)
-                distinct, back = np.unique(tokens, return_inverse=True)
-                alone = estimated_counts(known, distinct)
+                frequent = frequent[back]
                 # What the stored pairs of the word before leave over goes to all words by frequency.
-                begun = estimated_counts(known, distinct & _UPPER)
                 context = np.maximum(np.maximum(alone, begun), 1)[back][last]
                 begun = begun[back][last]
                 alone = ((np.where(alone > 0, alone, known.rare) + 1) / (cells + known.rare))[back]
-                together = np.minimum(estimated_counts(known, pairs), begun)
+                together = np.minimum(together[which], begun)
                 chance = TRUST * together / context + (1 - TRUST * begun / context) * alone
                 frequent_n = np.add.reduceat(frequent.astype(np.int64), first)
                 rare = pa.ListArray.from_arrays(
                     np.append(0, np.cumsum(size - frequent_n)).astype(np.int32),
-                    pa.array(tokens[~frequent].view(np.int64)))
+                    pa.array(distinct[back[~frequent]].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(i).slice(part.start, part.stop - part.start) for i in range(len(names))]
-                    + [pa.array(size), pa.array(frequent_n), rare, pa.array(np.add.reduceat(exact, first)),
-                       pa.array(np.add.reduceat(np.log10(chance), first))], schema.names)
-
-    scored = materialize(docs.select(*[f"`{n}`" for n in names], "text").mapInArrow(run, schema)
-                         .withColumn("_row", F.monotonically_increasing_id()), "scored")
+                    rows + [pa.array(frequent_n), rare, pa.array(np.add.reduceat(exact[back], first)),
+                            pa.array(np.add.reduceat(np.log10(chance), first))], schema.names)
+
+    texts = materialize(docs.select(*[f"`{n}`" for n in names], "text").mapInArrow(split, block)
+                        .withColumn("_block", F.monotonically_increasing_id()), "tokens")
+    asked = texts.select("_block", "_docs.n_tokens", "_words", "_tokens") \
+        .mapInArrow(ask, "_block bigint, segment int, data binary")
+    found = _look_up(asked, model).groupBy("_block").agg(
+        F.array_sort(F.collect_list(F.struct("segment", "levels"))).alias("_found"))
+    scored = materialize(texts.join(found, "_block").select("_docs", "_words", "_tokens", "_found.levels")
+                         .mapInArrow(score, schema).withColumn("_row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("_row", F.explode("_rare").alias("ngram")) \
         .join(counts.where("not pair").select("ngram", "n"), "ngram", "left") \
         .groupBy("_row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / float(cells))).alias("_more"),
