@@ -125,10 +125,13 @@ def learn_languages(labelled: DataFrame, row_id: str = "doc_id", label: str = "l
         .withColumn("_draw", F.xxhash64(row_id))
     drawn = rows.groupBy(label, F.pmod("_draw", F.lit(SAMPLE_ROWS))).agg(F.min("_draw").alias("_draw")) \
         .select(label, "_draw")
-    # Any stretch of a text will do for learning; the beginning is at hand in every text.
+    # The stretch lies anywhere in the text: texts of one source may all begin with the same
+    # notice in another language.  Runs of ASCII other than letters go first, as in ``letters``.
+    text = F.regexp_replace("text", r"[\x00-@\[-`{-\x7f]+", " ")
+    start = F.pmod(F.xxhash64("_draw"), F.greatest(F.length(text) - SAMPLE_BYTES, F.lit(0)) + 1) + 1
     # The draw has SAMPLE_ROWS rows a language at most, so it can go to every task.
     taken = rows.join(F.broadcast(drawn), [label, "_draw"]).select(
-        label, "_draw", F.substring("text", 1, SAMPLE_BYTES).alias("text")).distinct().toArrow()
+        label, "_draw", F.substring(text, start.cast("int"), F.lit(SAMPLE_BYTES)).alias("text")).distinct().toArrow()
     samples: dict[str, list[bytes]] = {}
     for row in sorted(taken.to_pylist(), key=lambda r: (r[label], r["_draw"], r["text"])):
         samples.setdefault(row[label], []).append(letters(row["text"]))
