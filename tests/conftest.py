@@ -6,22 +6,16 @@ variable; there is no default.
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 from scanyard.session import build_session
-
-
-def data_dir() -> Path:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1", 2)
-    return Path(root)
+from tables import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 from pyspark.sql import Row
 
-from conftest import data_dir
+from tables import data_dir
 from scanyard.sources import corrected
 from scanyard.sources.tables import read_table
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from scanyard.operators import learned_type
 from scanyard.plans import jobs
 from scanyard.schemas import DOC_STORE

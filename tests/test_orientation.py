@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from scanyard.functions import osd
 from scanyard.pages import orientation, pixels
 from scanyard.plans import jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from scanyard.operators import reprocess, text_index
 from scanyard.operators.flags import set_flags
 from scanyard.sources.tables import read_table

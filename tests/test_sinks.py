@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import norm_rows
 from scanyard.operators import review, timings
 from scanyard.operators.assemble import process_inbox

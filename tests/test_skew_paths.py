@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import norm_rows
 from scanyard.operators import assemble, flags
 from scanyard.sources.tables import read_table
