@@ -6,11 +6,15 @@ its rarest triple, so some seed of every copy within the limit is left whole.  W
 hits, and enough of the item's other triples lie around it, a Smith-Waterman alignment of the
 words scores the copy.
 
+Items too short to hold seeds match lines that say exactly the same.  Scripts that put no spaces
+between words are compared by character.
+
 The benchmark is searched for in blocks of bounded size; each block is sent to all tasks.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,15 +26,23 @@ from scanyard.llm.texts import blocks, hashes, map_texts, share
 
 EDITS = 0.2  # share of an item's words that may have been replaced, left out or added
 SEED = 3
-LEAST_WORDS = 5  # shorter items can't be told from everyday phrases
+LEAST_WORDS = 5  # shorter items match whole lines only: within a text they are everyday phrases
 BLOCK_OF_ITEMS = 20_000_000  # characters of benchmark text that are searched for at once
 COPIES = "array<struct<item_id:bigint,score:double>>"
 _PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
+# Thai to Burmese, Khmer, Japanese kana, Chinese characters.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """Lower-case words without punctuation, so that its changes don't hide a copy."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_PLAIN).split()
+    """Lower-case words without punctuation, so that its changes don't hide a copy.
+
+    In scripts written without spaces, every character counts as a word.
+    """
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return text.encode("utf-8", "replace").translate(_PLAIN).split()
 
 
 def triples(words: np.ndarray) -> np.ndarray:
@@ -58,6 +70,7 @@ class Items:
     words: list[np.ndarray]
     grams: np.ndarray  # all triples, sorted
     own: list[np.ndarray]  # places in ``grams`` of each item's triples, in order
+    short: dict[bytes, list[int | None]]  # ids of the items under LEAST_WORDS words, by their words
     seeds: dict[int, list[tuple[int, int]]] = field(default_factory=dict)  # place: items and offsets
 
     def edits(self, item: int) -> int:
@@ -65,10 +78,17 @@ class Items:
 
 
 def prepare_items(rows: list[dict]) -> Items:
-    found = [(r["item_id"], hashes(w)) for r in rows if len(w := plain_words(r["text"])) >= LEAST_WORDS]
+    found, short = [], {}
+    for row in rows:
+        words = plain_words(row["text"])
+        if len(words) >= LEAST_WORDS:
+            found.append((row["item_id"], hashes(words)))
+        elif words:
+            short.setdefault(b" ".join(words), []).append(row["item_id"])
     grams = [triples(w) for _, w in found]
     every = np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.uint64)
-    return Items([i for i, _ in found], [w for _, w in found], every, [np.searchsorted(every, g) for g in grams])
+    return Items([i for i, _ in found], [w for _, w in found], every, [np.searchsorted(every, g) for g in grams],
+                 short)
 
 
 def choose_seeds(items: Items, frequency: np.ndarray) -> None:
@@ -124,6 +144,14 @@ def triple_frequency(docs: DataFrame, items: Items) -> np.ndarray:
     return frequency
 
 
+def _short_items(items: Items, text: str | None) -> list[dict]:
+    """The short items that are a line of the text, or the whole of it."""
+    if not items.short or not text:
+        return []
+    lines = {b" ".join(plain_words(line)) for line in [*text.split("\n"), text]}
+    return [{"item_id": i, "score": 1.0} for line in sorted(lines & items.short.keys()) for i in items.short[line]]
+
+
 def copied_items(items: Items, texts: list[str | None]) -> list[list[dict]]:
     """For each text the items it holds a copy of, with the best score, 1 being word for word."""
     words, ends, at, place = _lookup(items, texts)
@@ -131,26 +159,28 @@ def copied_items(items: Items, texts: list[str | None]) -> list[list[dict]]:
     found: list[dict] = [{} for _ in texts]
     is_seed = np.zeros(len(items.grams) + 1, bool)
     is_seed[list(items.seeds)] = True
-    tried: dict[tuple[int, int], int] = {}
+    tried: set[tuple[int, int, int]] = set()
     for hit in np.flatnonzero(is_seed[place]).tolist():
         text = int(np.searchsorted(ends, at[hit], "right"))
         for item, offset in items.seeds[int(place[hit])]:
             edits, length = items.edits(item), len(items.words[item])
             begin = int(at[hit]) - offset
-            # Seeds of one copy point to about the same beginning: align once.
-            if begin - tried.get((text, item), -length) <= edits or found[text].get(item) == 1:
+            # Seeds that point to the same beginning share one alignment.
+            if (text, item, begin) in tried or found[text].get(item) == 1:
                 continue
+            tried.add((text, item, begin))
+            # Words added or left out before the seed shift the beginning, by as many words at most.
             lo = max(begin - edits, int(starts[text]))
-            hi = min(begin + length + edits, int(ends[text]))
+            hi = min(begin + length + 2 * edits, int(ends[text]))
             near = slice(*np.searchsorted(at, [lo, hi]))
             shared = np.isin(items.own[item], place[near]).sum()
             if shared < len(items.own[item]) - SEED * edits:
                 continue
-            tried[text, item] = begin
             score = alignment_score(items.words[item], words[lo:hi]) / length
             if score >= 1 - 2 * EDITS:
                 found[text][item] = max(score, found[text].get(item, 0))
-    return [[{"item_id": items.ids[i], "score": s} for i, s in sorted(f.items())] for f in found]
+    return [[{"item_id": items.ids[i], "score": s} for i, s in sorted(f.items())] + _short_items(items, text)
+            for f, text in zip(found, texts)]
 
 
 def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, keep: bool = False) -> DataFrame:
@@ -158,8 +188,8 @@ def find_benchmark_copies(docs: DataFrame, benchmark: DataFrame, keep: bool = Fa
 
     The score is the alignment's over the item's length: 1 for a copy word for word, 0.6 for
     one with a fifth of the words replaced, which is the limit.  Case and punctuation don't
-    count.  Null or empty texts, and items of fewer than ``LEAST_WORDS`` words, match
-    nothing; repeated items are each reported.
+    count.  Items of fewer than ``LEAST_WORDS`` words are found where a line says the same and
+    nothing else.  Null or empty texts match nothing; repeated items are each reported.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = size // BLOCK_OF_ITEMS + 1
