@@ -12,11 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanyard.llm import (bpe, decontamination, language, main_text, ngram_model, quality_model, quality_rules,
-                          secrets, simhash, web_archive)
+from scanyard.llm import (bpe, centroids, decontamination, language, main_text, ngram_model, quality_model,
+                          quality_rules, secrets, simhash, toxicity, web_archive, whitening)
 from scanyard.llm.texts import id_remainder, read
 from scanyard.session import materialize, scratch_path
 
+SEED = 2  # of the draw of first cluster centres
+
 
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -107,3 +109,37 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "text")
     found = decontamination.find_benchmark_copies(docs, read(spark, folder, "benchmark"))
     return found.select("doc_id", F.inline("benchmark_copies"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str, clusters: int = 40, rounds: int = 5) -> DataFrame:
+    """The cluster of every embedding, its squared distance to the centre, and how tight the clusters are."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    encoded = centroids.encode_vectors(vectors)
+    centres = centroids.fit_centroids(encoded, centroids.first_centroids(vectors, clusters, f"{SEED}:"), rounds)
+    rows = materialize(centroids.assign_clusters(encoded, centres), "clusters")
+    inertia = {r["cluster"]: r["inertia"] for r in
+               rows.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}  # one row a cluster
+    facts = [(i, inertia.get(i, 0), sum(inertia.values()), ",".join(map(str, c))) for i, c in enumerate(centres.tolist())]
+    clusters_found = spark.createDataFrame(facts, "cluster int, cluster_inertia bigint, inertia bigint, centre string")
+    return rows.join(F.broadcast(clusters_found), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centre", 256).alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest decorrelated components of every embedding, one row per vector and component."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]) if model else F.array(F.lit(0.0))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count if model else 0).cast("bigint").alias("n"),
+                       "deviation", "whitened", F.get(explained, "place").alias("explained"),
+                       F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from three quarters of the labelled ones."""
+    docs, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels")
+    fold = id_remainder(F.col("doc_id"), 4) == 2
+    model = toxicity.learn_toxicity(docs, labels.where(~fold))
+    scored = toxicity.score_toxicity(docs.withColumn("held_out", fold), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -45,6 +45,15 @@ def made_up_documents() -> list[tuple]:
                                                      (3, texts[3][0], "bb", "host3", 0, None, None)]
 
 
+def made_up_vectors() -> list[tuple]:
+    """Vectors around three centres, repeated ones, ties, and some that can't be used."""
+    rng = random.Random(4)
+    rows = [[rng.gauss((i % 3) / 4, 0.1) for _ in range(64)] for i in range(150)]
+    rows += [rows[0], rows[0], [0.0] * 64, [0.0] * 64]
+    odd = [None, [], [1.0] * 63, [None] + [0.0] * 63, [float("nan")] + [0.0] * 63, [float("-inf")] + [0.0] * 63]
+    return [(i, v, "own column", None) for i, v in enumerate(rows + odd)] + [(None, rows[1], None, 1), (5, rows[2], None, 1)]
+
+
 @pytest.fixture(scope="session")
 def folder(spark, tmp_path_factory) -> str:
     root = tmp_path_factory.mktemp("text-tables")
@@ -59,6 +68,8 @@ def folder(spark, tmp_path_factory) -> str:
     pages += [(100, pages[2][1], pages[2][2]), (101, None, pages[2][2]), (102, "http://[bad", None), (103, "", ""),
               (None, "x", "only this row lacks an id"), (104, "https://a.example/\r\nX: y", "a\r\n\r\nb")]
     spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(f"{root}/pages.parquet")
+    spark.createDataFrame(made_up_vectors(), "vec_id bigint, embedding array<float>, distance string, _id int") \
+        .repartition(3).write.parquet(f"{root}/embeddings.parquet")
     return str(root)
 
 

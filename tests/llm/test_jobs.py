@@ -20,7 +20,8 @@ from scanyard.llm import jobs, simhash
 
 ALL = [jobs.bpe_round_trip, jobs.near_duplicate_documents, jobs.document_languages, jobs.language_model_scores,
        jobs.page_main_text, jobs.quality_rule_verdicts, jobs.archived_pages, jobs.document_secrets,
-       jobs.document_quality, jobs.benchmark_copies, corpus_pipeline.run]
+       jobs.document_quality, jobs.benchmark_copies, jobs.clustered_vectors, jobs.whitened_vectors,
+       jobs.document_toxicity, corpus_pipeline.run]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
