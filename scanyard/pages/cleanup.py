@@ -361,6 +361,11 @@ def _run_profile(img: np.ndarray, quarter: int, profile: Profile, keep_snapshots
     return img, timings, shots
 
 
+def clean_page(page: np.ndarray, rotation: int, profile: Profile) -> np.ndarray:
+    """One page turned clockwise by ``rotation`` degrees and cleaned by ``profile``."""
+    return _run_profile(page, rotation % 360 // 90, profile, keep_snapshots=False)[0]
+
+
 def preprocess_pages(pages: DataFrame, page_text: DataFrame | None = None,
                      profile: Profile = FALLBACK, snapshots: bool = False,
                      final_snapshot: bool = False) -> DataFrame:

@@ -11,6 +11,7 @@ particular library.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -50,13 +51,43 @@ def _separable(img: np.ndarray, kernel: np.ndarray, mode: str) -> np.ndarray:
     return sum(kernel[i] * rows[i:i + img.shape[0], :] for i in range(len(kernel)))
 
 
+# Widest threshold window whose rows of bilevel pixels are looked up in a table of sums.
+WIDEST_LOOKUP = 21
+
+
+def _bilevel_threshold(grey: np.ndarray, kernel: np.ndarray, c: float) -> np.ndarray:
+    """``adaptive_threshold`` of a 0/255 page for a positive ``c``, looking at its ink only.
+
+    White stays white.  A row of the window is one number, made of its pixels' bits, whose weighted sum
+    comes from a table.
+    """
+    block = len(kernel)
+    r = block // 2
+    w = grey.shape[1]
+    bits = np.uint16 if block <= 16 else np.uint32
+    white = np.pad(grey > 0, r, mode="edge").astype(bits)
+    window = np.zeros((len(white), w), bits)
+    for i in range(block):
+        window |= white[:, i:i + w] << bits(i)
+    codes = np.arange(1 << block)
+    table = sum(kernel[i] * np.where(codes >> i & 1, float(WHITE), 0.0) for i in range(block))
+    y, x = np.nonzero(grey == 0)
+    mean = sum(kernel[i] * table[window[y + i, x]] for i in range(block))
+    out = np.full_like(grey, WHITE)
+    out[y, x] = np.where(np.rint(mean) < c, WHITE, 0)
+    return out
+
+
 def adaptive_threshold(grey: np.ndarray, block: int = 15, c: float = 11) -> np.ndarray:
     """255 where a pixel exceeds its Gaussian-weighted local mean minus ``c``, else 0.
 
     sigma = 0.3 * ((block - 1) / 2 - 1) + 0.8; edges replicate.
     """
     sigma = 0.3 * ((block - 1) / 2.0 - 1) + 0.8
-    mean = np.rint(_separable(grey, _gauss_kernel(block, sigma), "edge"))
+    kernel = _gauss_kernel(block, sigma)
+    if c > 0 and block <= WIDEST_LOOKUP and is_bilevel(grey):
+        return _bilevel_threshold(grey, kernel, c)
+    mean = np.rint(_separable(grey, kernel, "edge"))
     return np.where(grey.astype(np.float64) > mean - c, WHITE, 0).astype(np.uint8)
 
 
@@ -64,6 +95,11 @@ def median_blur(grey: np.ndarray, size: int = 3) -> np.ndarray:
     if size <= 1:
         return grey
     r = size // 2
+    if size % 2 and size < 16 and is_bilevel(grey):  # the median is what most pixels are
+        white = np.pad(grey > 0, r, mode="edge").astype(np.uint8)
+        rows = sum(white[:, i:i + grey.shape[1]] for i in range(size))
+        most = sum(rows[i:i + grey.shape[0]] for i in range(size)) > size * size // 2
+        return most.astype(np.uint8) * np.uint8(WHITE)
     win = sliding_window_view(np.pad(grey, r, mode="edge"), (size, size))
     return np.median(win, axis=(2, 3)).astype(np.uint8)
 
@@ -89,7 +125,7 @@ def contrast(grey: np.ndarray, factor: float) -> np.ndarray:
 
 
 def is_bilevel(grey: np.ndarray) -> bool:
-    return bool(np.isin(grey, (0, WHITE)).all())
+    return bool(((grey == 0) | (grey == WHITE)).all())
 
 
 def basic_cleanup(img: np.ndarray, block: int = 15, c: float = 11, median: int = 3,
@@ -233,8 +269,8 @@ def _morph(grey: np.ndarray, mask: np.ndarray, erode: bool) -> np.ndarray:
     top, left = h // 2, w // 2
     fill = WHITE if erode else 0
     pad = np.pad(grey, ((top, h - 1 - top), (left, w - 1 - left)), constant_values=fill)
-    win = sliding_window_view(pad, (h, w))[:, :, mask]
-    return (win.min(axis=2) if erode else win.max(axis=2)).astype(np.uint8)
+    shifted = [pad[i:i + grey.shape[0], j:j + grey.shape[1]] for i, j in np.argwhere(mask)]
+    return functools.reduce(np.minimum if erode else np.maximum, shifted).copy()
 
 
 def morphology(grey: np.ndarray, operation: str, mask: np.ndarray, iterations: int = 1) -> np.ndarray:

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanyard.config import DEFAULT_PAGE_SIZE, INBOX_ROOT, SCANS_ROOT
+from scanyard.config import DEFAULT_PAGE_SIZE, HEADER_ROWS, INBOX_ROOT, SCANS_ROOT
 from scanyard.functions import paths
 from scanyard.operators import (assemble, flags, learned_type, operations, polls, process, reprocess,
-                                rendition, review, segments, store_reports, text_index, timings)
-from scanyard.pages import cleanup, orientation, profiles, recognise
+                                rendition, review, scans, segments, store_reports, text_index, timings)
+from scanyard.pages import cleanup, orientation, print_reader, profiles, recognise
 from scanyard.sources import corrected, decode, inbox
 from scanyard.sources.scan_decoder import make_scan_decoder
 from scanyard.sources.store import appended_store, max_store_id, normalize_store, read_store
@@ -482,6 +482,32 @@ def choose_rendition(spark: SparkSession, folder: str) -> DataFrame:
                                       read_table(spark, folder, "page_text"))
 
 
+def recognize_pages(spark: SparkSession, folder: str, profile: str = "clean") -> DataFrame:
+    """The text that the built-in reader finds on every cleaned page render, below its header strip."""
+    chosen = profiles.PROFILES[profile].for_resolution(profiles.RENDER_SCALE)
+    cleaned = cleanup.preprocess_pages(_pages(spark, folder), read_table(spark, folder, "page_text"), chosen)
+    cropped = cleanup.crop_header(cleaned, max(1, round(HEADER_ROWS * profiles.RENDER_SCALE)))
+    return recognise.recognize_pages(cropped, print_reader.make_print_reader)
+
+
+def orient_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each scanned page must be turned clockwise for its print to read upright."""
+    return scans.orient_scans(read_table(spark, folder, "scan_files"))
+
+
+def process_documents(spark: SparkSession, folder: str, profile: str = "clean") -> DataFrame:
+    """The whole intake of the scans: decoded, turned, cleaned, read, classified, stored and archived."""
+    where = scratch_path(spark, "process-documents")
+    return scans.process_scans(read_table(spark, folder, "scan_files"), f"{where}/store", f"{where}/archive",
+                               profiles.PROFILES[profile])
+
+
+def publish_corrected(spark: SparkSession, folder: str, profile: str = "clean") -> DataFrame:
+    """The archive's files: corrected ones for scans with a turned page, untouched originals for the others."""
+    return scans.publish_corrected(read_table(spark, folder, "scan_files"), scratch_path(spark, "published"),
+                                   profiles.PROFILES[profile])
+
+
 def measure_stage_timings(spark: SparkSession, folder: str, profile: str = "shipped") -> DataFrame:
     """Seconds per page and cleanup step from one fused run, in the timing log's shape.
 

@@ -3,6 +3,8 @@
 It reads PDFs whose pages each hold a single deflated picture, and TIFFs in plain or deflated
 strips, with grey, bilevel or RGB pixels.  Anything else raises, so the file becomes an error
 row rather than a wrong page; a deployment with other files supplies its own decoder.
+
+Pictures are found first and unpacked later, so a page can travel between tasks at the size it has in the file.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -33,8 +36,37 @@ def _resized(page: np.ndarray, height: int, width: int) -> np.ndarray:
     return page[rows][:, columns]
 
 
+class Picture(NamedTuple):
+    """A page as its file holds it, and the size at which it shows."""
+    width: int
+    height: int
+    channels: int
+    bits: int
+    black_is_one: bool
+    deflated: bool
+    page_width: int
+    page_height: int
+    data: bytes
+
+
+def unpack(picture: Picture) -> np.ndarray:
+    """The page's pixels, of shape (height, width, channels)."""
+    data = zlib.decompressobj().decompress(picture.data) if picture.deflated else picture.data
+    page = _pixels(data, picture.width, picture.height, picture.channels, picture.bits)
+    return _resized(255 - page if picture.black_is_one else page, picture.page_height, picture.page_width)
+
+
 def pdf_pages(content: bytes, dpi: int) -> Iterator[np.ndarray]:
     """The pages of a PDF in order, at ``dpi``."""
+    return map(unpack, pdf_pictures(content, dpi))
+
+
+def tiff_pages(content: bytes) -> Iterator[np.ndarray]:
+    """The frames of a TIFF in order, at their own size."""
+    return map(unpack, tiff_pictures(content))
+
+
+def pdf_pictures(content: bytes, dpi: int) -> Iterator[Picture]:
     tail = re.search(rb"startxref\s+(\d+)\s+%%EOF\s*$", content)
     table = tail and re.compile(rb"xref\s+0 (\d+)\s+").match(content, int(tail[1]))
     if not table:
@@ -69,13 +101,14 @@ def pdf_pages(content: bytes, dpi: int) -> Iterator[np.ndarray]:
         width, height, bits = (int(found(rb"/" + key + rb" (\d+)", picture)[0])
                                for key in (b"Width", b"Height", b"BitsPerComponent"))
         channels = {b"DeviceGray": 1, b"DeviceRGB": 3}[found(rb"/ColorSpace /(\w+)", picture)[0]]
-        page = _pixels(zlib.decompressobj().decompress(content[begin:]), width, height, channels, bits)
+        length = re.search(rb"/Length (\d+)(?! \d+ R)\b", picture)
+        end = begin + int(length[1]) if length else len(content)
         across, down = map(float, found(rb"/MediaBox\s*\[\s*0 0 ([\d.]+) ([\d.]+)\s*\]", node))
-        yield _resized(page, round(down * dpi / 72), round(across * dpi / 72))
+        yield Picture(width, height, channels, bits, False, True, round(across * dpi / 72), round(down * dpi / 72),
+                      content[begin:end])
 
 
-def tiff_pages(content: bytes) -> Iterator[np.ndarray]:
-    """The frames of a TIFF in order, at their own size."""
+def tiff_pictures(content: bytes) -> Iterator[Picture]:
     order = {b"II*\x00": "<", b"MM\x00*": ">"}.get(content[:4])
     if not order:
         raise ValueError("not a TIFF")
@@ -95,9 +128,10 @@ def tiff_pages(content: bytes) -> Iterator[np.ndarray]:
         if packing not in (1, 8, 32946) or meaning > 2 or tags.get(317, (1,))[0] != 1:
             raise ValueError("unsupported TIFF encoding")
         strips = [content[begin:begin + size] for begin, size in zip(tags[273], tags[279])]
-        data = b"".join(strips if packing == 1 else map(zlib.decompress, strips))
-        page = _pixels(data, tags[256][0], tags[257][0], tags.get(277, (1,))[0], tags.get(258, (1,))[0])
-        yield 255 - page if meaning == 0 else page
+        deflated = packing != 1 and len(strips) == 1
+        data = b"".join(strips if packing == 1 or deflated else map(zlib.decompress, strips))
+        width, height = tags[256][0], tags[257][0]
+        yield Picture(width, height, tags.get(277, (1,))[0], tags.get(258, (1,))[0], meaning == 0, deflated, width, height, data)
         at, = struct.unpack_from(order + "I", content, at + 2 + 12 * count)
 
 
