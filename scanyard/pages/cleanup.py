@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanyard.functions import osd
+from scanyard.functions.segments import is_horizontal, is_vertical, segment_angle, segment_kind
 from scanyard.pages import pixels
 from scanyard.pages.profiles import FALLBACK, Basic, Denoise, Lines, MorphStep, Profile
 
@@ -271,7 +272,6 @@ def detect_segments(pages: DataFrame, lines: Lines = Lines(), basic: Basic | Non
 
 def rule_segments(segments: DataFrame, lines: Lines, scale: float = 1.0) -> DataFrame:
     """Per page, the segments to erase (horizontal and/or vertical within tolerance), scaled."""
-    from scanyard.functions.segments import segment_angle, segment_kind
     kind = segment_kind(segment_angle(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")),
                         lines.tolerance)
     wanted = [k for k, on in (("horizontal", lines.horizontal), ("vertical", lines.vertical)) if on]
@@ -293,8 +293,8 @@ def erase_lines(pages: DataFrame, segments: DataFrame, lines: Lines = Lines(),
 
     def paint(row):
         grey = pixels.to_grey(page_array(row))
-        for s in row["segments"] or []:
-            grey = pixels.draw_line(grey, s["x1"], s["y1"], s["x2"], s["y2"], lines.thickness)
+        grey = pixels.draw_lines(grey, [(s["x1"], s["y1"], s["x2"], s["y2"]) for s in row["segments"] or []],
+                                 lines.thickness)
         return {"image": _as_struct(grey[:, :, None]), "erased": len(row["segments"] or [])}
 
     return map_pages(joined, paint, {"image": IMAGE_DDL, "erased": "int"})
@@ -302,6 +302,12 @@ def erase_lines(pages: DataFrame, segments: DataFrame, lines: Lines = Lines(),
 
 # --- the fused cleanup -----------------------------------------------------------------------
 
+def _is_rule(angle: np.ndarray, lines: Lines, slack: float = 0) -> np.ndarray:
+    """Which absolute angles are those of rules that ``lines`` erases."""
+    horizontal = is_horizontal(angle, lines.tolerance + slack)
+    return horizontal & lines.horizontal | ~horizontal & is_vertical(angle, lines.tolerance + slack) & lines.vertical
+
+
 def _run_profile(img: np.ndarray, quarter: int, profile: Profile, keep_snapshots: bool,
                  final_snapshot: bool = False):
     timings, shots = [], []
@@ -345,13 +351,13 @@ def _run_profile(img: np.ndarray, quarter: int, profile: Profile, keep_snapshots
 
         def erase(a):
             grey = pixels.to_grey(a)
-            for s in pixels.hough_segments(grey, lines.votes, lines.min_length, lines.max_gap):
-                ang = abs(np.degrees(np.arctan2(s[3] - s[1], s[2] - s[0])))
-                horiz = ang <= lines.tolerance or ang >= 180 - lines.tolerance
-                vert = abs(ang - 90) <= lines.tolerance
-                if (horiz and lines.horizontal) or (vert and not horiz and lines.vertical):
-                    grey = pixels.draw_line(grey, *s, thickness=lines.thickness)
-            return grey[:, :, None]
+            # A segment's ends may lie a pixel off its line, which turns short ones by a degree or two.
+            around = np.arange(180)
+            found = np.array(pixels.hough_segments(
+                grey, lines.votes, lines.min_length, lines.max_gap,
+                directions=around[_is_rule(np.abs(around - 90.0), lines, slack=2)])).reshape(-1, 4)
+            angle = np.abs(np.degrees(np.arctan2(found[:, 3] - found[:, 1], found[:, 2] - found[:, 0])))
+            return pixels.draw_lines(grey, found[_is_rule(angle, lines)].tolist(), lines.thickness)[:, :, None]
         img = timed(STEP_NAMES[4], erase, img)
         shot("lines", img)
     else:

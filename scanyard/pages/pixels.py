@@ -306,7 +306,8 @@ def _strongest_lines(x: np.ndarray, y: np.ndarray, cos: np.ndarray, sin: np.ndar
 
 
 def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
-                   max_gap: int = 10, ink_below: int = 128) -> list[tuple[int, int, int, int]]:
+                   max_gap: int = 10, ink_below: int = 128,
+                  directions: np.ndarray = np.arange(180)) -> list[tuple[int, int, int, int]]:
     """Straight segments of ink, found by Hough voting (distance 1 px, direction 1 degree).
 
     An ink pixel votes for one line of each direction.  On each line with enough votes, pixels are
@@ -314,16 +315,18 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
     segments and their pixels stop voting.  Strong lines come first: the least number of
     votes starts at the strongest line's and halves until it reaches ``votes``.  All lines of a direction are
     searched together, since they share no pixel.  In the end no line is left that meets the limits.
+    ``directions`` are those, in degrees, in which the lines' distance from the origin is measured:
+    about 90 for horizontal lines, about 0 or 180 for vertical ones.
     """
     y, x = (v.astype(np.float32) for v in np.nonzero(grey < ink_below))
     if len(x) == 0:
         return []
-    angles = np.deg2rad(np.arange(180))
+    angles = np.deg2rad(directions)
     cos, sin = np.cos(angles).astype(np.float32), np.sin(angles).astype(np.float32)
     diag = int(math.ceil(math.hypot(*grey.shape)))
     strongest = _strongest_lines(x, y, cos, sin, diag)
     # Pixels only ever go, so a line that was searched once has nothing more to give.
-    searched = np.zeros((180, 2 * diag + 1), dtype=bool)
+    searched = np.zeros((len(angles), 2 * diag + 1), dtype=bool)
     found = []
     level = max(int(strongest.max()), votes)
     while len(x):
@@ -370,10 +373,18 @@ def hough_segments(grey: np.ndarray, votes: int = 100, min_length: int = 50,
 def draw_line(grey: np.ndarray, x1: int, y1: int, x2: int, y2: int, thickness: int = 3,
               value: int = WHITE) -> np.ndarray:
     """Paint a segment of the given thickness (square brush) onto a copy of ``grey``."""
+    return draw_lines(grey, [(x1, y1, x2, y2)], thickness, value)
+
+
+def draw_lines(grey: np.ndarray, segments: list[tuple[int, int, int, int]], thickness: int = 3,
+               value: int = WHITE) -> np.ndarray:
+    """Paint all segments at once onto a copy of ``grey``."""
     out = grey.copy()
-    n = max(abs(x2 - x1), abs(y2 - y1)) + 1
-    xs = np.rint(np.linspace(x1, x2, n)).astype(int)
-    ys = np.rint(np.linspace(y1, y2, n)).astype(int)
+    if not len(segments):
+        return out
+    points = [(np.linspace(x1, x2, n), np.linspace(y1, y2, n)) for x1, y1, x2, y2 in segments
+              for n in [max(abs(x2 - x1), abs(y2 - y1)) + 1]]
+    xs, ys = (np.rint(np.concatenate(p)).astype(int) for p in zip(*points))
     r = thickness // 2
     h, w = out.shape
     for dy in range(-r, thickness - r):
