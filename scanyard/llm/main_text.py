@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from scanyard.llm.texts import map_texts
 
 SAMPLE_PAGES = 2000
-SAMPLE_LENGTH = 100_000  # longer pages aren't learned from
 LEAST_COST, MOST_COST, NEW_TAG_COST = 0.05, 8.0, 1.0
 
 # Elements whose text is never read.
@@ -73,26 +72,32 @@ def page_parts(page: str):
     article text.
     """
     open_tags: list[tuple[str, bool, bool]] = []  # name, in article, apart
-    at = 0
-    while match := _PARTS.search(page, at):
+    opened: Counter = Counter()  # how many of them have each name
+
+    def close(first: int) -> None:
+        opened.subtract(name for name, _, _ in open_tags[first:])
+        del open_tags[first:]
+
+    at, last = 0, page.rfind(">") + 1  # no tag ends after the last ">", so none is looked for there
+    while match := _PARTS.search(page, at, last):
         _, article, apart = open_tags[-1] if open_tags else ("", False, False)
         if match.start() > at:
             yield page[at:match.start()], None, article, apart
         at = match.end()
+        if page.startswith("<!--", match.start()) and not match[0].endswith("-->"):
+            at = len(page)  # a comment that never ends
         tag = (match["tag"] or match["tag2"] or "").lower()
         if not tag:
             continue
         if match["close"] or match["close2"]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    del open_tags[i:]
-                    break
+            if opened[tag]:
+                close(next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag))
             yield None, "/" + tag, article, apart
             continue
         ends = REOPENED.get(tag, set()) | (set() if tag in INLINE else {"p"})
-        for i in range(len(open_tags) - 1, -1, -1):
+        for i in range(len(open_tags) - 1, -1, -1) if any(opened[name] for name in ends) else ():
             if open_tags[i][0] in ends:
-                del open_tags[i:]
+                close(i)
                 break
             if open_tags[i][0] not in INLINE and open_tags[i][0] != "p":
                 break
@@ -106,19 +111,23 @@ def page_parts(page: str):
             at = closing.end() if closing else len(page)
         elif tag not in EMPTY and not rest.endswith("/"):
             open_tags.append((tag, article, apart))
-    if at < len(page):
+            opened[tag] += 1
+    comment = page.find("<!--", at)
+    if at < (end := len(page) if comment < 0 else comment):
         _, article, apart = open_tags[-1] if open_tags else ("", False, False)
-        yield page[at:], None, article, apart
+        yield page[at:end], None, article, apart
 
 
-def learn_tag_costs(pages: DataFrame) -> dict[str, float]:
+def learn_tag_costs(pages: DataFrame, row_id: str = "page_id") -> dict[str, float]:
     """What each tag costs, from a hash-drawn sample of at most ``SAMPLE_PAGES`` labelled pages.
 
     Labelled pages mark their article with an ``article`` or ``main`` element.
     """
-    labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")
-                           & (F.length("html") <= SAMPLE_LENGTH)).select("html")
-    drawn = labelled.orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES)
+    labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select(
+        F.col(row_id).alias("_id"), F.xxhash64("html").alias("_draw"), "html")
+    # Ids and hashes alone are sorted; the drawn pages stay where they are read.
+    chosen = labelled.groupBy("_draw").agg(F.min("_id").alias("_id")).orderBy("_draw").limit(SAMPLE_PAGES)
+    drawn = labelled.join(F.broadcast(chosen), ["_draw", "_id"]).select("html")
 
     def count(batches):
         for batch in batches:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from scanyard.llm.texts import blocks, hashes, share, words
 from scanyard.session import materialize
@@ -211,12 +211,15 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFr
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of independent
     words with exact counts and one added to each, ``n_known`` the tokens that occur in the
-    learned corpus.  A null text is scored as an empty one.
+    learned corpus.  A null text is scored as an empty one.  Columns that already have one of these names
+    are replaced.
     """
     shared = share(docs.sparkSession, replace(model, filter=None))
     cells, segments = np.float64(model.total + model.distinct + 1), model.segments
-    kept = StructType([f for f in docs.schema if f.name != "text"])
-    names = list(kept.names)
+    new = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
+    own = [f for f in docs.schema if f.name != "text" and f.name.lower() not in new]
+    names = [f"_own{i}" for i in range(len(own))]  # so that no column of the table meets one of this function's
+    kept = StructType([StructField(name, f.dataType) for name, f in zip(names, own)])
     kept.add("n_tokens", LongType())
     # A block of texts is one row: its distinct words, and for each token which of them it is.
     block = StructType().add("_docs", ArrayType(kept)).add("_words", BinaryType()).add("_tokens", BinaryType())
@@ -289,7 +292,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFr
                     rows + [pa.array(frequent_n), rare, pa.array(np.add.reduceat(exact[back], first)),
                             pa.array(np.add.reduceat(np.log10(chance), first))], schema.names)
 
-    texts = materialize(docs.select(*[f"`{n}`" for n in names], "text").mapInArrow(split, block)
+    texts = materialize(docs.select(*[F.col(f"`{f.name}`").alias(n) for n, f in zip(names, own)], "text").mapInArrow(split, block)
                         .withColumn("_block", F.monotonically_increasing_id()), "tokens")
     asked = texts.select("_block", "_docs.n_tokens", "_words", "_tokens") \
         .mapInArrow(ask, "_block bigint, segment int, data binary")
@@ -302,7 +305,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFr
         .groupBy("_row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / float(cells))).alias("_more"),
                              F.count("n").alias("_found"))
     return scored.drop("_rare").join(rare, "_row", "left").select(
-        *[f"`{n}`" for n in names], "n_tokens",
+        *[F.col(n).alias(f.name) for n, f in zip(names, own)], "n_tokens",
         (F.col("_known") + F.coalesce("_found", F.lit(0))).alias("n_known"),
         F.lit(model.total).cast("bigint").alias("train_tokens"),
         (F.col("_base") + F.coalesce("_more", F.lit(0.0))).alias("base_score"), "score")

@@ -16,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from scanyard.llm import jobs, simhash
+from scanyard.llm import jobs, ngram_model, quality_model, simhash
 
 ALL = [jobs.bpe_round_trip, jobs.near_duplicate_documents, jobs.document_languages, jobs.language_model_scores,
        jobs.page_main_text, jobs.quality_rule_verdicts, jobs.archived_pages, jobs.document_secrets,
@@ -152,3 +152,23 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, folder):
     tokens = corpus_pipeline.encode(spark, docs, folder).collect()
     assert all(r.exact for r in tokens) and len(tokens) == docs.count()
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_quality_is_told_on_rows_not_learned_from(spark):
+    """Made-up prose is good, made-up runs of symbols and repeated words are bad."""
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("aeiourstlnm"), rng.integers(2, 9))) for _ in range(300)]
+    rows = [(i, " ".join(rng.choice(words, 60)).capitalize() + "." if i % 3 else "#$ " * 30 + "BUY NOW " * 10, int(i % 3 > 0))
+            for i in range(600)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, good) for i, _, good in rows[:400]], "doc_id bigint, quality int")
+    scores = {r.doc_id: r.score for r in quality_model.score_quality(docs, quality_model.learn_quality(docs, labels)).collect()}
+    assert np.mean([(scores[i] >= 0.5) == good for i, _, good in rows[400:]]) > 0.95
+
+
+def test_scores_replace_columns_of_the_same_names(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 20")
+    counts = corpus_pipeline.materialize(ngram_model.count_ngrams(docs), "few-ngrams")
+    rows = ngram_model.score_texts(docs, counts, ngram_model.fit_model(counts))
+    assert rows.columns == ["doc_id", "lang", "source", "n_chars", "_row", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    assert all(r.score < 0 and r._row == 1 for r in rows.where("doc_id <> 3").collect())
