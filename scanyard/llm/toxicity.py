@@ -22,6 +22,7 @@ LENGTHS = range(3, 7)  # of the n-grams, in bytes
 BITS = 20  # n-grams are counted by this many bits of their hash
 PRIOR = 30
 LEAST_RATIO = 0.7
+SENT_LABELS = 1_000_000  # up to so many labels (about 30 MB) go to the texts; beyond, both are shuffled by id
 SAMPLE_ROWS = 8_000  # labelled rows that the regression is fitted on, at most
 UNIT = 1000  # rates are added up as whole thousandths
 
@@ -100,10 +101,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, row_id: str = "doc_id", l
     known = labels.where(F.col(label).isNotNull() & F.col(row_id).isNotNull()).groupBy(row_id) \
         .agg((F.max(label) > 0).cast("int").alias("_label"))
     texts = docs.select(row_id, F.coalesce("text", F.lit("")).alias("text"))
-    share_toxic = known.agg(F.avg("_label")).first()[0]
+    share_toxic, count = known.agg(F.avg("_label"), F.count("*")).first()
     if share_toxic in (None, 0, 1):
         return None
-    ratios = log_ratios(texts.join(known, row_id), share_toxic)
+    ratios = log_ratios(texts.join(F.broadcast(known) if count <= SENT_LABELS else known, row_id), share_toxic)
     ratios[np.abs(ratios) < LEAST_RATIO] = 0
     shared = share(docs.sparkSession, ratios != 0)
 
