@@ -25,7 +25,7 @@ def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Files directly in ``folder`` with an intake suffix, as a listing.
 
     Subfolders are not searched.  Spark's file source skips names that start with '_' or
-    '.', so producers should not use such names for files they want processed.
+    '.'; ``folder_watch`` takes in a live folder's files whatever their names.
     """
     return (spark.read.format("binaryFile").option("pathGlobFilter", INTAKE_GLOB)
             .option("recursiveFileLookup", "false").load(folder)
