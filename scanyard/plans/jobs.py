@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from scanyard.config import DEFAULT_PAGE_SIZE, HEADER_ROWS, INBOX_ROOT, SCANS_ROOT
 from scanyard.functions import paths
-from scanyard.operators import (assemble, flags, learned_type, operations, polls, process, reprocess,
-                                rendition, review, scans, segments, store_reports, text_index, timings)
+from scanyard.operators import (assemble, flags, history, learned_type, name_search, operations, polls, process,
+                                reprocess, rendition, review, scans, segments, status_order, store_reports,
+                                text_index, timings)
 from scanyard.pages import cleanup, orientation, print_reader, profiles, recognise
 from scanyard.sources import corrected, decode, inbox
 from scanyard.sources.scan_decoder import make_scan_decoder
@@ -313,6 +314,21 @@ def build_text_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(index.schema).parquet(path)
 
 
+def answer_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that the dashboard's search finds for each name in the reviewers' requests."""
+    where = scratch_path(spark, "name-index")
+    name_search.add_to_name_index(review.status_view(_store(spark, folder)), where)
+    terms = read_table(spark, folder, "flag_events").select(F.col("basename").alias("term"))
+    return name_search.find_names(name_search.read_name_index(spark, where), terms)
+
+
+def build_status_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The position of every document in the status list, for each column and direction it can be sorted by."""
+    where = scratch_path(spark, "status-order")
+    status_order.add_to_status_order(review.status_view(_store(spark, folder)), where)
+    return status_order.read_status_order(spark, where)
+
+
 def toggle_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Flags after applying each request as one click of the flag button."""
     return flags.toggle_flags(_store(spark, folder), read_table(spark, folder, "flag_events"))
@@ -331,6 +347,12 @@ def resolve_files(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- archive and store reports ----------------------------------------------------------
 
+def document_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event of every document name: arrival, readiness, archiving, storing and review."""
+    return history.document_history(*[read_table(spark, folder, name) for name in (
+        "inbox_files", "size_polls", "doc_store", "archive_moves", "flag_events")])
+
+
 def latest_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The file currently archived for each name."""
     return store_reports.latest_moves(read_table(spark, folder, "archive_moves"))
