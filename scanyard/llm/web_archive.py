@@ -20,14 +20,19 @@ from hashlib import sha1
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanyard.functions.lookup import wanted_rows
 from scanyard.llm.texts import share
+from scanyard.session import materialize
 
 BLOCK_LINES = 3000
 DIRECTORY_SIZE = 100_000  # blocks grow beyond BLOCK_LINES so that there are no more than this
 RECORDS_PER_FILE = 10_000
+STRETCH_BYTES = 16 << 20  # of an archive, read by one task
+_READ_BYTES = 1 << 16
 _RECORD_ID = "<urn:page:{}>"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Spark's text writer puts a separator after each record; an empty compressed member is valid
@@ -89,39 +94,56 @@ def write_archives(pages: DataFrame, folder: str) -> None:
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
-def _members(data: bytes):
-    """Offset, length and content of each compressed member that isn't empty."""
-    view, at = memoryview(data), 0
-    while at < len(data):
-        begin, inflate, content = at, zlib.decompressobj(31), []
+def _members(source):
+    """Offset, length and head of each compressed member of an open archive that isn't empty.
+
+    The archive streams past in pieces, and of a record only its head is kept.
+    """
+    at, data = 0, source.read(_READ_BYTES)
+    while data:
+        begin, inflate, head = at, zlib.decompressobj(31), b""
         while not inflate.eof:
-            content.append(inflate.decompress(view[at:at + 65536]))
-            at += min(65536, len(data) - at)
-            if at == len(data) and not inflate.eof:
+            data = data or source.read(_READ_BYTES)
+            if not data:
                 raise ValueError("archive ends within a record")
-        at -= len(inflate.unused_data)
-        if record := b"".join(content):
-            yield begin, at - begin, record
+            content = inflate.decompress(data)
+            if b"\r\n\r\n" not in head:
+                head += content
+            at, data = at + len(data) - len(inflate.unused_data), inflate.unused_data
+        if head:
+            yield begin, at - begin, head.split(b"\r\n\r\n", 1)[0]
+        data = data or source.read(_READ_BYTES)
 
 
 def _fields(head: bytes) -> dict[str, str]:
     return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
 
 
-def _archives(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder) \
-        .select(F.substring_index("path", "/", -1).alias("file"), "content")
+def _opener(spark: SparkSession, folder: str):
+    """A function for tasks that opens an archive in ``folder`` by its name, for reading at any place."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    address = system.makeQualified(path).toUri().toString().replace("file:/", "file:///", 1)
+
+    def open_archive(name: str):
+        files, base = fs.FileSystem.from_uri(address)
+        return files.open_input_file(f"{base}/{name}")
+
+    return open_archive
 
 
 def index_archives(spark: SparkSession, folder: str, index: str, captures: int) -> None:
     """Read the archives and write their capture index of about ``captures`` lines to ``index``."""
-    lines_per_block = max(BLOCK_LINES, captures // DIRECTORY_SIZE)
+    lines_per_block, open_archive = max(BLOCK_LINES, captures // DIRECTORY_SIZE), _opener(spark, folder)
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder) \
+        .select(F.substring_index("path", "/", -1).alias("file"))  # the listing alone, not the contents
 
     def lines(batches):
         for batch in batches:
-            for file, data in zip(batch["file"].to_pylist(), batch["content"]):
-                found = [(url_key(_fields(r.split(b"\r\n\r\n", 1)[0])["WARC-Target-URI"]), file, at, size)
-                         for at, size, r in _members(data.as_buffer().to_pybytes())]
+            for file in batch["file"].to_pylist():
+                with open_archive(file) as archive:
+                    found = [(url_key(_fields(head)["WARC-Target-URI"]), file, at, size)
+                             for at, size, head in _members(archive)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*found) if found else [()] * 4, kinds)],
                     ["key", "file", "offset", "length"])
@@ -143,7 +165,7 @@ def index_archives(spark: SparkSession, folder: str, index: str, captures: int)
 
     kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
     order = ["key", "file", "offset"]
-    (_archives(spark, folder).mapInArrow(lines, "key string, file string, offset bigint, length bigint")
+    (archives.mapInArrow(lines, "key string, file string, offset bigint, length bigint")
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(pack, "first_key string, lines binary")
      .withColumn("block", F.monotonically_increasing_id()).write.parquet(index))
@@ -152,10 +174,12 @@ def index_archives(spark: SparkSession, folder: str, index: str, captures: int)
 def read_captures(spark: SparkSession, folder: str, index: str, urls: DataFrame) -> DataFrame:
     """All records of the addresses in ``urls(url)``, found through the index, one row each.
 
+    Tasks read the records' own ranges of the archives, in the order in which they lie there.
+
     ``payload_bytes`` and ``payload_digest`` are those of the full payload, for revisits as
     stated in the record.  ``refers_to`` is null for responses.
     """
-    blocks = spark.read.parquet(index)
+    blocks, open_archive = spark.read.parquet(index), _opener(spark, folder)
     # At most DIRECTORY_SIZE entries or so, whatever the number of captures.
     directory = sorted((r["first_key"], r["block"]) for r in blocks.select("first_key", "block").toLocalIterator())
     shared = share(spark, ([k for k, _ in directory], [b for _, b in directory]))
@@ -186,22 +210,25 @@ def read_captures(spark: SparkSession, folder: str, index: str, urls: DataFrame)
                  pa.array([int(n) for _, _, _, n in found], pa.int64())], ["file", "offset", "length"])
 
     def read_ranges(batches):
+        name, archive = None, None
         for batch in batches:
-            for data, ranges in zip(batch["content"], batch["ranges"].to_pylist()):
-                whole = data.as_buffer()
-                rows = [_capture(zlib.decompress(whole.slice(r["offset"], r["length"]), 31)) for r in ranges]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+            rows = []
+            for file, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
+                if file != name:
+                    name, archive = file, open_archive(file)
+                archive.seek(offset)
+                rows.append(_capture(zlib.decompress(archive.read(length), 31)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
 
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    wanted = urls.select("url").distinct().mapInArrow(find_blocks, "key string, block bigint") \
-        .groupBy("block").agg(F.collect_set("key").alias("keys"))
-    ranges = wanted.join(blocks, "block").select("keys", "lines") \
-        .mapInArrow(find_ranges, "file string, offset bigint, length bigint") \
-        .groupBy("file").agg(F.collect_list(F.struct("offset", "length")).alias("ranges"))
-    return ranges.join(_archives(spark, folder), "file").select("content", "ranges").mapInArrow(
-        read_ranges, "page_id bigint, url string, payload_bytes bigint, payload_digest string, "
-                     "record_type string, refers_to bigint")
+    wanted = materialize(urls.select("url").distinct().mapInArrow(find_blocks, "key string, block bigint")
+                         .groupBy("block").agg(F.collect_set("key").alias("keys")), "wanted-blocks")
+    ranges = wanted.join(wanted_rows(blocks, "block", wanted), "block").select("keys", "lines") \
+        .mapInArrow(find_ranges, "file string, offset bigint, length bigint")
+    return ranges.repartition("file", F.floor(F.col("offset") / STRETCH_BYTES)).sortWithinPartitions("file", "offset") \
+        .mapInArrow(read_ranges, "page_id bigint, url string, payload_bytes bigint, payload_digest string, "
+                                 "record_type string, refers_to bigint")
 
 
 def _page(record_id: str | None) -> int | None:
