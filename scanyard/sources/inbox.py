@@ -1,54 +1,59 @@
 """The inbox: which arriving files intake processes, their keys, formats and archive copies.
 
 A listing has the shape Spark's ``binaryFile`` source gives (path, modification time,
-length, content).  ``list_inbox`` reads a real folder that way; the other functions take
+length, content).  ``list_inbox`` lists a real folder that way; the other functions take
 any DataFrame of that shape, such as a stored listing table.
 """
 
 from __future__ import annotations
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanyard.config import ARCHIVE_ROOT, INBOX_ROOT
 from scanyard.functions import paths
 from scanyard.functions.ordering import with_position
+from scanyard.sources.folder_watch import INTAKE_NAME, watch_folder
 from scanyard.sources.tables import path_exists
 
-# Suffixes intake accepts, in any letter case: .pdf, .tif, .tiff.
-INTAKE_GLOB = "*.{[pP][dD][fF],[tT][iI][fF],[tT][iI][fF][fF]}"
-# The columns Spark's binaryFile source gives.
-BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+
+def _located(folder: str) -> tuple[fs.FileSystem, str, str]:
+    """The folder's file system, its path there, and the path that listings show for it."""
+    system, base = fs.FileSystem.from_uri(folder)
+    return system, base, (base if isinstance(system, fs.LocalFileSystem) else folder).rstrip("/") + "/"
 
 
 def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """Files directly in ``folder`` with an intake suffix, as a listing.
+    """Files directly in ``folder`` with an intake suffix, whatever their names, as a listing.
 
-    Subfolders are not searched.  Spark's file source skips names that start with '_' or
-    '.'; ``folder_watch`` takes in a live folder's files whatever their names.
+    Subfolders are not searched.  Only names, times and sizes are listed at once; tasks read the
+    contents, file by file, and only if a job uses them.
     """
-    return (spark.read.format("binaryFile").option("pathGlobFilter", INTAKE_GLOB)
-            .option("recursiveFileLookup", "false").load(folder)
-            .select(F.regexp_replace("path", "^file:", "").alias("path"),
-                    F.col("modificationTime").alias("modification_time"), "length", "content"))
+    system, base, shown = _located(folder)
+    found = [(f.base_name, f.mtime_ns // 1_000_000, f.size) for f in system.get_file_info(fs.FileSelector(base))
+             if f.type == fs.FileType.File and INTAKE_NAME.search(f.base_name)]
+
+    @F.udf("binary", useArrow=False)  # one file at a time; an Arrow batch would hold thousands
+    def content(name):
+        files, inside, _ = _located(folder)
+        with files.open_input_stream(f"{inside}/{name}") as source:
+            return source.read()
+
+    return spark.createDataFrame(found, "name string, ms bigint, length bigint").select(
+        F.concat(F.lit(shown), "name").alias("path"), F.timestamp_millis("ms").alias("modification_time"), "length",
+        content("name").alias("content"))
 
 
-def inbox_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of files arriving directly in ``folder`` with an intake suffix.
+def inbox_stream(spark: SparkSession, folder: str, taken: str, settle_seconds: float = 1.0) -> DataFrame:
+    """A stream of complete files arriving directly in ``folder`` with an intake suffix, as a listing.
 
-    Files already present when the stream first starts form its first batch (the backlog
-    is processed).  The checkpoint remembers which files were read, so a restart neither
-    repeats nor skips one.  A file source sees each path once, so producers must rename
-    each finished file into the folder under a new name; the folder watcher's size polls
-    cover producers that cannot.
+    Each file is moved to ``taken`` and comes once, also across restarts, whatever its name and
+    also when the name comes again (see ``folder_watch``).  Files that are there at the start come first.
     """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL)
-              .option("pathGlobFilter", INTAKE_GLOB).option("recursiveFileLookup", "false"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return (reader.load(folder)
-            .select(F.regexp_replace("path", "^file:", "").alias("path"),
-                    F.col("modificationTime").alias("modification_time"), "length", "content"))
+    return watch_folder(spark, folder, taken, settle_seconds).select(
+        F.concat(F.lit(_located(folder)[2]), "name").alias("path"),
+        F.date_trunc("millisecond", "modification_time").alias("modification_time"), "length", "content")
 
 
 def with_doc_key(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from scanyard.sources.folder_watch import watch_folder
+from scanyard.sources.inbox import list_inbox
 from scanyard.streaming.runner import finish, start
 
 
@@ -51,3 +52,15 @@ def test_every_complete_file_is_taken_once_whatever_its_name(spark, tmp_path):
     writer.join()
     assert again == sorted([*first, ("plain.pdf", 5)])
     assert {name for name, _ in run()} == {name for name, _ in first} | {"growing.pdf", "locked.pdf"}
+
+
+def test_a_folder_is_listed_with_hidden_names_and_contents(spark, tmp_path):
+    folder = tmp_path / "in box"
+    (folder / "sub").mkdir(parents=True)
+    assert list_inbox(spark, str(folder)).collect() == []
+    for name in ("_a.PDF", ".b.tif", "c d.tiff", "e.txt", "sub/f.pdf"):
+        (folder / name).write_bytes(name.encode())
+    found = list_inbox(spark, str(folder)).collect()
+    assert sorted((r.path, r.length, bytes(r.content)) for r in found) == sorted(
+        (f"{folder}/{name}", len(name), name.encode()) for name in ("_a.PDF", ".b.tif", "c d.tiff"))
+    assert "PythonUDF" not in list_inbox(spark, str(folder)).select("path")._jdf.queryExecution().optimizedPlan().toString()
