@@ -6,15 +6,16 @@ loaded on the executors, not the driver.  ``decode(content, fmt, dpi)`` yields t
 of one file in order, each a uint8 array of shape (height, width, channels), and raises
 when the file will not decode.
 
-Pages are yielded one at a time and written out in small Arrow batches, so a long
-document never sits in memory whole.  A file that fails, or yields no page, becomes one
-error row (image null) at the next page index, so the document is failed downstream
-rather than silently shortened.  Pages can then be spread over the cluster by
-(doc_key, page_idx), so the pages of one long document are cleaned in parallel.
+Pages are decoded once, one at a time, and kept deflated in a scratch table, so a long document
+never sits in memory whole.  A file that fails, or yields no page, becomes one error row (image
+null, page 0), so the document is failed downstream rather than silently shortened.  Pages are then
+spread over the cluster by (doc_key, page_idx), few enough for a task that it can hold
+their pixels, and unpacked there.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from scanyard.config import INBOX_ROOT
 from scanyard.functions import paths
+from scanyard.session import materialize
 from scanyard.sources.inbox import intake_files, with_doc_key
 
 Decode = Callable[[bytes, str, int], Iterable[np.ndarray]]
@@ -40,7 +42,12 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
 
 
-def _pages_of(decode: Decode, row: dict, dpi: int, first_only: bool) -> Iterator[dict]:
+DEFLATED_DDL = "doc_key string, page_idx int, width int, height int, channels int, data binary, error string"
+BATCH_BYTES = 16 << 20  # of pixels or deflated pages handed to Spark at once
+TASK_BYTES = 64 << 20  # pixels for one task: about four pages at 400 dpi, as writers can hold all of a task's rows
+
+
+def _pages_of(decode: Decode, row: dict, dpi: int, first_only: bool) -> Iterator[tuple]:
     n = 0
     try:
         for page in decode(row["content"], row["format"], dpi):
@@ -48,41 +55,63 @@ def _pages_of(decode: Decode, row: dict, dpi: int, first_only: bool) -> Iterator
             if arr.ndim == 2:
                 arr = arr[:, :, None]
             h, w, c = arr.shape
-            yield {"doc_key": row["doc_key"], "page_idx": n, "error": None,
-                   "image": {"width": w, "height": h, "channels": c, "data": arr.tobytes()}}
+            yield row["doc_key"], n, w, h, c, zlib.compress(arr.tobytes(), 1), None
             n += 1
             if first_only:
                 return
         if n == 0:
             raise ValueError("no pages")
     except Exception as exc:
-        yield {"doc_key": row["doc_key"], "page_idx": n, "image": None,
-               "error": f"{type(exc).__name__}: {exc}"}
+        yield row["doc_key"], 0, None, None, None, None, f"{type(exc).__name__}: {exc}"
+
+
+def _in_batches(rows: Iterable, size: Callable[[object], int], most: int) -> Iterator[list]:
+    out, held = [], 0
+    for row in rows:
+        out.append(row)
+        held += size(row)
+        if held >= BATCH_BYTES or len(out) >= most:
+            yield out
+            out, held = [], 0
+    if out:
+        yield out
+
+
+def _unpacked(batches) -> Iterator[pa.RecordBatch]:
+    def pages():
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row, = batch.slice(at, 1).to_pylist()
+                image = None if row["error"] else {
+                    "width": row["width"], "height": row["height"], "channels": row["channels"], "data": zlib.decompress(row["data"])}
+                yield {"doc_key": row["doc_key"], "page_idx": row["page_idx"], "image": image, "error": row["error"]}
+
+    for some in _in_batches(pages(), lambda page: len(page["image"]["data"]) if page["image"] else 0, 1000):
+        yield _batch(some)
 
 
 def decode_pages(files: DataFrame, make_decoder: Callable[[], Decode], fmt: str, dpi: int = 400,
-                 first_only: bool = False, batch_pages: int = 16, spread: bool = True,
-                 root: str = INBOX_ROOT) -> DataFrame:
-    """Page rows of the intake files of format ``fmt`` ('pdf' or 'tiff')."""
-    keyed = with_doc_key(intake_files(files, root))
+                 first_only: bool = False, root: str | None = INBOX_ROOT) -> DataFrame:
+    """Page rows of the intake files of format ``fmt`` ('pdf' or 'tiff'), or of such files in any folder if ``root`` is None."""
+    keyed = with_doc_key(files if root is None else intake_files(files, root))
     chosen = (keyed.select("doc_key", paths.file_format(F.col("path")).alias("format"), "content")
               .where(F.col("format") == fmt))
+    names = [field.split()[0] for field in DEFLATED_DDL.split(", ")]
 
     def run(batches):
         decode = make_decoder()
-        out: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                for page in _pages_of(decode, row, dpi, first_only):
-                    out.append(page)
-                    if len(out) >= batch_pages:
-                        yield _batch(out)
-                        out = []
-        if out:
-            yield _batch(out)
-
-    pages = chosen.mapInArrow(run, PAGE_DDL)
-    return pages.repartition("doc_key", "page_idx") if spread else pages
+        pages = (page for batch in batches for row in batch.to_pylist() for page in _pages_of(decode, row, dpi, first_only))
+        for some in _in_batches(pages, lambda page: len(page[5] or b""), 1000):
+            types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*some), types)], names)
+
+    pages = materialize(chosen.mapInArrow(run, DEFLATED_DDL), "deflated-pages")
+    # Pages before a file's fault don't count.
+    failed = pages.where("error is not null")
+    whole = pages.where("error is null").join(failed.select("doc_key"), "doc_key", "left_anti")
+    pixels = pages.agg(F.sum(F.col("width").cast("long") * F.col("height") * F.col("channels"))).first()[0] or 0
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, pixels // TASK_BYTES)
+    return whole.unionByName(failed).repartition(tasks, "doc_key", "page_idx").mapInArrow(_unpacked, PAGE_DDL)
 
 
 def explode_pages(files: DataFrame, make_decoder: Callable[[], Decode], dpi: int = 400,

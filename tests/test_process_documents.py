@@ -176,3 +176,21 @@ def test_failed_orientation_leaves_the_page_and_the_document_ok(spark):
                             header_rows=2).collect()[0]
     assert (row.status, row.orientation_corrected, row.document_type) == ("ok", False, "Invoice")
     assert row.rendition_path == "/srv/fax/inbox/a.pdf"
+
+
+def test_a_file_with_a_bad_page_gives_one_error_row(spark):
+    t = dt.datetime(2026, 5, 4, 10, 0, tzinfo=dt.timezone.utc)
+    cut = pack(_page(12, 8, 150), _page(12, 8, 9))[:-5]  # made up: its second page is cut off
+    files = spark.createDataFrame([("/srv/fax/inbox/old/cut.pdf", t, len(cut), cut)], INBOX_FILES)
+    row, = decode.explode_pages(files, make_decoder, root=None).collect()
+    assert (row.page_idx, row.image) == (0, None) and row.error
+
+
+def test_a_task_unpacks_few_pages(spark, monkeypatch):
+    monkeypatch.setattr(decode, "TASK_BYTES", 200)
+    many = pack(*[_page(10, 10, i) for i in range(40)])
+    t = dt.datetime(2026, 5, 4, 10, 0, tzinfo=dt.timezone.utc)
+    files = spark.createDataFrame([("/srv/fax/inbox/long.pdf", t, len(many), many)], INBOX_FILES)
+    pages = decode.explode_pages(files, make_decoder)
+    assert pages.rdd.getNumPartitions() == 20
+    assert sorted((p.page_idx, p.image.data[0]) for p in pages.collect()) == [(i, i) for i in range(40)]
