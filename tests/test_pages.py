@@ -403,3 +403,12 @@ def test_finished_page_snapshot_only_for_chosen_documents(spark):
     finished = [r for r in cleaned.collect() if r.doc_key == "pdf"][0].image
     assert debug[0].image == finished
     assert sum(1 for r in rows if r.doc_key == "tif") == 4
+
+
+def test_threshold_of_a_bilevel_page_in_bands_is_that_of_the_formula(monkeypatch):
+    monkeypatch.setattr(pixels, "BAND_ROWS", 7)
+    page = np.where(np.random.default_rng(5).random((40, 33)) < 0.8, 0, 255).astype(np.uint8)
+    for block in (3, 15, 21):
+        kernel = pixels._gauss_kernel(block, 0.3 * ((block - 1) / 2 - 1) + 0.8)
+        mean = np.rint(pixels._separable(page, kernel, "edge"))
+        assert np.array_equal(pixels.adaptive_threshold(page, block, 11), np.where(page > mean - 11, 255, 0))
