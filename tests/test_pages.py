@@ -412,3 +412,19 @@ def test_threshold_of_a_bilevel_page_in_bands_is_that_of_the_formula(monkeypatch
         kernel = pixels._gauss_kernel(block, 0.3 * ((block - 1) / 2 - 1) + 0.8)
         mean = np.rint(pixels._separable(page, kernel, "edge"))
         assert np.array_equal(pixels.adaptive_threshold(page, block, 11), np.where(page > mean - 11, 255, 0))
+
+
+@pytest.mark.parametrize("shape", [(23, 12), (2, 9), (1, 1)])
+def test_non_local_means_in_bands_is_the_plain_formula(monkeypatch, shape):
+    monkeypatch.setattr(pixels, "NLM_CHUNK_ELEMENTS", 1)
+    monkeypatch.setattr(pixels, "NLM_LEAST_ROWS", 8)
+    page = np.random.default_rng(5).integers(100, 140, shape).astype(np.uint8)
+    near = np.pad(page.astype(float), 4, mode="reflect")
+    total = weights = 0
+    for dy in range(9):
+        for dx in range(9):
+            other = near[dy:dy + shape[0], dx:dx + shape[1]]
+            w = np.exp(-np.lib.stride_tricks.sliding_window_view(
+                np.pad((page - other) ** 2, 2, mode="reflect"), (5, 5)).mean(axis=(2, 3)) / 100)
+            total, weights = total + w * other, weights + w
+    assert np.abs(pixels.nl_means_full(page, 10, 5, 9) - total / weights).max() <= 0.5001
