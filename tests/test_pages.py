@@ -428,3 +428,14 @@ def test_non_local_means_in_bands_is_the_plain_formula(monkeypatch, shape):
                 np.pad((page - other) ** 2, 2, mode="reflect"), (5, 5)).mean(axis=(2, 3)) / 100)
             total, weights = total + w * other, weights + w
     assert np.abs(pixels.nl_means_full(page, 10, 5, 9) - total / weights).max() <= 0.5001
+
+
+def test_few_rows_of_a_batch_are_unpacked_at_a_time():
+    class Batch:
+        num_rows, nbytes = 1000, 1000
+
+        def slice(self, start, count):
+            assert count <= cleanup.ROWS_AT_ONCE
+            return type("Part", (), {"to_pylist": lambda _: list(range(start, min(start + count, 1000)))})()
+
+    assert list(cleanup._rows(Batch())) == list(range(1000))
