@@ -5,22 +5,26 @@ powers of two.  Looking one up means asking for level 1, 2, 3 and so on until th
 no; the last yes gives the count within a factor of two.  Every n-gram seen twice or more is
 stored, so the filter grows with the corpus.  It is therefore a table of segments of bounded
 size: n-grams to look up are sent to their segment, and a task holds one segment at a time.
+The exact word counts behind the baseline score are looked up there too.
 
-For the exact word counts behind the baseline score, a fixed number of the most frequent words
-is broadcast, and all other words are joined with their counts.
+Nearly all data that moves are hashes.  They travel sorted, as packed differences, and once for a
+long stretch of texts, which takes about half the room of a row for each.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from scanyard.llm.texts import blocks, hashes, share, words
+from scanyard.llm.texts import blocks, hashes, words
 from scanyard.session import materialize
 
 LEAST = 2  # lowest stored count
@@ -29,16 +33,54 @@ PROBES = 6
 FEWEST_SEGMENTS = 64
 TOKENS_A_SEGMENT = 1 << 21  # of the learned corpus, at most
 TRUST = 0.8  # share of a stored pair's frequency that is expected to hold in new text
-FREQUENT_WORDS = 1 << 17
+STRETCH = 1 << 21  # tokens of neighbouring texts that are handled together; a longer text is handled alone
+COUNTED_APART = 10  # bits of an n-gram's mixed hash that choose the part in which it is counted
+ROWS_PACKED = 1 << 20
 _UPPER = np.uint64(0xFFFFFFFF00000000)
+_FACTOR = 0x9E3779B97F4A7C15
 END = b"\n"  # closes every text; it can't be a word
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(_FACTOR)
     return x ^ (x >> np.uint64(29))
 
 
+def _unmix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(29)) ^ (x >> np.uint64(58))) * np.uint64(pow(_FACTOR, -1, 2 ** 64))
+    return x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte by byte: all lowest bytes, then all next ones, as higher bytes vary less."""
+    planes = [pa.compress(plane.tobytes(), "zstd", asbytes=True)
+              for plane in values.view(np.uint8).reshape(len(values), values.itemsize).T]
+    return np.array([len(values), *map(len, planes)], np.uint32).tobytes() + b"".join(planes)
+
+
+def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
+    buffer, width = data.as_buffer(), np.dtype(kind).itemsize
+    count, *sizes = np.frombuffer(buffer, np.uint32, width + 1).tolist()
+    values, at = np.empty((count, width), np.uint8), 4 * (width + 1)
+    for i, size in enumerate(sizes):
+        values[:, i] = np.frombuffer(pa.decompress(buffer.slice(at, size), count, "zstd"), np.uint8)
+        at += size
+    return values.reshape(-1).view(kind)
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def _unpack_sorted(data: pa.Scalar, kind: type) -> np.ndarray:
+    return np.cumsum(_unpack(data, kind), dtype=kind)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*batch.columns)
+
+
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens of the texts, one text after the other, and each text's length."""
     found, size = [], []
@@ -50,6 +92,23 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.array(size)
 
 
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[pa.RecordBatch], np.ndarray, np.ndarray]]:
+    """Long stretches of the texts in the last column: their rows, all tokens, and each text's length."""
+    rows, tokens, sizes = [], [], []
+    for batch in batches:
+        texts = batch.column(batch.num_columns - 1)
+        for part in blocks([range(n or 0) for n in pc.binary_length(texts).to_pylist()]):
+            found, size = _tokens(texts[part].to_pylist())
+            if rows and sum(map(len, tokens)) + len(found) > STRETCH:
+                yield rows, np.concatenate(tokens), np.concatenate(sizes)
+                rows, tokens, sizes = [], [], []
+            rows.append(batch.slice(part.start, part.stop - part.start))
+            tokens.append(found)
+            sizes.append(size)
+    if rows:
+        yield rows, np.concatenate(tokens), np.concatenate(sizes)
+
+
 def _pairs(tokens: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the token before each token is, and the pair's id.
 
@@ -68,19 +127,31 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
     Every text counts whole; a null text is one end mark.
     """
-    def run(batches):
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for part in blocks(texts):
-                tokens, size = _tokens(texts[part])
-                for pair, found in ((False, tokens), (True, _pairs(tokens, size)[1])):
-                    ngram, n = np.unique(found, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(n), pair)), pa.array(ngram.view(np.int64)),
-                         pa.array(n.astype(np.int32))], ["pair", "ngram", "n"])
+    def deal(batches):
+        for _, tokens, size in _stretches(batches):
+            for pair, found in ((False, tokens), (True, _pairs(tokens, size)[1])):
+                mixed, n = np.unique(_mix(found), return_counts=True)
+                part, first = np.unique(mixed >> np.uint64(64 - COUNTED_APART), return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part.astype(np.int32)), pa.array(np.full(len(part), pair)),
+                     pa.array(map(_pack_sorted, np.split(mixed, first[1:])), pa.binary()),
+                     pa.array(map(_pack, np.split(n.astype(np.uint32), first[1:])), pa.binary())],
+                    ["part", "pair", "ngrams", "n"])
+
+    def add(batches):
+        for (_, pair), rows in groupby(_rows(batches), lambda row: (row[0].as_py(), row[1].as_py())):
+            mixed, n = zip(*((_unpack_sorted(ngrams, np.uint64), _unpack(n, np.uint32)) for _, _, ngrams, n in rows))
+            mixed = np.concatenate(mixed)
+            order = np.argsort(mixed)
+            mixed, first = np.unique(mixed[order], return_index=True)
+            n = np.add.reduceat(np.concatenate(n)[order].astype(np.int64), first)
+            kept = n > (1 if pair else 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(kept.sum(), pair)), pa.array(_unmix(mixed[kept]).view(np.int64)), pa.array(n[kept])],
+                ["pair", "ngram", "n"])
 
-    return (docs.select("text").mapInArrow(run, "pair boolean, ngram bigint, n int")
-            .groupBy("pair", "ngram").agg(F.sum("n").alias("n")).where("not pair or n > 1"))
+    return docs.select("text").mapInArrow(deal, "part int, pair boolean, ngrams binary, n binary") \
+        .repartition("part").sortWithinPartitions("part", "pair").mapInArrow(add, "pair boolean, ngram bigint, n bigint")
 
 
 @dataclass(frozen=True)
@@ -89,19 +160,12 @@ class NgramModel:
     distinct: int
     rare: float  # mean count of the words that aren't stored
     segments: int  # a power of two
-    filter: DataFrame | None  # segment, bits
-    frequent: np.ndarray  # hashes of the most frequent words, sorted
-    frequent_n: np.ndarray  # their exact counts
+    filter: DataFrame  # segment, bits
 
 
 def _segment(ngrams: np.ndarray, segments: int) -> np.ndarray:
     """The segment of each n-gram.  Both words of a pair count, so no common word fills one."""
-    return ((ngrams ^ ngrams >> np.uint64(37)) & np.uint64(segments - 1)).astype(np.int64)
-
-
-def _segment_column(segments: int) -> Column:
-    mixed = F.col("ngram").bitwiseXOR(F.shiftrightunsigned("ngram", 37))
-    return mixed.bitwiseAND(F.lit(segments - 1)).cast("int").alias("segment")
+    return (ngrams ^ ngrams >> np.uint64(37)) & np.uint64(segments - 1)
 
 
 def _keys(ngrams: np.ndarray) -> np.ndarray:
@@ -113,17 +177,50 @@ def _keys(ngrams: np.ndarray) -> np.ndarray:
     return (_mix(ngrams) >> np.uint64(32)).astype(np.uint32)
 
 
-def _place(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-    """Which of a segment's ``size`` bits stands for each n-gram at a level, for one of the probes."""
+def _addresses(ngrams: np.ndarray, segments: int) -> np.ndarray:
+    """Segment and key of each n-gram in one number."""
+    return _segment(ngrams, segments) << np.uint64(32) | _keys(ngrams)
+
+
+def _start(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes for each n-gram at a level start, and how far apart they are, before ``_wrap``."""
     one = _mix(keys.astype(np.uint64) + np.uint64(level * 0xD1B54A32D192ED03 % 2 ** 64))
-    spread = one + np.uint64(probe) * (_mix(one) | np.uint64(1))
-    return (spread % np.uint64(size)).astype(np.int64)
+    return one, _mix(one) | np.uint64(1)
+
+
+def _wrap(places: np.ndarray, size: int) -> np.ndarray:
+    """The remainders by ``size``; NumPy divides by one number much faster than it takes remainders."""
+    return (places - places // np.uint64(size) * np.uint64(size)).view(np.int64)
+
+
+def _by_segment(counts: DataFrame, segments: int) -> DataFrame:
+    """Pack rows of ``ngram`` and ``n`` into few rows for each segment."""
+    def pack(held):
+        table = pa.Table.from_batches(held)
+        ngrams, n = table["ngram"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(np.uint64)
+        order = np.lexsort((ngrams, _segment(ngrams, segments)))
+        ngrams, n = ngrams[order], n[order]
+        segment, first = np.unique(_segment(ngrams, segments), return_index=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(segment.astype(np.int32)), pa.array(map(_pack_sorted, np.split(ngrams, first[1:])), pa.binary()),
+             pa.array(map(_pack, np.split(n, first[1:])), pa.binary())], ["segment", "ngrams", "n"])
+
+    def run(batches):
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= ROWS_PACKED:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
+
+    return counts.select("ngram", "n").mapInArrow(run, "segment int, ngrams binary, n binary")
 
 
 def fit_model(counts: DataFrame) -> NgramModel:
     """Build the filter from a stored table of ``count_ngrams``.  Each task fills one segment at a time."""
-    single = counts.where("not pair")
-    total, distinct, rare = single.agg(
+    total, distinct, rare = counts.where("not pair").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
         F.coalesce(F.avg(F.when(F.col("n") < LEAST, F.col("n"))), F.lit(0.0))).first()
     segments = FEWEST_SEGMENTS
@@ -131,23 +228,24 @@ def fit_model(counts: DataFrame) -> NgramModel:
         segments *= 2
     stored = counts.where(F.col("n") >= LEAST)
     contexts = stored.where("pair").groupBy(F.col("ngram").bitwiseAND(-1 << 32).alias("ngram")).agg(F.sum("n").alias("n"))
-    kept = stored.select("ngram", "n").unionByName(contexts).select(
-        "ngram", (F.floor(F.log2(F.col("n") / LEAST)) + 1).cast("int").alias("levels"))
-
-    def fill(key, rows):
-        keys, levels = _keys(rows["ngram"].to_numpy().view(np.uint64)), rows["levels"].to_numpy()
-        bits = np.zeros(8 * (int(levels.sum()) * BITS_PER_ENTRY // 8 + 64), bool)
-        for level in range(1, levels.max() + 1):
-            for probe in range(PROBES):
-                bits[_place(keys[levels >= level], level, probe, len(bits))] = True
-        return rows.head(1).assign(segment=int(key[0]), bits=np.packbits(bits).tobytes())[["segment", "bits"]]
+    levels = (F.floor(F.log2(F.col("n") / LEAST)) + 1).cast("int").alias("n")
+    kept = _by_segment(stored.select("ngram", "n").unionByName(contexts).select("ngram", levels), segments)
+
+    def fill(batches):
+        for segment, rows in groupby(_rows(batches), lambda row: row[0].as_py()):
+            keys, levels = zip(*((_keys(_unpack_sorted(ngrams, np.uint64)), _unpack(n, np.uint64)) for _, ngrams, n in rows))
+            keys, levels = np.concatenate(keys), np.concatenate(levels)
+            bits = np.zeros(8 * (int(levels.sum()) * BITS_PER_ENTRY // 8 + 64), bool)
+            for level in range(1, int(levels.max()) + 1):
+                place, step = _start(keys[levels >= level], level)
+                for _ in range(PROBES):
+                    bits[_wrap(place, len(bits))] = True
+                    place += step
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([segment], pa.int32()), pa.array([np.packbits(bits).tobytes()])], ["segment", "bits"])
 
-    filled = materialize(kept.groupBy(_segment_column(segments)).applyInPandas(fill, "segment int, bits binary"),
-                         "ngram-filter")
-    top = single.orderBy(F.desc("n"), "ngram").limit(FREQUENT_WORDS).select("ngram", "n").toArrow()
-    frequent = top["ngram"].to_numpy().view(np.uint64)
-    order = np.argsort(frequent)
-    return NgramModel(total, distinct, rare, segments, filled, frequent[order], top["n"].to_numpy()[order])
+    filled = kept.repartition("segment").sortWithinPartitions("segment").mapInArrow(fill, "segment int, bits binary")
+    return NgramModel(total, distinct, rare, segments, materialize(filled, "ngram-filter"))
 
 
 def stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -156,54 +254,55 @@ def stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     left, level = np.arange(len(keys) if len(bits) else 0), 0
     while len(left):
         level += 1
+        place, step = _start(keys[left], level)
         # Leave at the first bit that isn't set; few n-grams get past it.
-        for probe in range(PROBES):
-            at = _place(keys[left], level, probe, 8 * len(bits))
-            left = left[(bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1]
+        for _ in range(PROBES):
+            there = np.flatnonzero(bits[_wrap(place, len(bits))])
+            if len(there) < len(left):
+                left, place, step = left[there], place[there], step[there]
+            place += step
         levels[left] = level
     return levels
 
 
-def _look_up(asked: DataFrame, model: NgramModel) -> DataFrame:
-    """Turn the keys in ``data``, all of one ``segment``, into the n-grams' levels.
+def _look_up(asked: DataFrame, counts: DataFrame, model: NgramModel) -> DataFrame:
+    """Answer the ``keys`` of n-grams with their levels, and ``ngrams``, which are words, with levels and exact counts.
 
-    Each segment's bits come before the n-grams asked of it, so these can stream past.
+    Each segment's bits and word counts come before the n-grams asked of it, so these can stream past.
     """
     def run(batches):
-        held, bits = None, np.zeros(0, np.uint8)
-        for batch in batches:
-            numbers, segments, levels = [], [], []
-            for block, segment, data in zip(*batch.columns):
-                found = np.frombuffer(data.as_buffer(), np.uint8)
-                if segment.as_py() != held:
-                    held, bits = segment.as_py(), np.zeros(0, np.uint8)
+        for segment, rows in groupby(_rows(batches), lambda row: row[0].as_py()):
+            bits, known, n = np.zeros(0, bool), [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            counted = None
+            for _, block, keys, ngrams, counts_ in rows:
                 if not block.is_valid:
-                    bits = found.copy()
+                    if keys.is_valid:
+                        bits = np.unpackbits(np.frombuffer(keys.as_buffer(), np.uint8)).view(bool)
+                    else:
+                        known.append(_unpack_sorted(ngrams, np.uint64))
+                        n.append(_unpack(counts_, np.uint64))
                     continue
-                numbers.append(block.as_py())
-                segments.append(held)
-                levels.append(stored_levels(bits, found.view(np.uint32)).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers, pa.int64()), pa.array(segments, pa.int32()), pa.array(levels, pa.binary())],
-                ["_block", "segment", "levels"])
-
-    bits = model.filter.select(F.lit(None).cast("bigint").alias("_block"), "segment", F.col("bits").alias("data"))
-    return bits.unionByName(asked).repartition("segment").sortWithinPartitions("segment", F.asc_nulls_first("_block")) \
-        .mapInArrow(run, "_block bigint, segment int, levels binary")
-
-
-def _index_type(items: np.ndarray) -> type:
-    return np.uint16 if len(items) <= 1 << 16 else np.uint32
-
-
-def _ngrams(words_: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All n-grams of a block of texts: its words, what begins with each, and its pairs.
+                if counted is None:
+                    known, n = np.concatenate(known), np.concatenate(n)
+                    order = np.argsort(known)
+                    # The highest number closes the list, so that every search ends at an entry.
+                    known, counted = np.append(known[order], ~np.uint64(0)), np.append(n[order], np.uint64(0))
+                words_ = _unpack_sorted(ngrams, np.uint64)
+                at = np.searchsorted(known, words_)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()], pa.int64()), pa.array([segment], pa.int32())] + [pa.array([_pack(found)]) for found in (
+                        stored_levels(bits, _unpack_sorted(keys, np.uint32)), stored_levels(bits, _keys(words_)),
+                        np.where(known[at] == words_, counted[at], np.uint64(0)))],
+                    ["_block", "segment", "levels", "word_levels", "n"])
 
-    Also gives where the token before each token is, and which of the pairs each token ends.
-    """
-    last, pairs = _pairs(words_[at], size)
-    pairs, which = np.unique(pairs, return_inverse=True)
-    return np.concatenate([words_, words_ & _UPPER, pairs]), last, which
+    nothing = F.lit(None)
+    bits = model.filter.select("segment", nothing.cast("bigint").alias("_block"), F.col("bits").alias("keys"),
+                               nothing.cast("binary").alias("ngrams"), nothing.cast("binary").alias("n"))
+    exact = _by_segment(counts.where("not pair"), model.segments).select(
+        "segment", nothing.cast("bigint").alias("_block"), nothing.cast("binary").alias("keys"), "ngrams", "n")
+    return bits.unionByName(exact).unionByName(asked.withColumn("n", nothing.cast("binary"))) \
+        .repartition("segment").sortWithinPartitions("segment", F.asc_nulls_first("_block")) \
+        .mapInArrow(run, "_block bigint, segment int, levels binary, word_levels binary, n binary")
 
 
 def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFrame:
@@ -214,98 +313,82 @@ def score_texts(docs: DataFrame, counts: DataFrame, model: NgramModel) -> DataFr
     learned corpus.  A null text is scored as an empty one.  Columns that already have one of these names
     are replaced.
     """
-    shared = share(docs.sparkSession, replace(model, filter=None))
-    cells, segments = np.float64(model.total + model.distinct + 1), model.segments
+    total, rare, segments = model.total, model.rare, model.segments
+    cells = np.float64(total + model.distinct + 1)
     new = {"n_tokens", "n_known", "train_tokens", "base_score", "score"}
     own = [f for f in docs.schema if f.name != "text" and f.name.lower() not in new]
     names = [f"_own{i}" for i in range(len(own))]  # so that no column of the table meets one of this function's
     kept = StructType([StructField(name, f.dataType) for name, f in zip(names, own)])
     kept.add("n_tokens", LongType())
-    # A block of texts is one row: its distinct words, and for each token which of them it is.
-    block = StructType().add("_docs", ArrayType(kept)).add("_words", BinaryType()).add("_tokens", BinaryType())
+    # A stretch of texts is one row: its distinct words, and for each token which of them it is.
+    stretch = StructType().add("_docs", ArrayType(kept)).add("_words", BinaryType()).add("_tokens", BinaryType())
 
     def split(batches):
-        for batch in batches:
-            texts = batch.column(len(names)).to_pylist()
-            for part in blocks(texts):
-                tokens, size = _tokens(texts[part])
-                distinct, at = np.unique(tokens, return_inverse=True)
-                rows = pa.StructArray.from_arrays(
-                    [batch.column(i).slice(part.start, part.stop - part.start) for i in range(len(names))]
-                    + [pa.array(size)], kept.names)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
-                     pa.array([distinct.tobytes()]), pa.array([at.astype(_index_type(distinct)).tobytes()])], block.names)
+        for rows, tokens, size in _stretches(batches):
+            distinct, at = np.unique(tokens, return_inverse=True)
+            found = pa.StructArray.from_arrays(
+                [pa.concat_arrays([part.column(i) for part in rows]) for i in range(len(names))] + [pa.array(size)], kept.names)
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), found),
+                 pa.array([_pack_sorted(distinct)]), pa.array([_pack(at.astype(np.uint32))])], stretch.names)
 
-    def read(words_, tokens, size):
-        distinct = np.frombuffer(words_.as_buffer(), np.uint64)
-        return distinct, np.frombuffer(tokens.as_buffer(), _index_type(distinct)), size.to_numpy()
+    def read(rows, words_, tokens):
+        """The words of a stretch, which of them each token is, the token before each, and the addresses to ask for."""
+        distinct, at = _unpack_sorted(words_, np.uint64), _unpack(tokens, np.uint32)
+        last, pairs = _pairs(distinct[at], rows.values.field("n_tokens").to_numpy())
+        return distinct, at, last, _addresses(np.concatenate([distinct & _UPPER, pairs]), segments)
 
     def ask(batches):
-        for batch in batches:
-            for number, size, words_, tokens in zip(*batch.columns):
-                ngrams = _ngrams(*read(words_, tokens, size.values))[0]
-                segment = _segment(ngrams, segments)
-                keys = _keys(ngrams)[np.argsort(segment, kind="stable")]
-                n = np.bincount(segment, minlength=segments)
-                used, end = np.flatnonzero(n), np.cumsum(n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(used), number.as_py())), pa.array(used.astype(np.int32)),
-                     pa.array([keys[end[i] - n[i]:end[i]].tobytes() for i in used], pa.binary())],
-                    ["_block", "segment", "data"])
+        for rows, words_, tokens, block in _rows(batches):
+            distinct, _, _, addresses = read(rows, words_, tokens)
+            addresses.sort()  # np.unique would hash first, which takes 20 times as long
+            addresses = addresses[np.append(True, addresses[1:] != addresses[:-1])]
+            distinct = distinct[np.argsort(_segment(distinct, segments), kind="stable")]
+            edges = np.arange(segments + 1, dtype=np.uint64)
+            of_keys = np.searchsorted(addresses, edges << np.uint64(32))
+            of_words = np.searchsorted(_segment(distinct, segments), edges)
+            keys = addresses.astype(np.uint32)
+            used = np.flatnonzero(np.diff(of_keys) + np.diff(of_words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used.astype(np.int32)), pa.array(np.full(len(used), block.as_py())),
+                 pa.array([_pack_sorted(keys[of_keys[i]:of_keys[i + 1]]) for i in used], pa.binary()),
+                 pa.array([_pack_sorted(distinct[of_words[i]:of_words[i + 1]]) for i in used], pa.binary())],
+                ["segment", "_block", "keys", "ngrams"])
 
-    schema = StructType(list(kept))
-    for name, kind in (("_known", LongType()), ("_rare", ArrayType(LongType()))):
-        schema.add(name, kind)
-    schema.add("_base", "double").add("score", "double")
+    schema = StructType(list(kept)).add("n_known", LongType()).add("base_score", "double").add("score", "double")
 
     def score(batches):
-        known = shared()
-        for batch in batches:
-            for rows, words_, tokens, levels in zip(*batch.columns):
-                rows = rows.values.flatten()
-                distinct, back, size = read(words_, tokens, rows[-1])
-                ngrams, last, which = _ngrams(distinct, back, size)
-                level = np.zeros(len(ngrams), np.int64)
-                level[np.argsort(_segment(ngrams, segments), kind="stable")] = np.frombuffer(
-                    b"".join(levels.as_py()), np.uint8)
-                middle = 1.4 * LEAST * 2.0 ** (level - 1)  # of the level's range
-                n = np.where(level > 0, np.minimum(middle, max(known.total, 1)), 0.0)
-                alone, begun, together = np.split(n, [len(distinct), 2 * len(distinct)])
-                first = np.cumsum(size) - size
-                at = np.minimum(np.searchsorted(known.frequent, distinct), max(len(known.frequent) - 1, 0))
-                frequent = known.frequent[at] == distinct if len(known.frequent) else np.zeros(len(distinct), bool)
-                exact = np.zeros(len(distinct))
-                exact[frequent] = np.log10((known.frequent_n[at[frequent]] + 1) / cells)
-                frequent = frequent[back]
-                # What the stored pairs of the word before leave over goes to all words by frequency.
-                context = np.maximum(np.maximum(alone, begun), 1)[back][last]
-                begun = begun[back][last]
-                alone = ((np.where(alone > 0, alone, known.rare) + 1) / (cells + known.rare))[back]
-                together = np.minimum(together[which], begun)
-                chance = TRUST * together / context + (1 - TRUST * begun / context) * alone
-                frequent_n = np.add.reduceat(frequent.astype(np.int64), first)
-                rare = pa.ListArray.from_arrays(
-                    np.append(0, np.cumsum(size - frequent_n)).astype(np.int32),
-                    pa.array(distinct[back[~frequent]].view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    rows + [pa.array(frequent_n), rare, pa.array(np.add.reduceat(exact[back], first)),
-                            pa.array(np.add.reduceat(np.log10(chance), first))], schema.names)
-
-    texts = materialize(docs.select(*[F.col(f"`{f.name}`").alias(n) for n, f in zip(names, own)], "text").mapInArrow(split, block)
-                        .withColumn("_block", F.monotonically_increasing_id()), "tokens")
-    asked = texts.select("_block", "_docs.n_tokens", "_words", "_tokens") \
-        .mapInArrow(ask, "_block bigint, segment int, data binary")
-    found = _look_up(asked, model).groupBy("_block").agg(
-        F.array_sort(F.collect_list(F.struct("segment", "levels"))).alias("_found"))
-    scored = materialize(texts.join(found, "_block").select("_docs", "_words", "_tokens", "_found.levels")
-                         .mapInArrow(score, schema).withColumn("_row", F.monotonically_increasing_id()), "scored")
-    rare = scored.select("_row", F.explode("_rare").alias("ngram")) \
-        .join(counts.where("not pair").select("ngram", "n"), "ngram", "left") \
-        .groupBy("_row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / float(cells))).alias("_more"),
-                             F.count("n").alias("_found"))
-    return scored.drop("_rare").join(rare, "_row", "left").select(
-        *[F.col(n).alias(f.name) for n, f in zip(names, own)], "n_tokens",
-        (F.col("_known") + F.coalesce("_found", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("bigint").alias("train_tokens"),
-        (F.col("_base") + F.coalesce("_more", F.lit(0.0))).alias("base_score"), "score")
+        def frequency(level):
+            middle = 1.4 * LEAST * 2.0 ** (level.astype(np.int64) - 1)  # of the level's range
+            return np.where(level > 0, np.minimum(middle, max(total, 1)), 0.0)
+
+        for rows, words_, tokens, answers in _rows(batches):
+            distinct, at, last, addresses = read(rows, words_, tokens)
+            levels, word_levels, exact = (
+                np.concatenate([_unpack(answer[name], kind) for answer in answers])
+                for name, kind in (("levels", np.uint8), ("word_levels", np.uint8), ("n", np.uint64)))
+            begun, together = np.split(frequency(levels)[np.unique(addresses, return_inverse=True)[1]], [len(distinct)])
+            order = np.argsort(_segment(distinct, segments), kind="stable")
+            alone, n = np.zeros(len(distinct)), np.zeros(len(distinct))
+            alone[order], n[order] = frequency(word_levels), exact
+            # What the stored pairs of the word before leave over goes to all words by frequency.
+            context = np.maximum(np.maximum(alone, begun), 1)[at][last]
+            begun = begun[at][last]
+            alone = ((np.where(alone > 0, alone, rare) + 1) / (cells + rare))[at]
+            together = np.minimum(together, begun)
+            chance = TRUST * together / context + (1 - TRUST * begun / context) * alone
+            fields = rows.values.flatten()
+            first = np.cumsum(fields[-1].to_numpy()) - fields[-1].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                fields + [pa.array(np.add.reduceat(found, first)) for found in (
+                    (n > 0).astype(np.int64)[at], np.log10((n + 1) / cells)[at], np.log10(chance))], schema.names)
+
+    # Both uses below read the same shuffled stretches.
+    texts = docs.select(*[F.col(f"`{f.name}`").alias(n) for n, f in zip(names, own)], "text").mapInArrow(split, stretch) \
+        .withColumn("_block", F.monotonically_increasing_id()).repartition("_block")
+    asked = texts.mapInArrow(ask, "segment int, _block bigint, keys binary, ngrams binary")
+    found = _look_up(asked, counts, model).groupBy("_block").agg(
+        F.array_sort(F.collect_list(F.struct("segment", "levels", "word_levels", "n"))).alias("_found"))
+    return texts.join(found, "_block").select("_docs", "_words", "_tokens", "_found").mapInArrow(score, schema).select(
+        *[F.col(n).alias(f.name) for n, f in zip(names, own)], "n_tokens", "n_known",
+        F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
