@@ -8,7 +8,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from scanyard.sources.folder_watch import watch_folder
+from scanyard.sources.folder_watch import BYTES_HELD, MOST_TASKS, FolderReader, watch_folder
 from scanyard.sources.inbox import list_inbox
 from scanyard.streaming.runner import finish, start
 
@@ -54,6 +54,41 @@ def test_every_complete_file_is_taken_once_whatever_its_name(spark, tmp_path):
     assert {name for name, _ in run()} == {name for name, _ in first} | {"growing.pdf", "locked.pdf"}
 
 
+def test_a_name_that_comes_again_at_once_is_taken_many_times_for_one_batch(tmp_path):
+    folder, file = tmp_path / "inbox", tmp_path / "inbox" / "scan.pdf"
+    folder.mkdir()
+    reader = FolderReader(folder.as_uri(), (tmp_path / "taken").as_uri(), settle_seconds=0.4)
+
+    def drop():
+        for number in range(1, 5):
+            while file.exists():
+                time.sleep(0.002)
+            (tmp_path / "new").write_bytes(b"x" * number)
+            (tmp_path / "new").rename(file)
+
+    scanner = threading.Thread(target=drop)
+    scanner.start()
+    while not file.exists():
+        time.sleep(0.002)
+    end = reader.latestOffset()
+    scanner.join()
+    assert end == {"number": 4}
+    rows = [row for part in reader.partitions({"number": 0}, end) for batch in reader.read(part) for row in batch.to_pylist()]
+    assert [(r["number"], r["name"], r["content"]) for r in rows] == [(n, "scan.pdf", b"x" * n) for n in range(1, 5)]
+
+
+def test_a_large_batch_has_a_bounded_number_of_tasks_and_holds_few_files_at_a_time(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    reader = FolderReader((tmp_path / "inbox").as_uri(), (tmp_path / "taken").as_uri(), settle_seconds=0)
+    parts = reader.partitions({"number": 5}, {"number": 1_234_567})
+    assert len(parts) <= MOST_TASKS
+    assert [parts[0].first, *(p.last + 1 for p in parts)] == [*(p.first for p in parts), 1_234_568] and parts[0].first == 6
+    for name in "abc":
+        (tmp_path / "inbox" / f"{name}.pdf").write_bytes(bytes(BYTES_HELD // 2))
+    [part] = reader.partitions({"number": 0}, reader.latestOffset())
+    assert [batch.num_rows for batch in reader.read(part)] == [2, 1]
+
+
 def test_a_folder_is_listed_with_hidden_names_and_contents(spark, tmp_path):
     folder = tmp_path / "in box"
     (folder / "sub").mkdir(parents=True)
