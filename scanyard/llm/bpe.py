@@ -1,6 +1,11 @@
 """Byte-level BPE encoding and decoding, exact to the merge list.
 
-A piece of text is encoded by dynamic programming over its prefixes.  The encoding of every
+Texts are cut into pieces, and each different piece is encoded once.  Short pieces, which are
+nearly all, are merged together as arrays: in every step each piece makes the merge that has
+priority in it, until none has any left.
+
+That takes too many steps for a long piece, so it is encoded by dynamic programming over its
+prefixes.  The encoding of every
 prefix ends in exactly one token: the one that ends there and may stand after the last token
 of the prefix before it.  An automaton of the whole vocabulary lists the tokens ending at
 each position, a test on the merge list tells whether two tokens may stand side by side, and
@@ -11,6 +16,7 @@ length of the piece, however long it is.
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import ahocorasick
@@ -18,13 +24,16 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from scanyard.llm.texts import map_texts, share
+from scanyard.llm.texts import blocks, map_texts, share
 
 # How byte-level BPE cuts text into pieces that are encoded on their own.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Remembered pieces and token pairs of a task; both are dropped beyond this many entries.
+# Remembered pieces and token pairs of a task; either are dropped once there are more than this.
 REMEMBERED = 100_000
+SHORT = 48  # bytes of the longest pieces that are merged together
+TOGETHER = 1 << 13  # pieces
+CUT_CHARS = 500_000  # of neighbouring texts whose pieces are in memory at once; a longer text is cut alone
 _NEVER = 1 << 60
 
 
@@ -95,13 +104,59 @@ class _Neighbours(dict):
         return apart
 
 
-class Encoder(dict):
-    """Maps a piece of text to its ids, as little-endian 32-bit integers; remembers pieces."""
+class _Merges:
+    """Merges many short pieces at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.none = len(vocabulary.tokens)  # stands where no token is
+        rank = {a * (self.none + 1) + b: r for r, (a, b, _) in enumerate(vocabulary.merges)}
+        # The last pair can't occur and closes the list, so that every search ends at an entry.
+        self.pairs = np.array([*sorted(rank), _NEVER])
+        self.last = len(vocabulary.merges)  # the rank of pairs that don't merge
+        self.rank = np.array([*(rank[pair] for pair in sorted(rank)), self.last], np.int32)
+        self.merged = np.array([m for _, _, m in vocabulary.merges], np.int64)
+        self.byte = np.full(256, self.none)
+        for i, token in enumerate(vocabulary.tokens):
+            if len(token) == 1 and i not in vocabulary.special.values():
+                self.byte[token[0]] = i
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.rank[at], np.int32(self.last))
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        size = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        width = int(size.max()) + 1  # at least one place without a token parts each piece from the next
+        ids = self.byte[np.array(pieces, f"S{width}").view(np.uint8)]
+        ids[(np.arange(width) >= size[:, None]).reshape(-1)] = self.none
+        rank = self.ranks(ids, np.roll(ids, -1))
+        before, after = np.arange(-1, len(ids) - 1), np.arange(1, len(ids) + 1)
+        left = np.arange(len(pieces))
+        while len(left):
+            at = left * width + rank.reshape(-1, width)[left].argmin(1)  # the leftmost of equal ones
+            merging = rank[at] < self.last
+            left, at = left[merging], at[merging]
+            merged, gone, previous = self.merged[rank[at]], after[at], before[at]
+            following = after[gone]
+            ids[at], ids[gone], rank[gone] = merged, self.none, self.last
+            after[at], before[following] = following, at
+            rank[at], rank[previous] = self.ranks(merged, ids[following]), self.ranks(ids[previous], merged)
+        there = ids != self.none
+        packed = ids[there].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(there.reshape(-1, width).sum(1))).tolist()
+        return [packed[begin:end] for begin, end in zip([0, *ends], ends)]
+
+
+class Encoder:
+    """Maps texts to their ids, as little-endian 32-bit integers; remembers pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.fits = _Neighbours(vocabulary.merges)
+        self.merges = _Merges(vocabulary)
         self.size = [len(t) for t in vocabulary.tokens]
-        self.special = vocabulary.special
+        self.special = {text: np.array([i], "<u4").tobytes() for text, i in vocabulary.special.items()}
+        self.known = dict(self.special)
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, vocabulary.special)) + ")" if vocabulary.special else r"(?!)")
         self.pieces = regex.compile(PIECES)
@@ -111,33 +166,44 @@ class Encoder(dict):
                 self.ending.add_word(token.decode("latin-1"), i)
         self.ending.make_automaton()
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode("utf-8", "replace").decode("latin-1")
-        last, size, fits = [-1] * (len(data) + 1), self.size, self.fits
-        for end, token in self.ending.iter(data):
+    def _encode_long(self, piece: bytes) -> bytes:
+        last, size, fits = [-1] * (len(piece) + 1), self.size, self.fits
+        for end, token in self.ending.iter(piece.decode("latin-1")):
             end += 1
             if last[end] < 0:
                 begin = end - size[token]
                 if not begin or fits[last[begin] << 32 | token]:
                     last[end] = token
-        ids, end = [], len(data)
+        ids, end = [], len(piece)
         while end:
             ids.append(last[end])
             end -= size[last[end]]
-        made = np.array(ids[::-1], "<u4").tobytes()
-        if len(self) > REMEMBERED:
-            self.clear()
-        self[piece] = made
-        return made
-
-    def encode(self, text: str | None) -> bytes:
-        parts = []
+        return np.array(ids[::-1], "<u4").tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        coded = sorted(((piece.encode("utf-8", "replace"), piece) for piece in pieces), key=lambda pair: len(pair[0]))
+        short = bisect_right(coded, SHORT, key=lambda pair: len(pair[0]))
+        for start in range(0, short, TOGETHER):
+            data, texts = zip(*coded[start:min(start + TOGETHER, short)])
+            self.known.update(zip(texts, self.merges.encode(data)))
+        for data, text in coded[short:]:
+            self.known[text] = self._encode_long(data)
+
+    def _cut(self, text: str | None) -> list[str]:
+        pieces = []
         for part in self.split_special.split(text or ""):
-            if part in self.special:
-                parts.append(np.array([self.special[part]], "<u4").tobytes())
-            else:
-                parts += map(self.__getitem__, self.pieces.findall(part))
-        return b"".join(parts)
+            pieces += [part] if part in self.special else self.pieces.findall(part)
+        return pieces
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        return [ids for part in blocks(texts, CUT_CHARS) for ids in self._encode_block(texts[part])]
+
+    def _encode_block(self, texts: list[str | None]) -> list[bytes]:
+        cut = [self._cut(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known = dict(self.special)
+        self._learn([piece for piece in set().union(*cut) if piece not in self.known])
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
 def _decoder(tokens: list[bytes]):
@@ -158,7 +224,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: bool = False) ->
 
     def start():
         encoder = Encoder(shared())
-        return lambda texts: [[encoder.encode(t) for t in texts]]
+        return lambda texts: [encoder.encode(texts)]
 
     return map_texts(docs, "token_ids binary", start, keep=keep)
 
@@ -186,7 +252,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, keep: bool = Fals
         encoder, decode = Encoder(known), _decoder(known.tokens)
 
         def work(texts):
-            packed = [encoder.encode(t) for t in texts]
+            packed = encoder.encode(texts)
             return packed, [decode(ids) for ids in packed]
 
         return work

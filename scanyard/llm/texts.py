@@ -55,10 +55,10 @@ def id_remainder(ids: Column, parts: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(ids.cast("string"), F.lit(""))), F.lit(parts))
 
 
-def blocks(texts: Sequence[Sized | None]) -> Iterator[slice]:
+def blocks(texts: Sequence[Sized | None], chars: int = BLOCK_CHARS) -> Iterator[slice]:
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text or "") > BLOCK_CHARS:
+        if size and size + len(text or "") > chars:
             yield slice(start, i)
             start, size = i, 0
         size += len(text or "") + 1
