@@ -31,11 +31,12 @@ LEAST = 2  # lowest stored count
 BITS_PER_ENTRY = 12
 PROBES = 6
 FEWEST_SEGMENTS = 64
-TOKENS_A_SEGMENT = 1 << 21  # of the learned corpus, at most
+TOKENS_A_SEGMENT = 1 << 23  # of the learned corpus, at most
 TRUST = 0.8  # share of a stored pair's frequency that is expected to hold in new text
 STRETCH = 1 << 21  # tokens of neighbouring texts that are handled together; a longer text is handled alone
 COUNTED_APART = 10  # bits of an n-gram's mixed hash that choose the part in which it is counted
 ROWS_PACKED = 1 << 20
+ASKED_TOGETHER = 1 << 20  # n-grams of several stretches that a segment looks up at once
 _UPPER = np.uint64(0xFFFFFFFF00000000)
 _FACTOR = 0x9E3779B97F4A7C15
 END = b"\n"  # closes every text; it can't be a word
@@ -53,19 +54,15 @@ def _unmix(x: np.ndarray) -> np.ndarray:
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress numbers byte by byte: all lowest bytes, then all next ones, as higher bytes vary less."""
-    planes = [pa.compress(plane.tobytes(), "zstd", asbytes=True)
-              for plane in values.view(np.uint8).reshape(len(values), values.itemsize).T]
-    return np.array([len(values), *map(len, planes)], np.uint32).tobytes() + b"".join(planes)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return np.uint32(len(values)).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
     buffer, width = data.as_buffer(), np.dtype(kind).itemsize
-    count, *sizes = np.frombuffer(buffer, np.uint32, width + 1).tolist()
-    values, at = np.empty((count, width), np.uint8), 4 * (width + 1)
-    for i, size in enumerate(sizes):
-        values[:, i] = np.frombuffer(pa.decompress(buffer.slice(at, size), count, "zstd"), np.uint8)
-        at += size
-    return values.reshape(-1).view(kind)
+    count = int(np.frombuffer(buffer, np.uint32, 1)[0])
+    planes = np.frombuffer(pa.decompress(buffer.slice(4), count * width, "zstd"), np.uint8).reshape(width, count)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
 def _pack_sorted(values: np.ndarray) -> bytes:
@@ -269,11 +266,25 @@ def _look_up(asked: DataFrame, counts: DataFrame, model: NgramModel) -> DataFram
     """Answer the ``keys`` of n-grams with their levels, and ``ngrams``, which are words, with levels and exact counts.
 
     Each segment's bits and word counts come before the n-grams asked of it, so these can stream past.
+    A large corpus asks few n-grams of each segment for each stretch, so those of many stretches are looked up together.
     """
+    def answer(segment, bits, known, counted, asked):
+        stretches, keys, words_ = zip(*asked)
+        of_keys, of_words = (np.cumsum([len(part) for part in parts])[:-1] for parts in (keys, words_))
+        keys, words_ = np.concatenate(keys), np.concatenate(words_)
+        levels, word_levels = np.split(stored_levels(bits, np.concatenate([keys, _keys(words_)])), [len(keys)])
+        at = np.searchsorted(known, words_)
+        n = np.where(known[at] == words_, counted[at], np.uint64(0))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(stretches, pa.int64()), pa.array(np.full(len(stretches), segment, np.int32))] +
+            [pa.array(map(_pack, np.split(found, ends)), pa.binary())
+             for found, ends in ((levels, of_keys), (word_levels, of_words), (n, of_words))],
+            ["_block", "segment", "levels", "word_levels", "n"])
+
     def run(batches):
         for segment, rows in groupby(_rows(batches), lambda row: row[0].as_py()):
             bits, known, n = np.zeros(0, bool), [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-            counted = None
+            counted, held, size = None, [], 0
             for _, block, keys, ngrams, counts_ in rows:
                 if not block.is_valid:
                     if keys.is_valid:
@@ -287,13 +298,13 @@ def _look_up(asked: DataFrame, counts: DataFrame, model: NgramModel) -> DataFram
                     order = np.argsort(known)
                     # The highest number closes the list, so that every search ends at an entry.
                     known, counted = np.append(known[order], ~np.uint64(0)), np.append(n[order], np.uint64(0))
-                words_ = _unpack_sorted(ngrams, np.uint64)
-                at = np.searchsorted(known, words_)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block.as_py()], pa.int64()), pa.array([segment], pa.int32())] + [pa.array([_pack(found)]) for found in (
-                        stored_levels(bits, _unpack_sorted(keys, np.uint32)), stored_levels(bits, _keys(words_)),
-                        np.where(known[at] == words_, counted[at], np.uint64(0)))],
-                    ["_block", "segment", "levels", "word_levels", "n"])
+                held.append((block.as_py(), _unpack_sorted(keys, np.uint32), _unpack_sorted(ngrams, np.uint64)))
+                size += len(held[-1][1]) + len(held[-1][2])
+                if size >= ASKED_TOGETHER:
+                    yield answer(segment, bits, known, counted, held)
+                    held, size = [], 0
+            if held:
+                yield answer(segment, bits, known, counted, held)
 
     nothing = F.lit(None)
     bits = model.filter.select("segment", nothing.cast("bigint").alias("_block"), F.col("bits").alias("keys"),
