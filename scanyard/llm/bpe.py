@@ -5,12 +5,11 @@ nearly all, are merged together as arrays: in every step each piece makes the me
 priority in it, until none has any left.
 
 That takes too many steps for a long piece, so it is encoded by dynamic programming over its
-prefixes.  The encoding of every
-prefix ends in exactly one token: the one that ends there and may stand after the last token
-of the prefix before it.  An automaton of the whole vocabulary lists the tokens ending at
-each position, a test on the merge list tells whether two tokens may stand side by side, and
-following the stored tokens back from the end gives the ids.  The time is linear in the
-length of the piece, however long it is.
+prefixes.  The encoding of every prefix ends in exactly one token: the one that ends there and
+may stand after the last token of the prefix before it.  An automaton of the whole vocabulary
+lists the tokens ending at each position, a test on the merge list tells whether two tokens may
+stand side by side, and following the stored tokens back from the end gives the ids.  The time
+is linear in the length of the piece, however long it is.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from scanyard.llm.texts import blocks, map_texts, share
 # How byte-level BPE cuts text into pieces that are encoded on their own.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Remembered pieces and token pairs of a task; either are dropped once there are more than this.
+# Remembered pieces and token pairs of a task; each kind is dropped once there are more of it.
 REMEMBERED = 100_000
 SHORT = 48  # bytes of the longest pieces that are merged together
 TOGETHER = 1 << 13  # pieces
