@@ -32,6 +32,7 @@ from scanyard.sources.tables import read_stream, read_table
 from scanyard.streaming.runner import StreamPaths, finish, start
 
 OUTPUT_DDL = "path string, outcome string, decided_at timestamp, polls_used int, final_size bigint"
+OUTPUT_COLUMNS = ["path", "outcome", "decided_at", "polls_used", "final_size"]
 STATE_DDL = ("decided boolean, start_us long, walked int, prev_size long, sealed_us long, "
              "pending string")
 
@@ -58,12 +59,11 @@ def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState, timeout_us:
         return
     buffered = {tuple(p) for p in json.loads(pending)}
     for pdf in batches:
-        for t, size, readable in zip(pdf["t_us"], pdf["size"], pdf["readable"]):
-            t = int(t)
-            if sealed_us is not None and t <= sealed_us:
+        for poll in pdf["poll"]:
+            if sealed_us is not None and poll["t_us"] <= sealed_us:
                 continue  # a copy of a walked poll, or later than the lateness promise
-            buffered.add((t, None if pd.isna(size) else int(size),
-                          None if pd.isna(readable) else bool(readable)))
+            buffered.add((poll["t_us"], poll["size"] if poll["has_size"] else None,
+                          poll["readable"]))
     watermark_us = state.getCurrentWatermarkMs() * 1000
     ready = sorted((p for p in buffered if p[0] < watermark_us), key=_order_key)
     outcome = None
@@ -90,10 +90,10 @@ def _decide(key, batches: Iterator[pd.DataFrame], state: GroupState, timeout_us:
             if forget_ms is not None:
                 state.setTimeoutTimestamp(forget_ms)
         kind, t, size = outcome
-        yield pd.DataFrame({"path": [path], "outcome": [kind],
-                            "decided_at": [pd.Timestamp(t, unit="us", tz="UTC")],
-                            "polls_used": [walked], "final_size": [size]},
-                           ).astype({"polls_used": "int32", "final_size": "Int64"})
+        # Plain objects: Spark casts all paths' rows to OUTPUT_DDL together, which costs far
+        # less than giving each one-row frame its column types here.
+        yield pd.DataFrame([(path, kind, pd.Timestamp(t, unit="us", tz="UTC"), walked, size)],
+                           columns=OUTPUT_COLUMNS, dtype=object)
         return
     rest = sorted((p for p in buffered if p[0] >= watermark_us), key=_order_key)
     state.update((False, start_us, walked, prev_size, sealed_us, json.dumps(rest)))
@@ -117,9 +117,14 @@ def readiness_stream(polls: DataFrame, timeout_s: int = SETTLE_TIMEOUT_S,
     def decide(key, batches, state):
         yield from _decide(key, batches, state, timeout_us, forget_us)
 
+    # Spark converts each column to pandas once per path, so a poll travels as one column;
+    # polled_at itself is only there for the watermark.  A null size would turn its
+    # neighbours into floating point, so it is marked instead.
+    poll = F.struct(F.unix_micros("polled_at").alias("t_us"),
+                    F.coalesce("size", F.lit(0)).alias("size"),
+                    F.col("size").isNotNull().alias("has_size"), "readable").alias("poll")
     return (polls.withWatermark("polled_at", lateness)
-            .select("path", "polled_at", F.unix_micros("polled_at").alias("t_us"), "size",
-                    "readable")
+            .select("path", "polled_at", poll)
             .groupBy("path")
             .applyInPandasWithState(decide, OUTPUT_DDL, STATE_DDL, "append",
                                     GroupStateTimeout.EventTimeTimeout))
