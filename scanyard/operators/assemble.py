process_inbox: shuffle the text of ordinary documents once

Symptom: 54 MB were shuffled for 90 MB of input, about twice the text of all pages.
Evidence: The plan moved every page's text by document and run of 256 pages, and then again by document, though nearly all documents have just one run.
Fix: The first 256 pages of a document now go straight to the grouping by document. Only later pages are joined in runs first, so a very long fax is still spread over many tasks. Page rows are scanned once for each of the two parts, with the page number as a filter in the scan.
Effect: at 1 GB of input CPU 172 -> 180 s, shuffle 0.51 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 400 -> 345 s, shuffle 3.07 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.97 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 1 GB of input CPU 170 -> 154 s, shuffle 0.51 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,15 +3,16 @@
 Pages of one document are joined into its text in page order with nothing between them,
 so a keyword split across two pages joins up.  A single failed page fails the whole
 document (empty text, not rotated).  Documents can be very long (a looping fax line
-resends one cover sheet thousands of times), so text is assembled in two levels: pages are
-first joined within runs of ``run_pages`` consecutive page numbers, then the runs are
-joined per document.  No task sorts more than one run's pages, and repeated page rows
-(retried tasks) are dropped inside the same aggregation.
+resends one cover sheet thousands of times), so pages from number ``run_pages`` on are
+first joined within runs of ``run_pages`` consecutive page numbers, and the runs are then
+joined per document, behind its first pages.  No group sorts more than one run's pages, the
+text of ordinary documents is shuffled only once, and repeated page rows (retried tasks)
+are dropped inside the same aggregations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanyard.config import ARCHIVE_ROOT, INBOX_ROOT
@@ -29,32 +30,48 @@ def with_rotation(page_text: DataFrame) -> DataFrame:
                         (angle != 0).alias("corrected"))
 
 
+def _joined(pages: str) -> dict[str, Column]:
+    """What an ordered array of distinct pages adds up to."""
+    return {"pages": F.size(pages),
+            "failed": F.size(F.filter(pages, lambda p: p["error"].isNotNull())),
+            "turned": F.exists(pages, lambda p: p["rotation"] != 0),
+            "body": F.array_join(F.transform(pages, lambda p: p["text"]), "")}
+
+
 def assemble_documents(page_text: DataFrame, run_pages: int = DEFAULT_RUN) -> DataFrame:
     """One row per document key: page counts, joined text, rotation and status."""
     page = F.struct("page_idx", F.coalesce(F.col("text"), F.lit("")).alias("text"),
                     F.col("error"), osd.rotation(F.col("osd")).alias("rotation"))
-    runs = (page_text
-            .select("doc_key", F.floor(F.col("page_idx") / F.lit(run_pages)).alias("run"),
-                    page.alias("p"))
-            .groupBy("doc_key", "run")
-            .agg(F.array_sort(F.collect_set("p")).alias("ps")))
     # One entry per distinct page: rows repeating a (doc_key, page_idx) are copies.
-    runs = runs.select(
-        "doc_key", "run",
-        F.size("ps").alias("pages"),
-        F.size(F.filter("ps", lambda p: p["error"].isNotNull())).alias("failed"),
-        F.exists("ps", lambda p: p["rotation"] != 0).alias("turned"),
-        F.array_join(F.transform("ps", lambda p: p["text"]), "").alias("body"))
-    docs = (runs.groupBy("doc_key")
-            .agg(F.sum("pages").cast("int").alias("page_count"),
-                 F.sum("failed").cast("int").alias("failed_pages"),
-                 F.bool_or("turned").alias("turned"),
-                 F.array_sort(F.collect_list(F.struct("run", "body"))).alias("bodies")))
+    distinct_pages = F.array_sort(F.collect_set("p"))
+    index = F.col("page_idx")
+    first_run = (page_text.where((index < run_pages) | index.isNull())
+                 .select("doc_key", page.alias("p")))
+    later_runs = (page_text.where(index >= run_pages)
+                  .select("doc_key", F.floor(index / F.lit(run_pages)).alias("run"),
+                          page.alias("p"))
+                  .groupBy("doc_key", "run").agg(distinct_pages.alias("ps"))
+                  .select("doc_key", F.struct("run", *[c.alias(n) for n, c in _joined("ps").items()])
+                          .alias("r")))
+    docs = (first_run.unionByName(later_runs, allowMissingColumns=True)
+            .groupBy("doc_key")
+            .agg(distinct_pages.alias("ps"),
+                 F.coalesce(F.sum("r.pages"), F.lit(0)).alias("later_pages"),
+                 F.coalesce(F.sum("r.failed"), F.lit(0)).alias("later_failed"),
+                 F.coalesce(F.bool_or("r.turned"), F.lit(False)).alias("later_turned"),
+                 F.array_sort(F.collect_list("r")).alias("rs")))
+    start = _joined("ps")
+    docs = docs.select(
+        "doc_key",
+        (start["pages"] + F.col("later_pages")).cast("int").alias("page_count"),
+        (start["failed"] + F.col("later_failed")).cast("int").alias("failed_pages"),
+        (start["turned"] | F.col("later_turned")).alias("turned"),
+        F.concat(start["body"], F.array_join(F.transform("rs", lambda r: r["body"]), ""))
+        .alias("body"))
     ok = F.col("failed_pages") == 0
     return docs.select(
         "doc_key", "page_count", "failed_pages",
-        F.when(ok, F.array_join(F.transform("bodies", lambda b: b["body"]), ""))
-        .otherwise(F.lit("")).alias("extracted_text"),
+        F.when(ok, F.col("body")).otherwise(F.lit("")).alias("extracted_text"),
         (ok & F.col("turned")).alias("orientation_corrected"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("failed")).alias("status"))
 

@@ -10,6 +10,7 @@ import pytest
 from tables import data_dir
 from oracle import norm_rows
 from scanyard.operators import assemble, flags
+from scanyard.schemas import PAGE_TEXT
 from scanyard.sources.tables import read_table
 
 
@@ -26,6 +27,17 @@ def test_assembly_in_small_runs_equals_default(spark, name):
         _rows(assemble.documents_by_type_rotation(pages))
 
 
+def test_assembly_keeps_pages_without_key_or_number_and_late_starts(spark):
+    rows = [("a", None, None, "x", None), ("a", 0, None, "y", None), ("a", 5, "Rotate: 90", "z", None),
+            ("a", 5, "Rotate: 90", "z", None), ("b", 7, None, "only late", None),
+            ("b", 8, None, None, None), ("c", 0, "Rotate: 90", "t", None), ("c", 9, None, None, "ocr failed"),
+            (None, 0, None, "no ", None), (None, 3, None, "key", None)]
+    got = assemble.assemble_documents(spark.createDataFrame(rows, PAGE_TEXT), run_pages=2)
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", 3, 0, "xyz", True, "ok"), ("b", 2, 0, "only late", False, "ok"),
+        ("c", 2, 1, "", False, "failed"), (None, 2, 0, "no key", False, "ok")}
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_flags_in_small_buckets_equal_default(spark, name):
     folder = str(data_dir() / name)
